@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.plans.segmentation import Segmentation
+from shopstrata.session import map_concurrently
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.schemas import CUSTOMER
 from shopstrata.sources.scratch import scratch_path
@@ -44,8 +45,11 @@ def upsert_customer_scores(
 
     By default that earlier run is the one at the start of the window's last month.
     """
+    earlier, current = map_concurrently(
+        spark,
+        lambda run: Segmentation.read(spark, data_dir, run).scores,
+        [settings.until(since), settings],
+    )
     table = VersionedTable(spark, scratch_path(spark, "current-scores"))
-    for run in (settings.until(since), settings):
-        scores = Segmentation.read(spark, data_dir, run).scores
-        changes = merge_scores(table, run.window_end.isoformat(), scores)
-    return changes
+    merge_scores(table, "earlier", earlier)
+    return merge_scores(table, "current", current)

@@ -10,21 +10,23 @@ from shopstrata.sources.versioned import BatchId, VersionedTable
 
 def merge_purchases(totals: VersionedTable, batch: BatchId, purchases: DataFrame) -> bool:
     """Add a batch of paid purchases, old or new, to the totals. False if it was merged before."""
-    added = purchases.groupBy(CUSTOMER).agg(
-        F.min(PURCHASED).alias("first_purchase"),
-        F.max(PURCHASED).alias("last_purchase"),
-        F.count("*").alias("orders"),
-        money_sum("amount").alias("spend"),
-        F.lit(1).alias("batches"),
+    added = purchases.selectExpr(
+        CUSTOMER,
+        f"{PURCHASED} AS first_purchase",
+        f"{PURCHASED} AS last_purchase",
+        "1L AS orders",
+        "amount AS spend",
+        "0L AS batches",
     )
     return totals.fold(batch, added, _combine)
 
 
 def _combine(totals: DataFrame) -> DataFrame:
+    """Add up stored totals and new purchases. The new ones, with 0 batches, count as one more."""
     return totals.groupBy(CUSTOMER).agg(
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
         F.sum("orders").alias("orders"),
         money_sum("spend").alias("spend"),
-        F.sum("batches").alias("batches"),
+        F.expr("sum(batches) + max(int(batches = 0)) AS batches"),
     )

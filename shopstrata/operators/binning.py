@@ -103,27 +103,31 @@ def bin_within(
     There may be any number of groups, of any size. ``rows`` should be a stored table, and a series
     with a key must have integer numbers.
     """
-    blocks = _blocks(rows, series)
+    blocks = {
+        f"_{name}_block": magnitude_block(one.number) if one.key is None else _key_block(rows, one)
+        for name, one in series.items()
+    }
     cells = chain.from_iterable(
-        (F.lit(name), number.cast("double"), F.lit("") if key is None else key, blocks[name])
-        for name, (number, key) in series.items()
+        (F.lit(index), *one.as_pair(), F.col(f"_{name}_block"))
+        for index, (name, one) in enumerate(series.items())
     )
-    stacked = rows.select(
-        *by, F.stack(F.lit(len(series)), *cells).alias("series", "number", "key", "key_block")
+    stacked = rows.withColumns(blocks).select(
+        *by, F.stack(F.lit(len(series)), *cells).alias("series", "number", "key", "block")
     )
     positions = {f"cut{j}": F.expr(f"{j} * (rows_total - 1) DIV {bins}") for j in range(1, bins)}
-    block = F.coalesce("key_block", magnitude_block("number"))
-    found = values_at(stacked, [*by, "series"], F.struct("number", "key"), block, positions)
+    value = F.struct("number", "key")
+    found = values_at(stacked, [*by, "series"], value, F.col("block"), positions)
     cuts = found.groupBy(*by).agg(
         *(
-            F.expr(f"max(IF(series = '{name}', {cut}, NULL)) AS _{name}_{cut}")
-            for name in series
+            F.expr(f"max(IF(series = {index}, {cut}, NULL)) AS _{name}_{cut}")
+            for index, name in enumerate(series)
             for cut in positions
         )
     )
 
     def stored_cuts(name: str) -> list[Series]:
-        return [Series(*(F.col(f"_{name}_{c}.{part}") for part in Series._fields)) for c in positions]
+        columns = (F.col(f"_{name}_{cut}") for cut in positions)
+        return [Series(column["number"], column["key"]) for column in columns]
 
     numbers = {name: _bin_number(one, stored_cuts(name)) for name, one in series.items()}
     binned = rows.join(materialize(cuts), list(by)).withColumns(numbers)
@@ -136,13 +140,13 @@ def bin_approximately(rows: DataFrame, series: Mapping[str, Series], bins: int)
     Only rows within about 0.01% of a cut's rank can land in a neighbouring bin. A series with a key
     is sketched by key range, which widens that to a few tenths of a percent at worst.
     """
-    blocks = _blocks(rows, series, _SKETCH_KEY_RANGES)
     sketched = {
-        name: (number if key is None else blocks[name]).cast("double")
-        for name, (number, key) in series.items()
+        name: one.number if one.key is None else _key_block(rows, one, _SKETCH_KEY_RANGES)
+        for name, one in series.items()
     }
     fractions = [j / bins for j in range(1, bins)]
-    cuts = rows.agg(*(approximate_quantiles(value, fractions) for value in sketched.values())).first()
+    sketches = (approximate_quantiles(value.cast("double"), fractions) for value in sketched.values())
+    cuts = rows.agg(*sketches).first()
     return rows.withColumns(
         {
             name: _bin_number(Series(value), (Series(F.lit(cut)) for cut in found or ()))
@@ -156,16 +160,8 @@ def approximate_quantiles(value: str | Column, fractions: Sequence[float]) -> Co
     return F.percentile_approx(value, list(fractions), _SKETCH_ACCURACY)
 
 
-def _blocks(
-    rows: DataFrame, series: Mapping[str, Series], ranges: int | None = None
-) -> dict[str, Column]:
-    """The key-range block of every series that has a key, and null for the others."""
-    return {
-        name: F.lit(None).cast("bigint")
-        if key is None
-        else KeyRanges.sample(rows, key, ranges).block(number, key)
-        for name, (number, key) in series.items()
-    }
+def _key_block(rows: DataFrame, series: Series, ranges: int | None = None) -> Column:
+    return KeyRanges.sample(rows, series.key, ranges).block(*series)
 
 
 def _bin_number(series: Series, cuts: Iterable[Series]) -> Column:

@@ -21,9 +21,9 @@ _BLOCKS_PER_E_FOLD = 256
 _MIN_KEY_RANGES, _MAX_KEY_RANGES = 64, 16_384
 
 
-def magnitude_block(number: str) -> Column:
+def magnitude_block(number: str | Column) -> Column:
     """Block of a number: a band about 0.4% wide, so even all 64-bit integers fill under 23,000."""
-    return F.expr(f"floor(signum({number}) * log1p(abs({number})) * {_BLOCKS_PER_E_FOLD})")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BLOCKS_PER_E_FOLD)
 
 
 @dataclass(frozen=True)

@@ -29,6 +29,10 @@ class Series(NamedTuple):
     number: Column
     key: Column | None = None
 
+    def as_pair(self) -> tuple[Column, Column]:
+        """Number and key in the types that all series share, so that they can be stacked."""
+        return self.number.cast("double"), F.lit("") if self.key is None else self.key
+
 
 class Bucket(NamedTuple):
     """Neighbouring rows of one series. ``last_key`` is None until their keys have been read."""
@@ -57,8 +61,7 @@ class Histograms:
     ) -> None:
         self._names = list(series)
         cells = chain.from_iterable(
-            (F.lit(index), number.cast("double"), F.lit("") if key is None else key)
-            for index, (number, key) in enumerate(series.values())
+            (F.lit(index), *one.as_pair()) for index, one in enumerate(series.values())
         )
         self._values = rows.select(
             F.stack(F.lit(len(series)), *cells).alias("series", "number", "key"),

@@ -16,8 +16,8 @@ from shopstrata.sources.scratch import materialize
 def purchase_gaps(purchases: DataFrame) -> DataFrame:
     """A stored table of the gaps between each customer's consecutive purchases.
 
-    A row stands for ``times`` gaps of ``seconds``, ending at the epoch second ``ended``. A row
-    with null ``seconds`` is a customer's first purchase.
+    A row stands for ``times`` gaps of ``seconds``, the last of which ended at the epoch second
+    ``ended``. A row with null ``seconds`` is a customer's first purchase.
     """
     instants = purchases.groupBy(CUSTOMER, _epoch_second(PURCHASED).alias("ended")).count()
     instants = instants.withColumn("day", F.floor(F.col("ended") / SECONDS_PER_DAY))
@@ -36,12 +36,10 @@ def purchase_gaps(purchases: DataFrame) -> DataFrame:
         .selectExpr(CUSTOMER, "ended", "ended - previous AS seconds", "1L AS times")
     )
     later_in_day = linked.where("before IS NOT NULL")
-    simultaneous = linked.where("count > 1")
-    return materialize(
-        first_of_day.union(later_in_day.selectExpr(CUSTOMER, "ended", "ended - before", "1L")).union(
-            simultaneous.selectExpr(CUSTOMER, "ended", "0L", "count - 1")
-        )
-    )
+    gaps = first_of_day.union(later_in_day.selectExpr(CUSTOMER, "ended", "ended - before", "1L"))
+    gaps = gaps.union(linked.where("count > 1").selectExpr(CUSTOMER, "ended", "0L", "count - 1"))
+    lengths = gaps.groupBy(CUSTOMER, "seconds")
+    return materialize(lengths.agg(F.sum("times").alias("times"), F.max("ended").alias("ended")))
 
 
 def as_sessions(purchases: DataFrame) -> DataFrame:

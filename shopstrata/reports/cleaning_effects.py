@@ -1,7 +1,6 @@
 """What joining, filling and filtering do to the sales on their way to the scores."""
 
 from dataclasses import replace
-from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,7 @@ from shopstrata.operators.joins import join_tables
 from shopstrata.operators.milestones import GAPS, fill_milestones, fill_milestones_by, median_gaps
 from shopstrata.operators.scaling import can_be_scaled
 from shopstrata.plans.segmentation import Segmentation
+from shopstrata.session import map_concurrently
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.schemas import COMMENTS, CUSTOMER, MILESTONES, PURCHASED
 from shopstrata.sources.scratch import Tally, materialize
@@ -198,14 +198,14 @@ def imputation_effect(spark: SparkSession, data_dir: str, settings: Settings = D
     filling = replace(settings, fill_milestones=True)
     orders = facts.cleaned_orders(read_tables(spark, data_dir), filling, *MILESTONES)
     shown = {"frequency": "frequency", "monetary": "monetary", "rfm_level": "level"}
+    runs = {"filled": orders, "unfilled": orders.na.drop(subset=MILESTONES)}
 
-    def outcome(run: str, kept: DataFrame) -> DataFrame:
-        scores = Segmentation(facts.measure_orders(kept), settings).scores
-        return scores.select(CUSTOMER, *(F.col(c).alias(f"{name}_{run}") for c, name in shown.items()))
+    def outcome(run: str) -> DataFrame:
+        scores = Segmentation(facts.measure_orders(runs[run]), settings).scores
+        return scores.selectExpr(CUSTOMER, *(f"{old} AS {new}_{run}" for old, new in shown.items()))
 
-    both = outcome("filled", orders).join(
-        outcome("unfilled", orders.na.drop(subset=MILESTONES)), CUSTOMER, "full"
-    )
+    with_fills, without_fills = map_concurrently(spark, outcome, runs)
+    both = with_fills.join(without_fills, CUSTOMER, "full")
     pairs = [(f"{name}_filled", f"{name}_unfilled") for name in shown.values()]
     differs = " OR ".join(f"{filled} IS DISTINCT FROM {unfilled}" for filled, unfilled in pairs)
     return both.where(differs).select(CUSTOMER, *chain.from_iterable(pairs))

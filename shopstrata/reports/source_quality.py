@@ -16,6 +16,7 @@ from shopstrata.functions.times import is_malformed_time, month_label, month_num
 from shopstrata.operators.cleaning import in_window, parse_times
 from shopstrata.operators.milestones import GAPS, Gap
 from shopstrata.operators.purchases import distinct_items, order_amounts
+from shopstrata.session import map_concurrently
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.schemas import (
     CATEGORY,
@@ -102,15 +103,15 @@ def malformed_timestamps(
         DataError: In strict mode, naming each table and column with such a text.
     """
     tables, output = read_tables(spark, data_dir), output or scratch_path(spark, "quarantine")
+    timed = {table: [c for c in SCHEMAS[table].names if c in TIME_COLUMNS] for table in SCHEMAS}
 
-    def findings(table: str, columns: list[str]) -> DataFrame:
-        is_bad = reduce(or_, map(is_malformed_time, columns))
+    def findings(table: str) -> DataFrame:
+        is_bad = reduce(or_, map(is_malformed_time, timed[table]))
         quarantined = materialize(tables[table].where(is_bad), f"{output}/{table}.parquet")
-        texts = quarantined.unpivot("order_id", columns, "column_name", "raw_text")
+        texts = quarantined.unpivot("order_id", timed[table], "column_name", "raw_text")
         return texts.where(is_malformed_time("raw_text")).withColumn("table_name", F.lit(table))
 
-    timed = {table: [c for c in SCHEMAS[table].names if c in TIME_COLUMNS] for table in SCHEMAS}
-    found = reduce(DataFrame.union, (findings(t, columns) for t, columns in timed.items() if columns))
+    found = reduce(DataFrame.union, map_concurrently(spark, findings, filter(timed.get, timed)))
     if settings.strict:
         places = sorted(map(".".join, found.select("table_name", "column_name").distinct().collect()))
         if places:

@@ -20,7 +20,7 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 1
 
@@ -81,22 +81,27 @@ class StreamJob:
         rows: DataFrame,
         handle: Callable[[DataFrame, int], object],
         mode: str = "append",
+        keep: bool = False,
     ) -> None:
         """Pass each batch to ``handle``, which must ignore a batch number it has already stored.
 
         The batch arrives as a stored table of the job's own session. Spark turns adaptive execution
         off inside a stateful stream; outside it, hot keys are split and a small batch is broadcast
-        to the large tables that it joins.
+        to the large tables that it joins. With ``keep``, the batches stay in the folder ``name``.
         """
 
         def staged(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
-                path = scratch_path(self.spark, "batch")
-                batch.write.parquet(path)
+                path = self._batch_path(name, number) if keep else scratch_path(self.spark, "batch")
+                batch.write.parquet(path, mode="overwrite")
                 handle(self.spark.read.schema(batch.schema).parquet(path), number)
 
         self._start(name, rows.writeStream.outputMode(mode).foreachBatch(staged))
 
+    def _batch_path(self, name: str, number: int) -> str:
+        """A batch's own partition. A repeated batch replaces it, so its rows are stored once."""
+        return f"{self.folder}/{name}/batch={number}"
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         self._queries.append(writer.trigger(**self._trigger).start())

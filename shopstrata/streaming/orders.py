@@ -11,7 +11,7 @@ from shopstrata.functions.times import parse_time
 from shopstrata.operators.cleaning import parse_times
 from shopstrata.operators.purchases import purchases
 from shopstrata.operators.sequences import as_sessions, merge_sessions
-from shopstrata.sources.schemas import CATEGORY, CUSTOMER, DELIVERED, ESTIMATED, PURCHASED
+from shopstrata.sources.schemas import CUSTOMER, DELIVERED, ESTIMATED, PURCHASED
 from shopstrata.sources.scratch import materialize
 from shopstrata.streaming.job import StreamJob
 
@@ -91,47 +91,3 @@ class PurchaseSessions(StreamJob):
     def result(self) -> DataFrame:
         """The sessions as of the last batch, open ones included."""
         return self._table("sessions").read()
-
-
-class SalesRows(StreamJob):
-    """Assembles sales rows from the order, item and payment streams, whichever arrives first."""
-
-    def start(
-        self,
-        orders: DataFrame,
-        items: DataFrame,
-        payments: DataFrame,
-        products: DataFrame,
-        translation: DataFrame,
-    ) -> Self:
-        """Start joining. Resent items and payments add nothing; the catalogue is static."""
-        catalogue = products.join(translation, "product_category_name")
-        catalogue = materialize(catalogue.select("product_id", CATEGORY))
-        orders = orders.select("order_id", "customer_id", parse_time(PURCHASED).alias("purchased_at"))
-        items = items.select("order_id", "order_item_id", "product_id", "price")
-        payments = payments.select("order_id", "payment_sequential", "payment_value")
-        combined = orders.join(items.dropDuplicates(["order_id", "order_item_id"]), "order_id").join(
-            payments.dropDuplicates(["order_id", "payment_sequential"]), "order_id"
-        )
-
-        def append(rows: DataFrame, batch: int) -> None:
-            sales = rows.join(catalogue, "product_id").select(
-                "order_id",
-                "order_item_id",
-                "payment_sequential",
-                "customer_id",
-                "purchased_at",
-                "product_id",
-                CATEGORY,
-                "price",
-                "payment_value",
-            )
-            # A repeated batch replaces its own folder, so its rows are stored once.
-            sales.write.parquet(f"{self.folder}/sales/batch={batch}", mode="overwrite")
-
-        self._each_batch("sales", combined, append)
-        return self
-
-    def result(self) -> DataFrame:
-        """One row per order, item and payment seen so far."""
-        return self._appended("sales").drop("batch")
