@@ -1,32 +1,36 @@
 """Each customer's purchase totals, kept current without rereading their history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import money_sum
 from shopstrata.sources.schemas import CUSTOMER, PURCHASED
-from shopstrata.sources.versioned import BatchId, VersionedTable
-
-
-def merge_purchases(totals: VersionedTable, batch: BatchId, purchases: DataFrame) -> bool:
-    """Add a batch of paid purchases, old or new, to the totals. False if it was merged before."""
-    added = purchases.selectExpr(
-        CUSTOMER,
-        f"{PURCHASED} AS first_purchase",
-        f"{PURCHASED} AS last_purchase",
-        "1L AS orders",
-        "amount AS spend",
-        "0L AS batches",
-    )
-    return totals.fold(batch, added, _combine)
+from shopstrata.sources.versioned import BatchId, MergedTable
+
+
+class CustomerTotals(MergedTable):
+    """Per customer: first and last purchase, orders, spend, and the batches that held them."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, _add_up)
+
+    def add_purchases(self, batch: BatchId, purchases: DataFrame) -> bool:
+        """Add a batch of paid purchases, old or new. False if it was added before."""
+        totals = purchases.groupBy(CUSTOMER).agg(
+            F.min(PURCHASED).alias("first_purchase"),
+            F.max(PURCHASED).alias("last_purchase"),
+            F.count("*").alias("orders"),
+            money_sum("amount").alias("spend"),
+            F.lit(1).alias("batches"),
+        )
+        return self.merge(batch, totals)
 
 
-def _combine(totals: DataFrame) -> DataFrame:
-    """Add up stored totals and new purchases. The new ones, with 0 batches, count as one more."""
+def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy(CUSTOMER).agg(
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
         F.sum("orders").alias("orders"),
         money_sum("spend").alias("spend"),
-        F.expr("sum(batches) + max(int(batches = 0)) AS batches"),
+        F.sum("batches").alias("batches"),
     )

@@ -1,22 +1,26 @@
 """One current review per order, so that reviews no longer multiply sales rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.times import parse_time
 from shopstrata.sources.schemas import REVIEW_ANSWERED
-from shopstrata.sources.versioned import BatchId, VersionedTable
+from shopstrata.sources.versioned import BatchId, MergedTable
 
 
-def merge_reviews(latest: VersionedTable, batch: BatchId, reviews: DataFrame) -> bool:
-    """Merge a batch of review rows, in any order of batches. False if it was merged before.
+class LatestReviews(MergedTable):
+    """The winning answer of each order.
 
     The latest answer wins, then the greatest review id, then the highest score; null ranks lowest.
     """
-    answers = reviews.select(
-        "order_id", "review_id", "review_score", parse_time(REVIEW_ANSWERED).alias("answered_at")
-    )
-    return latest.fold(batch, answers, _winners)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, _winners)
+
+    def add_reviews(self, batch: BatchId, reviews: DataFrame) -> bool:
+        """Add a batch of review rows, in any order of batches. False if it was added before."""
+        answered = parse_time(REVIEW_ANSWERED).alias("answered_at")
+        return self.merge(batch, reviews.select("order_id", "review_id", "review_score", answered))
 
 
 def _winners(answers: DataFrame) -> DataFrame:

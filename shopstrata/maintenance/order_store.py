@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstrata.functions.times import month_label, parse_time
 from shopstrata.sources.schemas import PURCHASED, SCHEMAS
 from shopstrata.sources.storage import Folder
 
 _ORDER_COLUMNS = SCHEMAS["shop_orders"].names
-_SCHEMA = StructType(list(SCHEMAS["shop_orders"])).add("load", "string").add("month_order", "string")
+_ADDED_FIELDS = (StructField("load", StringType()), StructField("month_order", StringType()))
+_SCHEMA = StructType([*SCHEMAS["shop_orders"], *_ADDED_FIELDS])
 
 
 class MonthlyOrderStore:
@@ -40,7 +41,8 @@ class MonthlyOrderStore:
             rows = kept.unionByName(changed.withColumn("load", F.lit(load)))
             # Rebalancing gathers each month into few files, yet splits a month that is too large.
             writer = rows.hint("rebalance", "month_order").write.partitionBy("month_order")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._folder.path, mode="overwrite")
         return months
 
 

@@ -53,7 +53,8 @@ class OwnedFolder(Folder):
     """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._files.mkdirs(self._hadoop_path(self.path))
 
     def remove(self) -> None:
@@ -115,14 +116,16 @@ def file_heads(spark: SparkSession, path: str, size: int) -> Iterator[tuple[str,
     """Lazily yield each data file under ``path`` with its first ``size`` bytes, decompressed."""
     conf = _hadoop_conf(spark)
     codecs = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(conf)
-    as_uri = java_class(spark, "java.net.URI")
-    as_path = java_class(spark, "org.apache.hadoop.fs.Path")
-    for uri in sorted(spark.read.text(path).inputFiles()):
-        file = as_path(as_uri(uri))
-        raw, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
-        with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
-            head = bytes(stream.readNBytes(size))
-        yield uri, head
+    pattern = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    files = pattern.getFileSystem(conf)
+    for match in files.globStatus(pattern) or ():
+        for status in files.listStatus(match.getPath()):
+            file = status.getPath()
+            if status.isFile() and not file.getName().startswith(("_", ".")):
+                raw, codec = files.open(file), codecs.getCodec(file)
+                with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+                    head = bytes(stream.readNBytes(size))
+                yield file.toString(), head
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:

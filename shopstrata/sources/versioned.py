@@ -1,7 +1,12 @@
-"""A Parquet table that changes atomically, once per batch."""
+"""Parquet tables that change atomically, once per batch.
+
+Each change is written to a new folder and then made current by one journal entry. A change that
+stops halfway is therefore invisible, and a batch offered again is ignored. Text batch ids may come
+in any order. Integer ids, such as a stream's, must ascend.
+"""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +16,24 @@ from shopstrata.errors import RunError
 from shopstrata.sources.storage import Journal, OwnedFolder
 
 BatchId = str | int
+Change = Callable[[DataFrame | None], DataFrame]
 
-_NOTHING_STORED = {"batches": (), "position": -1}
-
+_NOTHING_STORED = {"batches": (), "position": -1, "folders": ()}
+_READABLE_VERSIONS = 3
 
-class VersionedTable:
-    """Each change is written to a new folder and then made current by one journal entry.
 
-    A change that stops halfway is therefore invisible, and a batch offered again is ignored. Text
-    batch ids may come in any order. Integer ids, such as a stream's, must ascend.
+class _BatchTable:
+    """The journal and folders of a table.
 
-    Of the versions that this object writes, it keeps the last ``keep`` for readers still at work
-    and removes the rest. Versions left by earlier runs are never removed.
+    The last few versions stay readable for queries still at work. Older folders are removed if
+    this object wrote them; those left by earlier runs never are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep: int = 3) -> None:
-        self._spark, self._path, self._keep = spark, path, max(keep, 1)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
         self._journal = Journal(spark, f"{path}/journal")
-        self._written: deque[OwnedFolder] = deque()
+        self._written: dict[str, OwnedFolder] = {}
+        self._readable: deque[Sequence[str]] = deque(maxlen=_READABLE_VERSIONS)
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
@@ -38,45 +43,87 @@ class VersionedTable:
         """The last integer batch id stored; -1 without one."""
         return (self._journal.current() or _NOTHING_STORED)["position"]
 
-    def read(self) -> DataFrame:
-        """The current rows.
-
-        Raises:
-            RunError: If no batch has been stored yet.
-        """
+    def _current(self) -> dict[str, Any]:
         entry = self._journal.current()
         if entry is None:
             raise RunError(f"nothing has been stored in {self._path} yet")
-        return self._rows(entry)
+        return entry
 
-    def update(self, batch: BatchId, change: Callable[[DataFrame | None], DataFrame]) -> bool:
-        """Store ``change(current rows)``, given None at first. False if the batch is not new."""
+    def _rows(self, entry: dict[str, Any], folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
+
+    def _commit(self, batch: BatchId, change: Change, untouched: Callable[[int], int]) -> bool:
+        """Replace all but the first ``untouched(new version)`` folders by their ``change``."""
         version = self._journal.length()
         entry = self._journal.read(version) if version else _NOTHING_STORED
-        if isinstance(batch, int):
-            is_new, progress = batch > entry["position"], {"position": batch}
-        else:
-            is_new, progress = batch not in entry["batches"], {"batches": [*entry["batches"], batch]}
-        if not is_new:
+        progress = _progress(entry, batch)
+        if progress is None:
             return False
 
-        rows = change(self._rows(entry) if version else None)
+        kept = entry["folders"][: untouched(version + 1)]
+        replaced = entry["folders"][len(kept) :]
+        rows = change(self._rows(entry, replaced) if replaced else None)
         folder = OwnedFolder(self._spark, self._path, f"version-{version + 1}")
         rows.write.parquet(folder.path, mode="append")
-        data = {"folder": folder.path.rpartition("/")[2], "schema": rows.schema.jsonValue()}
-        self._journal.append(entry | progress | data, after=version)
+        content = {"folders": [*kept, folder.name], "schema": rows.schema.jsonValue()}
+        self._journal.append(entry | progress | content, after=version)
 
-        self._written.append(folder)
-        if len(self._written) > self._keep:
-            self._written.popleft().remove()
+        self._written[folder.name] = folder
+        self._readable.append(content["folders"])
+        for name in set(self._written).difference(*self._readable):
+            self._written.pop(name).remove()
         return True
 
-    def fold(self, batch: BatchId, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Store ``combine`` of the current rows and the batch's, which have the same columns."""
-        return self.update(
-            batch, lambda stored: combine(rows if stored is None else stored.unionByName(rows))
-        )
 
-    def _rows(self, entry: dict[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        return self._spark.read.schema(schema).parquet(f"{self._path}/{entry['folder']}")
+class VersionedTable(_BatchTable):
+    """A table that each batch replaces whole. It suits changes that reach most of its rows."""
+
+    def read(self) -> DataFrame:
+        """The current rows. Raises ``RunError`` if no batch has been stored yet."""
+        entry = self._current()
+        return self._rows(entry, entry["folders"])
+
+    def update(self, batch: BatchId, change: Change) -> bool:
+        """Store ``change(current rows)``, given None at first. False if the batch is not new."""
+        return self._commit(batch, change, lambda _: 0)
+
+
+class MergedTable(_BatchTable):
+    """A large table that takes small batches without being rewritten for each.
+
+    A batch is combined only with the newest folders, in the pattern of a binary counter: after n
+    batches no row has been rewritten more than log2(n) times, and a read combines about that many
+    folders at most.
+
+    Args:
+        combine: Reduces rows to rows with the same columns, such as totals per key. Its result
+            must not depend on how the rows were grouped into batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(spark, path)
+        self._combine = combine
+
+    def read(self) -> DataFrame:
+        """The combined rows of all batches. Raises ``RunError`` if none has been stored yet."""
+        entry = self._current()
+        rows = self._rows(entry, entry["folders"])
+        return self._combine(rows) if len(entry["folders"]) > 1 else rows
+
+    def merge(self, batch: BatchId, rows: DataFrame) -> bool:
+        """Take in rows with the table's columns. False if the batch is not new."""
+
+        def combined(newest: DataFrame | None) -> DataFrame:
+            return self._combine(rows if newest is None else newest.unionByName(rows))
+
+        return self._commit(batch, combined, lambda version: version.bit_count() - 1)
+
+
+def _progress(entry: dict[str, Any], batch: BatchId) -> dict[str, Any] | None:
+    """What the next journal entry records about a batch; None if it is already stored."""
+    if isinstance(batch, int):
+        return {"position": batch} if batch > entry["position"] else None
+    return None if batch in entry["batches"] else {"batches": [*entry["batches"], batch]}

@@ -12,34 +12,35 @@ from shopstrata.operators import kmeans, rfm
 from shopstrata.operators.purchases import purchases
 from shopstrata.plans.segmentation import Segmentation
 from shopstrata.settings import DEFAULTS, Settings
-from shopstrata.sources.schemas import CUSTOMER
-from shopstrata.streaming.job import StreamJob
+from shopstrata.sources.schemas import CUSTOMER, PURCHASED
+from shopstrata.sources.scratch import materialize
+from shopstrata.streaming.job import StreamJob, first_arrivals
 
 
 class CustomerMeasures(StreamJob):
     """Each customer's recency, paid orders and spend, from the payment stream."""
 
     def start(self, payments: DataFrame, orders: DataFrame, customers: DataFrame) -> Self:
-        """Start measuring. Orders and customers are static."""
+        """Start measuring. Orders and customers are static, and are joined only once."""
+        known = materialize(purchases(orders, customers).select("order_id", CUSTOMER, PURCHASED))
         # A payment states two facts: its amount, and that its order is paid. The second has no
         # payment number, so one deduplication counts every payment once and every order once.
         facts = payments.selectExpr(
             "order_id",
             "stack(2, payment_sequential, payment_value, 0, NULL, NULL, 1)"
             " AS (payment_sequential, payment_value, orders)",
-        ).dropDuplicates(["order_id", "payment_sequential"])
-        table = self._table("customers")
+        )
+        table = self._merged_table("customers", _combine_totals)
 
         def add(rows: DataFrame, batch: int) -> None:
-            paid = purchases(rows.join(orders, "order_id"), customers)
-            table.fold(batch, rfm.totals(paid, weight="orders"), _combine_totals)
+            table.merge(batch, rfm.totals(rows.join(known, "order_id"), weight="orders"))
 
-        self._each_batch("customers", facts, add)
+        self._each_batch("customers", first_arrivals(facts), add, "update")
         return self
 
     def result(self) -> DataFrame:
         """The measures as of the last batch. Recency moves for everyone, so it is not stored."""
-        return _with_recency(self._table("customers").read())
+        return _with_recency(self._merged_table("customers", _combine_totals).read())
 
 
 class CentroidUpdates(StreamJob):
@@ -73,9 +74,10 @@ class CentroidUpdates(StreamJob):
             iterations: The most K-Means iterations per batch.
         """
         if model.scaling is None:
-            raise ModelError("centroids can only be adapted under the scaling they were fitted with")
-        versions, table = model_versions(self.spark, self.model_dir), self._table("customers")
-        table.update("history", lambda _: rfm.totals(history))
+            raise ModelError("centroids can only be adapted under the scaling of their fit")
+        versions = model_versions(self.spark, self.model_dir)
+        table = self._merged_table("customers", _combine_totals)
+        table.merge("history", rfm.totals(history))
         if not versions.length():
             versions.append(model.to_dict() | {"batch": -1})
         steps = replace(settings.kmeans, max_iterations=iterations)
@@ -83,17 +85,18 @@ class CentroidUpdates(StreamJob):
         def adapt(rows: DataFrame, batch: int) -> None:
             saved = versions.current()
             if batch > saved["batch"]:
-                table.fold(batch, rfm.totals(rows), _combine_totals)
+                table.merge(batch, rfm.totals(rows))
                 current = SegmentModel.from_dict(saved)
                 points = Segmentation(_with_recency(table.read()), settings, current).points
                 moved = kmeans.warm_start(points, current.centroids, steps)
-                versions.append(SegmentModel.fitted(moved, current.scaling).to_dict() | {"batch": batch})
+                adapted = SegmentModel.fitted(moved, current.scaling)
+                versions.append(adapted.to_dict() | {"batch": batch})
 
         self._each_batch("customers", sales, adapt)
         return self
 
     def result(self) -> DataFrame:
-        """The current clusters, how far each has moved from the monthly model, and in what steps."""
+        """The current clusters, their distance from the monthly model, and the updates so far."""
         versions = model_versions(self.spark, self.model_dir)
         monthly = SegmentModel.from_dict(versions.read(1))
         clusters = load_model(self.spark, self.model_dir).moves_table(self.spark, monthly)

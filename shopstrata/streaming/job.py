@@ -8,12 +8,13 @@ from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.session import SKEW_HANDLING, set_defaults
 from shopstrata.sources.schemas import SCHEMAS
 from shopstrata.sources.scratch import scratch_path, scratch_scope
-from shopstrata.sources.versioned import VersionedTable
+from shopstrata.sources.versioned import MergedTable, VersionedTable
 
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,6 +36,17 @@ def read_stream(
     return reader.parquet(path)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
+    before the shuffle. In a stream the current time is that of the batch, also when it is repeated.
+    """
+    stamped = rows.withColumn("_arrived", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg(F.expr("min(_arrived) = max(_arrived) AS _is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 class StreamJob:
     """A job whose checkpoints and tables live in one folder, from which it resumes after a stop.
 
@@ -68,9 +80,21 @@ class StreamJob:
     def _table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
+    def _merged_table(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+        return MergedTable(self.spark, f"{self.folder}/{name}", combine)
+
     def _append(self, name: str, rows: DataFrame) -> None:
         """Append rows to Parquet files, exactly once."""
-        self._start(name, rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"))
+        writer = rows.writeStream.format("parquet")
+        self._start(name, writer.option("path", f"{self.folder}/{name}"))
+
+    def _append_distinct(self, name: str, rows: DataFrame) -> None:
+        """Append each distinct row once, however far apart its copies arrive."""
+
+        def store(batch: DataFrame, number: int) -> None:
+            batch.write.parquet(self._batch_path(name, number), mode="overwrite")
+
+        self._start(name, first_arrivals(rows).writeStream.outputMode("update").foreachBatch(store))
 
     def _appended(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")

@@ -4,7 +4,7 @@ from datetime import timedelta
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.times import parse_time
@@ -73,21 +73,32 @@ class LabelledOrders(StreamJob):
 
 
 class PurchaseSessions(StreamJob):
-    """Merges a customer's orders placed minutes apart, so split baskets are not repeat purchases."""
+    """Merges a customer's orders placed minutes apart, so a split basket counts as one purchase.
+
+    Args:
+        gap: The longest pause within a session.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        gap: timedelta = timedelta(minutes=30),
+    ) -> None:
+        super().__init__(spark, folder, interval)
+        merge = partial(merge_sessions, gap_seconds=int(gap.total_seconds()))
+        self._sessions = self._merged_table("sessions", merge)
 
-    def start(
-        self, orders: DataFrame, customers: DataFrame, gap: timedelta = timedelta(minutes=30)
-    ) -> Self:
+    def start(self, orders: DataFrame, customers: DataFrame) -> Self:
         """Start merging. A late order may extend a session or join two into one."""
-        table = self._table("sessions")
-        merge = partial(merge_sessions, gap_seconds=int(gap.total_seconds()))
 
         def add(rows: DataFrame, batch: int) -> None:
-            table.fold(batch, as_sessions(purchases(rows, customers)), merge)
+            self._sessions.merge(batch, as_sessions(purchases(rows, customers)))
 
         self._each_batch("sessions", orders.select("customer_id", PURCHASED), add)
         return self
 
     def result(self) -> DataFrame:
         """The sessions as of the last batch, open ones included."""
-        return self._table("sessions").read()
+        return self._sessions.read()

@@ -25,14 +25,14 @@ class CleanReviews(StreamJob):
             created.alias("created_at"),
             answered.alias("answered_at"),
         )
-        answer_time = seconds_between("created_at", "answered_at")
-        self._append("answers", answers.dropDuplicates().withColumn("review_answer_time", answer_time))
+        answer_time = seconds_between("created_at", "answered_at").alias("review_answer_time")
+        self._append_distinct("answers", answers.select("*", answer_time))
         self._append("quarantine", reviews.where(~is_usable))
         return self
 
     def result(self) -> DataFrame:
         """The accepted answers."""
-        return self._appended("answers")
+        return self._appended("answers").drop("batch")
 
     def quarantined(self) -> DataFrame:
         """The rejected rows."""
@@ -48,26 +48,30 @@ class UnreviewedDeliveries(StreamJob):
         """Start watching. A timely answer withdraws a reminder, however late its row arrives."""
         deliveries = orders.select("order_id", parse_time(DELIVERED).alias("delivered_at"))
         answers = reviews.select("order_id", parse_time(REVIEW_ANSWERED).alias("answered_at"))
-        states = (
+        changes = (
             deliveries.unionByName(answers, allowMissingColumns=True)
             .groupBy("order_id")
-            .agg(F.max("delivered_at").alias("delivered_at"), F.min("answered_at").alias("answered"))
+            .agg(F.max("delivered_at").alias("delivered_at"), F.min("answered_at").alias("first"))
+            .where("delivered_at IS NOT NULL")
             .withColumn("deadline", add_seconds("delivered_at", F.lit(patience.total_seconds())))
+            .withColumn("withdrawn", F.expr("coalesce(first <= deadline, false)"))
+            .drop("first")
         )
-        table = self._table("reminders")
+        table = self._merged_table("reminders", _apply_withdrawals)
 
-        def update(changed: DataFrame, batch: int) -> None:
-            due = changed.where("deadline IS NOT NULL AND coalesce(answered > deadline, true)")
-            due = due.drop("answered")
-            table.update(
-                batch,
-                lambda old: due if old is None else old.join(changed, "order_id", "anti").union(due),
-            )
+        def update(rows: DataFrame, batch: int) -> None:
+            table.merge(batch, rows)
 
-        self._each_batch("reminders", states, update, "update")
+        self._each_batch("reminders", changes, update, "update")
         return self
 
     def result(self, as_of: datetime | None = None) -> DataFrame:
         """The reminders whose deadline has passed at ``as_of``; by default, all of them."""
-        reminders = self._table("reminders").read()
+        stored = self._merged_table("reminders", _apply_withdrawals).read()
+        reminders = stored.where("NOT withdrawn").drop("withdrawn")
         return reminders.where(F.col("deadline") < time_literal(as_of)) if as_of else reminders
+
+
+def _apply_withdrawals(reminders: DataFrame) -> DataFrame:
+    deliveries = reminders.groupBy("order_id", "delivered_at", "deadline")
+    return deliveries.agg(F.bool_or("withdrawn").alias("withdrawn"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.times import parse_time
 from shopstrata.sources.schemas import CATEGORY, PURCHASED
+from shopstrata.sources.scratch import materialize
 from shopstrata.streaming.job import StreamJob
 
 _PARTS = {
@@ -55,7 +56,8 @@ class SalesRows(StreamJob):
 
         def append(arrived: DataFrame, batch: int) -> None:
             sales = self._completed_by(arrived, batch).join(catalogue, "product_id")
-            sales.select(*_SALES_COLUMNS).write.parquet(self._batch_path("sales", batch), "overwrite")
+            path = self._batch_path("sales", batch)
+            sales.select(*_SALES_COLUMNS).write.parquet(path, mode="overwrite")
 
         self._each_batch("parts", parts, append, keep=True)
         return self
@@ -65,12 +67,17 @@ class SalesRows(StreamJob):
         return self._appended("sales").drop("batch")
 
     def _completed_by(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The combinations whose last part was first seen in this batch."""
-        touched = arrived.select("order_id").distinct()
+        """The combinations whose last part was first seen in this batch.
+
+        The joins start from stored tables, and with the two sides in which an order can be huge,
+        so that adaptive execution can split that order.
+        """
+        touched = materialize(arrived.select("order_id").distinct())
         related = self._appended("parts").join(touched, "order_id", "left_semi")
+        parts = materialize(related.groupBy(*arrived.columns).agg(F.min("batch").alias("first")))
         orders, items, payments = (
-            related.where(F.col("kind") == kind).groupBy(*columns).agg(F.min("batch").alias(kind))
+            parts.where(F.col("kind") == kind).select(*columns, F.col("first").alias(kind))
             for kind, columns in _PARTS.items()
         )
-        combined = items.join(orders, "order_id").join(payments, "order_id")
+        combined = items.join(payments, "order_id").join(orders, "order_id")
         return combined.where(F.greatest(*_PARTS) == batch)
