@@ -25,7 +25,10 @@ class Segmentation:
     """
 
     def __init__(
-        self, measures: DataFrame, settings: Settings = DEFAULTS, model: SegmentModel = STARTER_MODEL
+        self,
+        measures: DataFrame,
+        settings: Settings = DEFAULTS,
+        model: SegmentModel = STARTER_MODEL,
     ) -> None:
         self.measures, self.settings, self.model = measures, settings, model
 

@@ -90,8 +90,9 @@ def warm_start_segments(
         save_model(spark, model_dir, STARTER_MODEL)
     saved, customers = load_model(spark, model_dir), Segmentation.read(spark, data_dir, settings)
     clustering = kmeans.warm_start(customers.points, saved.centroids, settings.kmeans)
-    refitted = _saved_and_loaded(spark, SegmentModel.fitted(clustering, customers.scaling), model_dir)
-    return refitted.moves_table(spark, saved).withColumn("rounds", F.lit(clustering.iterations))
+    refitted = SegmentModel.fitted(clustering, customers.scaling)
+    moves = _saved_and_loaded(spark, refitted, model_dir).moves_table(spark, saved)
+    return moves.withColumn("rounds", F.lit(clustering.iterations))
 
 
 def assign_segments(

@@ -1,6 +1,6 @@
 """The marketplace's eight tables, from Parquet or from CSV exports."""
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
 
 import pyarrow as pa
@@ -22,19 +22,20 @@ def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     )
 
 
-def read_exports(spark: SparkSession, export_dir: str, single_line: Collection[str] = ()) -> Tables:
+def read_exports(
+    spark: SparkSession, export_dir: str, file_names: Mapping[str, str] | None = None
+) -> Tables:
     """The tables exported as ``<export_dir>/<table>.csv``, each a file or a folder of parts.
 
     Args:
-        single_line: Tables known to have no line break inside a value. Spark can split their
-            files among tasks.
+        file_names: Names or glob patterns, by table, of the exports that are called otherwise.
     """
-
-    def read(name: str) -> DataFrame:
-        path = f"{export_dir}/{name}.csv"
-        return read_csv(spark, path, SCHEMAS[name], multi_line=name not in single_line)
-
-    return _LazyTables(spark, read)
+    files = {table: f"{table}.csv" for table in SCHEMAS} | dict(file_names or {})
+    if len(files) > len(SCHEMAS):
+        raise ValueError(f"unknown table(s): {', '.join(sorted(files.keys() - SCHEMAS.keys()))}")
+    return _LazyTables(
+        spark, lambda name: read_csv(spark, f"{export_dir}/{files[name]}", SCHEMAS[name])
+    )
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
