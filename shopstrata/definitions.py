@@ -5,15 +5,23 @@ scale. They document the results, and the tests compare the Spark jobs with them
 """
 
 import re
+from collections.abc import Mapping
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+@cache
+def definition_files(*extra_folders: Path) -> Mapping[str, Path]:
+    """The file of each definition in the package, and in any further folders, by name."""
+    return {f.stem: f for folder in (_PACKAGE, *extra_folders) for f in folder.rglob("*.sql")}
+
+
 def sql_definition(name: str, *extra_folders: Path) -> str:
     """The statement in ``<name>.sql``, preceded by the other definitions that it selects from."""
-    files = {f.stem: f for folder in (_PACKAGE, *extra_folders) for f in folder.rglob("*.sql")}
+    files = definition_files(*extra_folders)
     statements: dict[str, str] = {}
 
     def include(wanted: str) -> None:

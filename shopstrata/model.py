@@ -101,8 +101,9 @@ class SegmentModel:
         """A fitted model with one row per cluster and feature, scaling included."""
         scaling, total = self.scaling, sum(self.customers)
         exponents = [scaling.boxcox_lambda if name == "frequency" else None for name in FEATURES]
+        scaled_by = list(zip(scaling.means, scaling.deviations, exponents, strict=True))
         rows = [
-            (cluster, name, at[i], size, scaling.means[i], scaling.deviations[i], exponents[i], total)
+            (cluster, name, at[i], size, *scaled_by[i], total)
             for cluster, (at, size) in enumerate(zip(self.centroids, self.customers, strict=True))
             for i, name in enumerate(FEATURES)
         ]

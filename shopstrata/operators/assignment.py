@@ -1,6 +1,6 @@
 """Assign points to centroids, and compare assignments, with native Spark expressions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 
 import numpy as np
@@ -15,8 +15,8 @@ def squared_distances(features: Sequence[str], centroids: Centroids) -> Column:
     """An array of a row's squared Euclidean distances to each centroid."""
 
     def squared(centroid: Sequence[float]) -> str:
-        offsets = (f"({f} - ({float(at)!r}D))" for f, at in zip(features, centroid, strict=True))
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+        pairs = zip(features, centroid, strict=True)
+        return _sum_of_squares(f"{name} - ({float(at)!r}D)" for name, at in pairs)
 
     return F.array(*(F.expr(squared(centroid)) for centroid in centroids))
 
@@ -33,7 +33,7 @@ def nearest_in_group(
     models = small_table(
         rows.sparkSession, centroids.items(), f"{group} string, centroids array<array<double>>"
     )
-    squared = " + ".join(f"({name} - at[{i}]) * ({name} - at[{i}])" for i, name in enumerate(features))
+    squared = _sum_of_squares(f"{name} - at[{i}]" for i, name in enumerate(features))
     return (
         rows.join(models, group)
         .withColumn("distances", F.expr(f"transform(centroids, at -> {squared})"))
@@ -66,8 +66,11 @@ def with_silhouette(rows: DataFrame, features: Sequence[str], cluster: str) -> D
             other = F.array_min(F.array(*apart[:i], *apart[i + 1 :]))
             silhouette = F.try_divide(other - own, F.greatest(own, other))
             silhouettes.append(F.when(F.col(cluster) == found.number, silhouette))
-    measured = rows.withColumn("_distances", distances)
-    return measured.withColumn("silhouette", F.coalesce(*silhouettes, F.lit(0.0))).drop("_distances")
+    return (
+        rows.withColumn("_distances", distances)
+        .withColumn("silhouette", F.coalesce(*silhouettes, F.lit(0.0)))
+        .drop("_distances")
+    )
 
 
 def overlaps(points: Points, base: Centroids, others: Sequence[Centroids]) -> np.ndarray:
@@ -97,3 +100,7 @@ def cheapest_pairing(costs: np.ndarray) -> tuple[int, ...]:
         return min(pairings, default=(0.0, ()))
 
     return finish(frozenset(range(len(costs))))[1]
+
+
+def _sum_of_squares(terms: Iterable[str]) -> str:
+    return " + ".join(f"({term}) * ({term})" for term in terms)

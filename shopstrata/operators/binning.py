@@ -145,8 +145,8 @@ def bin_approximately(rows: DataFrame, series: Mapping[str, Series], bins: int)
         for name, one in series.items()
     }
     fractions = [j / bins for j in range(1, bins)]
-    sketches = (approximate_quantiles(value.cast("double"), fractions) for value in sketched.values())
-    cuts = rows.agg(*sketches).first()
+    numbers = (value.cast("double") for value in sketched.values())
+    cuts = rows.agg(*(approximate_quantiles(number, fractions) for number in numbers)).first()
     return rows.withColumns(
         {
             name: _bin_number(Series(value), (Series(F.lit(cut)) for cut in found or ()))

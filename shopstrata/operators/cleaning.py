@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from shopstrata.errors import DataError
-from shopstrata.functions.missing import blank_as_null
+from shopstrata.functions.missing import blank_as_null, quoted
 from shopstrata.functions.times import month_label, parse_time, time_literal
 from shopstrata.operators.milestones import Gap, fill_milestones, median_gaps
 from shopstrata.settings import DEFAULTS, Settings
@@ -80,12 +80,13 @@ def clean_sales(wide: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFra
         raise DataError(f"invalid time text, in rows per column: {invalid}")
     if invalid:
         log.warning("invalid time text treated as missing, in rows per column: %s", invalid)
-    log.info("in the purchase window: %d rows, %d columns", counts["window_rows"], len(kept.columns))
+    shape = counts["window_rows"], len(kept.columns)
+    log.info("in the purchase window: %d rows, %d columns", *shape)
 
     medians = median_gaps(kept) if settings.fill_milestones else {}
-    complete = (fill_milestones(kept, medians) if medians else kept).na.drop()
-    report = CleaningReport(invalid, counts["window_rows"], len(kept.columns), medians)
-    return _with_features(complete), report
+    filled = fill_milestones(kept, medians) if medians else kept
+    complete = filled.na.drop(subset=list(map(quoted, kept.columns)))
+    return _with_features(complete), CleaningReport(invalid, *shape, medians)
 
 
 def parse_times(rows: DataFrame) -> DataFrame:

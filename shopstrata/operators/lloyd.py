@@ -6,6 +6,7 @@ Points are arrays of shape (features, points); centroids have shape (clusters, f
 import numpy as np
 
 _MAX_SEEDING_ITERATIONS = 100
+_SEEDING_TOLERANCE = 1e-5
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -29,6 +30,11 @@ def member_means(sums: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.divide(sums[:, 2:], sums[:, :1], out=centroids.copy(), where=sums[:, :1] > 0)
 
 
+def squared_move(before: np.ndarray, after: np.ndarray) -> float:
+    """The summed squared distances by which centroids have moved."""
+    return float(((after - before) ** 2).sum())
+
+
 def choose_start(
     points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> np.ndarray:
@@ -50,7 +56,7 @@ def choose_start(
     centroids = points.T[chosen]
     for _ in range(_MAX_SEEDING_ITERATIONS):
         moved = member_means(cluster_sums(points, weights, centroids), centroids)
-        if np.array_equal(moved, centroids):
+        if squared_move(centroids, moved) <= _SEEDING_TOLERANCE:
             break
         centroids = moved
     return centroids[ascending(centroids)]

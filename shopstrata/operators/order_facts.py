@@ -109,12 +109,14 @@ def timed_orders(tables: Tables, settings: Settings) -> DataFrame:
     orders = materialize(orders.select(*_BASICS, *MILESTONES, ESTIMATED, "wide_rows"))
     if settings.fill_milestones:
         orders = fill_milestones(orders, median_gaps(orders, "wide_rows"))
-    return with_durations(orders.where("sales_rows > 0").na.drop(subset=MILESTONES), ORDER_DURATIONS)
+    complete = orders.where("sales_rows > 0").na.drop(subset=MILESTONES)
+    return with_durations(complete, ORDER_DURATIONS)
 
 
 def measure_orders(orders: DataFrame, details: Mapping[str, Column] | None = None) -> DataFrame:
     """RFM measures from cleaned orders; the same as from the sales rows that they stand for."""
-    return rfm.measure(rfm.totals(orders, amount="sales_value", weight="sales_rows", details=details))
+    totals = rfm.totals(orders, amount="sales_value", weight="sales_rows", details=details)
+    return rfm.measure(totals)
 
 
 def cleaned_items(tables: Tables) -> DataFrame:
@@ -128,6 +130,11 @@ def cleaned_items(tables: Tables) -> DataFrame:
     return distinct_items(matched, CATEGORY, "price")
 
 
+def cleaned_payments(tables: Tables) -> DataFrame:
+    """Each complete payment once."""
+    return _complete_rows(tables["order_payments"]).distinct()
+
+
 def cleaned_amounts(tables: Tables) -> DataFrame:
     """The ``amount`` really paid per order: each of its complete payments once."""
     return order_amounts(_complete_rows(tables["order_payments"]))

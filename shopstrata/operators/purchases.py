@@ -40,6 +40,12 @@ def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
     return items.select("order_id", "order_item_id", *columns).distinct()
 
 
+def lowest_scores(reviews: DataFrame) -> DataFrame:
+    """An order's ``score`` is the worst that any of its reviews gave."""
+    scored = reviews.where("review_score IS NOT NULL")
+    return scored.groupBy("order_id").agg(F.min("review_score").alias("score"))
+
+
 def of_latest_order(value: str | Column) -> Column:
     """Aggregate to the value of the latest purchase, ties going to the greatest order id."""
     return F.max_by(value, F.struct(PURCHASED, "order_id"))

@@ -129,7 +129,7 @@ def quantiles(
     Unlike ``percentile``, this never gathers a group's values in one buffer. ``rows`` is scanned
     twice, so it should be a stored table.
     """
-    exact = {name: F.expr(f"{fraction}D * (rows_total - 1)") for name, fraction in fractions.items()}
+    exact = {name: F.expr(f"{part}D * (rows_total - 1)") for name, part in fractions.items()}
     positions = {f"{name}_below": F.floor(at) for name, at in exact.items()}
     positions |= {f"{name}_above": F.ceil(at) for name, at in exact.items()}
     found = values_at(

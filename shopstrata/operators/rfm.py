@@ -129,7 +129,9 @@ def level_within(scored: DataFrame, by: Sequence[str], levels: Sequence[str] = L
     return summed.join(materialize(names), [*by, "rfm_score"]).select(*summed.columns, "rfm_level")
 
 
-def score_approximately(measures: DataFrame, key: str = CUSTOMER, bins: int = TERTILES) -> DataFrame:
+def score_approximately(
+    measures: DataFrame, key: str = CUSTOMER, bins: int = TERTILES
+) -> DataFrame:
     """Add ``r``, ``f``, ``m`` and ``rfm_score`` from sketched cuts instead of exact ones."""
     binned = bin_approximately(measures, _series(measures, key), bins)
     return _with_sum(_reverse_recency(binned, bins))

@@ -33,7 +33,11 @@ def monthly_measures(purchases: DataFrame, settings: Settings) -> DataFrame:
     changes = (
         purchases.where(counts_from < months.stop)
         .groupBy(CUSTOMER, counts_from.alias("since"))
-        .agg(F.max(PURCHASED).alias("at"), F.count("*").alias("orders"), F.sum("amount").alias("paid"))
+        .agg(
+            F.max(PURCHASED).alias("at"),
+            F.count("*").alias("orders"),
+            F.sum("amount").alias("paid"),
+        )
     )
     so_far = Window.partitionBy(CUSTOMER).orderBy("since")
     first_day = month_start("since")

@@ -1,4 +1,4 @@
--- Scores of the usual run, of one without fills, and of one whose window ends on 2018-08-01.
+-- Scores of the usual run, of one without fills, and of two whose window ends earlier.
 WITH sales AS (
     SELECT 'usual' AS run, customer_unique_id, order_purchase_timestamp AS purchased, payment_value
     FROM prepare_sales
@@ -8,6 +8,9 @@ WITH sales AS (
     UNION ALL
     SELECT 'earlier', customer_unique_id, order_purchase_timestamp, payment_value
     FROM prepare_sales WHERE order_purchase_timestamp <= TIMESTAMP '2018-08-01'
+    UNION ALL
+    SELECT 'backtest', customer_unique_id, order_purchase_timestamp, payment_value
+    FROM prepare_sales WHERE order_purchase_timestamp <= TIMESTAMP '2018-08-31' - INTERVAL 90 DAY
 ), measures AS (
     SELECT run, customer_unique_id,
            floor(epoch(max(max(purchased)) OVER (PARTITION BY run) - max(purchased))

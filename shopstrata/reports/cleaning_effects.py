@@ -20,7 +20,9 @@ from shopstrata.sources.scratch import Tally, materialize
 from shopstrata.sources.tables import read_tables, small_table
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stage_row_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rows and orders left after each join and filter, all ten from a single pass."""
     windowed = in_window(settings) & (F.col("wide_rows") > 0)
     rows_of_order = {
@@ -38,7 +40,9 @@ def stage_row_counts(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     def totals(stage: str, rows: Column) -> Column:
         counts = F.struct(F.sum(rows).alias("rows"), F.count_if(rows > 0).alias("orders"))
-        return F.when(facts.milestones_fillable(windowed), counts) if stage == "complete" else counts
+        if stage == "complete":
+            return F.when(facts.milestones_fillable(windowed), counts)
+        return counts
 
     orders = facts.order_facts(read_tables(spark, data_dir))
     summary = orders.agg(
@@ -67,7 +71,7 @@ def missing_value_profile(
     keys = {"order_id", "customer_id", "product_id", "seller_id", "product_category_name"}
 
     def masked(name: str, rows: DataFrame) -> DataFrame:
-        mask = sum(F.when(is_present(f), 0).otherwise(bit[f.name]).cast("long") for f in rows.schema)
+        mask = sum((~is_present(field)).cast("long") * bit[field.name] for field in rows.schema)
         return rows.select(*(column for column in rows.columns if column in keys), mask.alias(name))
 
     joined = join_tables({name: masked(name, rows) for name, rows in sources.items()})
@@ -193,7 +197,9 @@ def impute_milestones_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def imputation_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def imputation_effect(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Customers whose measures or level change if sales lacking a milestone are dropped instead."""
     filling = replace(settings, fill_milestones=True)
     orders = facts.cleaned_orders(read_tables(spark, data_dir), filling, *MILESTONES)

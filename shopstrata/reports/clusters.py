@@ -1,5 +1,8 @@
 """The clusters of a model in business terms: who is in them, what they buy, how they are served."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -175,7 +178,9 @@ def cluster_service_quality(
         F.avg("score").alias("mean_review_score"),
         F.avg("answer").alias("mean_answer_seconds"),
     )
-    medians = quantiles(orders, ["k_cluster"], "order_process_time", {"median_process_seconds": 0.5})
+    medians = quantiles(
+        orders, ["k_cluster"], "order_process_time", {"median_process_seconds": 0.5}
+    )
     return means.join(medians, "k_cluster").select(
         "k_cluster",
         "orders",
@@ -187,5 +192,57 @@ def cluster_service_quality(
     )
 
 
+def cluster_payment_mix(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    model: SegmentModel = STARTER_MODEL,
+) -> DataFrame:
+    """How each cluster pays: payments, revenue and instalments per payment type.
+
+    Each payment counts once. ``revenue_share`` is the type's part of the cluster's revenue.
+    """
+    tables = read_tables(spark, data_dir)
+    orders = _labelled(facts.cleaned_orders(tables, settings), settings, model)
+    mix = (
+        facts.cleaned_payments(tables)
+        .join(orders, "order_id")
+        .groupBy("k_cluster", "payment_type")
+        .agg(
+            F.count("*").alias("payments"),
+            money_sum("payment_value").alias("revenue"),
+            F.avg("payment_installments").alias("mean_installments"),
+        )
+    )
+    return mix.withColumn("revenue_share", share_of_total("revenue", "k_cluster"))
+
+
+def cluster_migration(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    model: SegmentModel = STARTER_MODEL,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Count customers' moves between clusters ``since`` an earlier day.
+
+    Both days are labelled with the same centroids and scaling, so a move is the customer's and not
+    the model's. A null cluster stands for no label, as for new customers and those above the spend
+    cap. By default the earlier day is the start of the window's last month.
+    """
+    orders = facts.cleaned_orders(read_tables(spark, data_dir), settings)
+    now = Segmentation(facts.measure_orders(orders), settings, model)
+    earlier = orders.where(F.col(PURCHASED) <= time_literal(settings.until(since).window_end))
+    same_model = replace(model, scaling=now.scaling)
+    before = Segmentation(facts.measure_orders(earlier), settings, same_model)
+    moves = (
+        before.clusters.selectExpr(CUSTOMER, "k_cluster AS from_cluster")
+        .join(now.clusters.selectExpr(CUSTOMER, "k_cluster AS to_cluster"), CUSTOMER, "full")
+        .groupBy("from_cluster", "to_cluster")
+        .agg(F.count("*").alias("customers"))
+    )
+    return moves.withColumn("share", share_of_total("customers", "from_cluster"))
+
+
 def _labelled(orders: DataFrame, settings: Settings, model: SegmentModel) -> DataFrame:
     return Segmentation(facts.measure_orders(orders), settings, model).label(orders)

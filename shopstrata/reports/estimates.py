@@ -32,7 +32,9 @@ def approx_tertile_edges(
     return cuts.selectExpr("measure", "pos + 1 AS cut", "customers", "col AS edge")
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_rfm_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """RFM scores from estimated tertiles; only customers right beside a cut can be misplaced."""
     return rfm.score_approximately(Segmentation.read(spark, data_dir, settings).retained)
 

@@ -13,7 +13,7 @@ from shopstrata.operators.cleaning import (
     product_volume,
     with_durations,
 )
-from shopstrata.operators.purchases import distinct_items
+from shopstrata.operators.purchases import distinct_items, lowest_scores
 from shopstrata.operators.ranking import quantiles
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.schemas import (
@@ -88,7 +88,8 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's revenue, missed shipping deadlines and mean review score."""
     tables = read_tables(spark, data_dir)
     orders = parse_times(tables["shop_orders"]).select("order_id", HANDED_OFF)
-    orders = orders.join(_lowest_scores(tables["order_reviews"]), "order_id", "left")
+    # Stored, so that the join with the items reads two fresh shuffles and can split a huge order.
+    orders = materialize(orders.join(lowest_scores(tables["order_reviews"]), "order_id", "left"))
     baskets = (
         distinct_items(parse_times(tables["order_items"]), "seller_id", "price", SHIP_BY)
         .join(orders, "order_id")
@@ -127,7 +128,7 @@ def review_score_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("very_late")
     )
     return (
-        delays.join(_lowest_scores(tables["order_reviews"]), "order_id")
+        delays.join(lowest_scores(tables["order_reviews"]), "order_id")
         .groupBy(band.alias("band"))
         .agg(
             F.count("*").alias("orders"),
@@ -165,9 +166,3 @@ def category_product_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
         "units",
         "ordered_volume",
     )
-
-
-def _lowest_scores(reviews: DataFrame) -> DataFrame:
-    """An order's ``score`` is the worst that any of its reviews gave."""
-    scored = reviews.where("review_score IS NOT NULL")
-    return scored.groupBy("order_id").agg(F.min("review_score").alias("score"))

@@ -75,16 +75,15 @@ def choose_cluster_count(
     points = Segmentation.read(spark, data_dir, settings).points
     fits = kmeans.fit_starts(points, settings.kmeans, counts)
     best = {k: kmeans.best(starts) for (_, k), starts in fits.items()}
-
-    def variance_ratio(k: int) -> float | None:
-        cost, spread, customers = best[k].cost, best[k].spread, best[k].size
-        return (spread - cost) / (k - 1) / (cost / (customers - k)) if cost else None
-
-    chosen = max(sorted(best), key=lambda k: (variance_ratio(k) is None, variance_ratio(k) or 0))
+    ratios = {
+        k: (fit.spread - fit.cost) / (k - 1) / (fit.cost / (fit.size - k)) if fit.cost else None
+        for k, fit in best.items()
+    }
+    chosen = max(sorted(best), key=lambda k: math.inf if ratios[k] is None else ratios[k])
     return small_table(
         spark,
         [
-            (k, fit.size, fit.spread, fit.cost, int(fit.sizes.min()), variance_ratio(k), k == chosen)
+            (k, fit.size, fit.spread, fit.cost, int(fit.sizes.min()), ratios[k], k == chosen)
             for k, fit in best.items()
         ],
         "k int, customers bigint, total_spread double, cost double, smallest_cluster bigint,"
@@ -108,7 +107,8 @@ def fit_segments_on_sample(
         settings.kmeans.seed,
     )
     fitted = kmeans.fit(kmeans.Points(sample, Z_COLUMNS), settings.kmeans)
-    model = SegmentModel.fitted(kmeans.evaluate(customers.points, fitted.centroids), customers.scaling)
+    on_everyone = kmeans.evaluate(customers.points, fitted.centroids)
+    model = SegmentModel.fitted(on_everyone, customers.scaling)
     return model.cluster_table(spark).withColumn("sample_size", F.lit(fitted.size).cast("bigint"))
 
 
@@ -119,8 +119,8 @@ def fit_segments_per_state(
 
     A customer's state is that of their latest cleaned sale. Features keep the common scaling.
     """
-    state = "customer_state"
-    measures = cleaned_measures(read_tables(spark, data_dir), settings, {state: of_latest_order(state)})
+    tables, state = read_tables(spark, data_dir), "customer_state"
+    measures = cleaned_measures(tables, settings, {state: of_latest_order(state)})
     customers = Segmentation(measures, settings)
     fits = kmeans.fit_starts(kmeans.Points(customers.features, Z_COLUMNS, state), settings.kmeans)
     models = {
@@ -175,5 +175,6 @@ def kmeans_start_stability(
     return small_table(
         spark,
         rows,
-        f"start_number int, {CLUSTER_DDL}, is_best boolean, agreement double, total_customers bigint",
+        f"start_number int, {CLUSTER_DDL}, is_best boolean, agreement double,"
+        " total_customers bigint",
     )

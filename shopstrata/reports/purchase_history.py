@@ -66,7 +66,8 @@ def rfm_quintiles_by_state(
 def seller_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's buyers, with recency and spend scored within that seller's customer base."""
     tables = read_tables(spark, data_dir)
-    items = distinct_items(tables["order_items"].where("seller_id IS NOT NULL"), "seller_id", "price")
+    sold = tables["order_items"].where("seller_id IS NOT NULL")
+    items = distinct_items(sold, "seller_id", "price")
     baskets = items.groupBy("order_id", "seller_id").agg(F.sum("price").alias("amount"))
     sales = baskets.join(purchases(tables["shop_orders"], tables["shop_customers"]), "order_id")
     measures = rfm.measure(rfm.totals(sales, ["seller_id", CUSTOMER], amount="amount"))
@@ -117,17 +118,18 @@ def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     numbers = measures.select("month", *(F.col(name).cast("double") for name in rfm.MEASURES))
     values = numbers.unpivot("month", list(rfm.MEASURES), "measure", "value")
     pair = ["month", "measure"]
+    # A snapshot is the new side of its own month's comparison and the old side of the next.
+    both_sides = "stack(2, month, 0L, count, month + 1, count, 0L) AS (month, old, new)"
     counts = materialize(
         values.groupBy(*pair, "value")
         .count()
-        .selectExpr(
-            "measure", "value", "stack(2, month, 0L, count, month + 1, count, 0L) AS (month, old, new)"
-        )
+        .selectExpr("measure", "value", both_sides)
         .groupBy(*pair, "value")
         .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     )
     sides = {side: F.col(side) for side in ("old", "new")}
     running = running_totals(counts, pair, ["value"], magnitude_block("value"), sides)
+    share_gap = F.expr("abs((old_before + old) / old_total - (new_before + new) / new_total)")
     summary = (
         running.where("old_total > 0 AND new_total > 0")
         .groupBy(*pair, "old_total", "new_total")
@@ -136,7 +138,7 @@ def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
             F.expr("sum(value * new) / new_total AS new_mean"),
             F.expr("sum(value * value * old) / old_total AS old_square"),
             F.expr("count_if(old > 0) > 1 AS varies"),
-            F.expr("max(abs((old_before + old) / old_total - (new_before + new) / new_total)) AS gap"),
+            F.max(share_gap).alias("gap"),
         )
     )
     return summary.withColumn("snapshot_date", month_start("month")).selectExpr(

@@ -1,22 +1,24 @@
 """A closer look at the RFM scores of the cleaned sales."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import money, money_sum, share_of_total
+from shopstrata.functions.times import time_literal
 from shopstrata.operators import order_facts as facts
 from shopstrata.operators import rfm
 from shopstrata.operators.binning import QuantilePosition
-from shopstrata.operators.purchases import of_latest_order
+from shopstrata.operators.purchases import lowest_scores, of_latest_order
 from shopstrata.operators.ranking import magnitude_block, quantiles, running_totals
 from shopstrata.operators.scaling import fit_scaling
 from shopstrata.operators.selection import Histograms, Series
 from shopstrata.plans.segmentation import Segmentation
 from shopstrata.settings import DEFAULTS, Settings
-from shopstrata.sources.schemas import CATEGORY, CUSTOMER
+from shopstrata.sources.schemas import CATEGORY, CUSTOMER, PURCHASED
 from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import read_tables, small_table
 
@@ -29,7 +31,9 @@ def preview_scored_customers(
     return first.select(F.row_number().over(Window.orderBy(CUSTOMER)).alias("row_position"), "*")
 
 
-def monetary_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monetary_outliers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The customers above the spend cap, ranked by spend, with their share of everyone's spend."""
     measures = Segmentation.read(spark, data_dir, settings).measures
     outliers = measures.where(F.col("monetary") > F.lit(settings.spend_cap))
@@ -48,7 +52,9 @@ def frequency_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return rfm.rank_by_frequency(Segmentation.read(spark, data_dir, settings).retained)
 
 
-def rfm_tertile_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rfm_tertile_edges(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The edges and sizes of the bins behind the scores and levels.
 
     Coinciding edges are shown instead of refused, which explains why a scoring run failed.
@@ -90,7 +96,9 @@ def fit_boxcox_exponent(
     )
 
 
-def rfm_segment_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rfm_segment_grid(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Size all 27 RFM segments, empty ones included, by customers, spend and typical measures."""
     scores = Segmentation.read(spark, data_dir, settings).scores
     sizes = scores.groupBy("rfm_segment", "rfm_level").agg(
@@ -148,14 +156,53 @@ def spend_cap_sensitivity(
     def height(cut: QuantilePosition) -> float | None:
         return cut.interpolate(*(values[at].low for at in cut.neighbours)) if cut.rows else None
 
+    outcomes = zip(caps, totals, cuts, strict=True)
     return small_table(
         spark,
-        [(c, *total, *map(height, pair)) for c, total, pair in zip(caps, totals, cuts, strict=True)],
+        [(cap, *total, *map(height, pair)) for cap, total, pair in outcomes],
         "cap int, customers_kept bigint, customers_removed bigint, spend_kept decimal(18,2),"
         " lower_cut double, upper_cut double",
     )
 
 
+def score_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    holdout: timedelta = timedelta(days=90),
+) -> DataFrame:
+    """Whether the scores foresee who comes back.
+
+    Customers are scored without the window's last ``holdout``. For each value of ``r``, ``f``,
+    ``m`` and ``rfm_level``, the result shows how many of them bought during it and what they really
+    paid. ``lift`` divides their ``return_rate`` by that of all scored customers.
+    """
+    tables = read_tables(spark, data_dir)
+    orders = facts.cleaned_orders(tables, settings)
+    is_held_out = F.col(PURCHASED) > time_literal(settings.window_end - holdout)
+    scores = Segmentation(facts.measure_orders(orders.where(~is_held_out)), settings).scores
+    later = (
+        orders.where(is_held_out)
+        .join(facts.cleaned_amounts(tables), "order_id")
+        .groupBy(CUSTOMER)
+        .agg(F.sum("amount").alias("paid"))
+    )
+    grades = ["r", "f", "m", "rfm_level"]
+    outcomes = (
+        scores.join(later, CUSTOMER, "left")
+        .withColumns({name: F.col(name).cast("string") for name in grades})
+        .unpivot("paid", grades, "score", "grade")
+        .groupBy("score", "grade")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count("paid").alias("returned"),
+            money_sum("paid").alias("later_spend"),
+        )
+    )
+    lift = share_of_total("returned", "score") / share_of_total("customers", "score")
+    return outcomes.withColumns({"return_rate": F.expr("returned / customers"), "lift": lift})
+
+
 def win_back_customers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -179,15 +226,14 @@ def win_back_customers(
         .agg(of_latest_order(F.struct("order_id", "order_accuracy_time")).alias("last"))
         .select(*lapsed.columns, "last.*")
     )
-    reviews = facts.cleaned_reviews(tables).groupBy("order_id").agg(F.min("review_score").alias("low"))
     return (
         last_orders.join(favourites, CUSTOMER)
-        .join(reviews, "order_id")
+        .join(lowest_scores(facts.cleaned_reviews(tables)), "order_id")
         .selectExpr(
             *lapsed.columns,
             "favourite_category",
             "order_id AS last_order_id",
-            "low AS last_review_score",
+            "score AS last_review_score",
             "order_accuracy_time < 0 AS last_order_late",
         )
     )

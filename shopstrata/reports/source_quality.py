@@ -113,7 +113,8 @@ def malformed_timestamps(
 
     found = reduce(DataFrame.union, map_concurrently(spark, findings, filter(timed.get, timed)))
     if settings.strict:
-        places = sorted(map(".".join, found.select("table_name", "column_name").distinct().collect()))
+        columns = found.select("table_name", "column_name").distinct()
+        places = sorted(map(".".join, columns.collect()))
         if places:
             raise DataError(f"malformed times in {', '.join(places)}; the rows are in {output}")
     return found.groupBy("table_name", "column_name", "order_id", "raw_text").agg(

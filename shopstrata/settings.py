@@ -55,7 +55,7 @@ class Settings:
             raise ValueError("the purchase window ends before it starts")
 
     def until(self, end: datetime | None = None) -> "Settings":
-        """The settings of an earlier run; by default, one at the start of the window's last month."""
+        """The settings of an earlier run; by default, at the start of the window's last month."""
         month_start = datetime(self.window_end.year, self.window_end.month, 1)
         return replace(self, window_end=end or month_start)
 
