@@ -18,6 +18,7 @@ from shopstrata.settings import DEFAULTS, KMeansSettings, Settings
 from shopstrata.sources.csv_files import write_csv
 from shopstrata.sources.database import Database
 from shopstrata.sources.schemas import SCHEMAS
+from shopstrata.streaming.launch import STREAMS, start_stream
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -62,6 +63,13 @@ def _query(options: Namespace) -> None:
         rows.write.parquet(options.output, mode="overwrite")
 
 
+def _stream(options: Namespace) -> None:
+    spark = build_session(f"shopstrata-{options.name}")
+    places = options.tables, options.arrivals, options.folder
+    job = start_stream(spark, options.name, *places, options.interval)
+    job.wait().result().show(truncate=False)
+
+
 def _list(_: Namespace) -> None:
     width = max(map(len, catalog.QUERIES))
     for name in catalog.QUERIES:
@@ -126,6 +134,15 @@ def _parser() -> ArgumentParser:
     add("--output", help="replace this folder by the result: CSV if it ends in .csv, else Parquet")
     add("--rows", type=int, default=20, help="rows to show if there is no --output")
 
+    stream = commands.add_parser("stream", help="run or resume a streaming job")
+    stream.set_defaults(command=_stream)
+    add = stream.add_argument
+    add("name", choices=STREAMS)
+    add("--tables", required=True, help="folder with the static tables as <table>.parquet")
+    add("--arrivals", required=True, help="folder in whose <table> folders Parquet files arrive")
+    add("--folder", required=True, help="folder for the job's checkpoints and results")
+    add("--interval", help="time between batches, such as '5 minutes'; default: catch up and end")
+
     commands.add_parser("list", help="list the steps and reports").set_defaults(command=_list)
     return parser
 

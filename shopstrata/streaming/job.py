@@ -4,6 +4,7 @@ Rows of these exports can arrive months late and must still count, so no job set
 therefore grows with the history; it is kept in RocksDB or in stored tables, never on the heap.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Self
 
@@ -47,7 +48,7 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A job whose checkpoints and tables live in one folder, from which it resumes after a stop.
 
     Args:
@@ -61,6 +62,14 @@ class StreamJob:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
 
+    @abstractmethod
+    def start(self, *tables: DataFrame) -> Self:
+        """Start the job's queries on its streams and static tables."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
+
     def wait(self) -> Self:
         """Block until the job ends. If one of its queries fails, stop the others and raise."""
         try:

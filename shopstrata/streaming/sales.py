@@ -34,7 +34,8 @@ class SalesRows(StreamJob):
 
     A partner may come at any time, so no part can ever be forgotten. A stream-stream join would
     hold them all in the state store, where one large order cannot be split. The parts are kept as
-    narrow Parquet files instead, and each batch joins only those of the orders that it touches.
+    narrow Parquet files instead, and the state holds only when each order was first seen. A batch
+    therefore reads back no further than its own orders reach.
     """
 
     def start(
@@ -47,37 +48,39 @@ class SalesRows(StreamJob):
     ) -> Self:
         """Start assembling. Resent rows add nothing; products and translation are static."""
         catalogue = products.join(translation, "product_category_name")
+        catalogue = materialize(catalogue.select("product_id", CATEGORY))
         streams = (orders.withColumn("purchased_at", parse_time(PURCHASED)), items, payments)
         tagged = (
             rows.select(F.lit(kind).alias("kind"), *columns)
             for rows, (kind, columns) in zip(streams, _PARTS.items(), strict=True)
         )
-        parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        parts = reduce(union, tagged).withColumn("seen", F.unix_millis(F.current_timestamp()))
+        touched = parts.groupBy("order_id").agg(F.min("seen").alias("first_seen"))
 
         def append(arrived: DataFrame, batch: int) -> None:
-            sales = self._completed_by(arrived, batch).join(catalogue, "product_id")
-            path = self._batch_path("sales", batch)
-            sales.select(*_SALES_COLUMNS).write.parquet(path, mode="overwrite")
+            completed = self._completed(arrived.select(*touched.columns).na.drop(), batch)
+            sales = completed.join(catalogue, "product_id").select(*_SALES_COLUMNS)
+            sales.write.parquet(self._batch_path("sales", batch), mode="overwrite")
 
-        self._each_batch("parts", parts, append, keep=True)
+        self._each_batch("parts", union(parts, touched), append, "update", keep=True)
         return self
 
     def result(self) -> DataFrame:
         """One row per order, item and payment seen so far."""
         return self._appended("sales").drop("batch")
 
-    def _completed_by(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The combinations whose last part was first seen in this batch.
-
-        The joins start from stored tables, and with the two sides in which an order can be huge,
-        so that adaptive execution can split that order.
-        """
-        touched = materialize(arrived.select("order_id").distinct())
-        related = self._appended("parts").join(touched, "order_id", "left_semi")
-        parts = materialize(related.groupBy(*arrived.columns).agg(F.min("batch").alias("first")))
+    def _completed(self, touched: DataFrame, batch: int) -> DataFrame:
+        """The touched orders' combinations whose last part first came in this batch."""
+        since = touched.agg(F.min("first_seen")).first()[0]
+        recent = self._appended("parts").where(F.col("seen") >= F.lit(since))
+        related = recent.join(touched, "order_id", "left_semi")
+        distinct = related.groupBy(*recent.drop("seen", "first_seen", "batch").columns)
+        parts = materialize(distinct.agg(F.min("batch").alias("first")))
         orders, items, payments = (
             parts.where(F.col("kind") == kind).select(*columns, F.col("first").alias(kind))
             for kind, columns in _PARTS.items()
         )
+        # An order can be huge in items or in payments. Joining those first lets Spark split it.
         combined = items.join(payments, "order_id").join(orders, "order_id")
         return combined.where(F.greatest(*_PARTS) == batch)

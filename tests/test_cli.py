@@ -3,12 +3,15 @@
 import json
 from dataclasses import asdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopstrata.catalog import QUERIES
 from shopstrata.cli import main
 from shopstrata.model import load_model
-from tests.marketplace import odd_marketplace
+from shopstrata.sources.schemas import CUSTOMER
+from shopstrata.streaming.launch import STREAMS
+from tests.marketplace import Marketplace, odd_marketplace
 from tests.support import embedded_database, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -40,6 +43,21 @@ def test_a_trained_model_labels_publishes_and_reports(spark, odd_dir, tmp_path,
     assert tuples(profiles.select("k_cluster", "customers")) == trained
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_works_through_what_has_arrived(spark, tmp_path, name):
+    shop = Marketplace()
+    shop.account("buyer")
+    shop.order("order", "buyer", "2018-01-10 12:00:00", hours=(1, 2, 3, 4))
+    for table in STREAMS[name].streams:
+        pq.write_to_dataset(shop.table(table), tmp_path / table)
+    labels = spark.sql(f"SELECT 'buyer' AS {CUSTOMER}, 0 AS k_cluster, 'Gold' AS rfm_level")
+    pq.write_table(labels.toArrow(), tmp_path / "labels.parquet")
+
+    places = [f"--tables={shop.write(tmp_path)}", f"--arrivals={tmp_path}"]
+    assert main(["stream", name, *places, f"--folder={tmp_path}/job"]) == 0
+    assert STREAMS[name].job(spark, f"{tmp_path}/job").result().count() == 1
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [
