@@ -151,7 +151,7 @@ def _store_cleaned(
     """Run ``store`` over the cleaned orders, in one pass and without working out the fills."""
     tally = Tally(fillable=milestones_fillable(F.lit(True)))
     stored = store(tally.watch(windowed_orders(tables, settings)).where(has_sales(settings)))
-    return stored if tally.values().get("fillable") else stored.limit(0)
+    return stored if tally.values()["fillable"] else stored.limit(0)
 
 
 def _complete_rows(rows: DataFrame) -> DataFrame:

@@ -89,7 +89,9 @@ def fit_scaling(measures: DataFrame, strict: bool = False) -> ScalingFit:
         raise DataError(f"{set_aside} customer(s) cannot be scaled: monetary is not above 0")
     if set_aside:
         log.warning("%d customer(s) set aside: monetary is not above 0", set_aside)
-    if len(groups) < 2:
+    if not groups:
+        raise DataError("there is no customer to scale; check the exports and the purchase window")
+    if len(groups) == 1:
         raise DataError("cannot fit a Box-Cox exponent: frequency does not vary among customers")
 
     frequencies = boxcox.ValueCounts.of({value: row.customers for value, row in groups.items()})

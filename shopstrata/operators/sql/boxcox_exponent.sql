@@ -1,6 +1,7 @@
 -- The likeliest exponent of frequency, on a coarse grid and then on two finer ones around the best.
 WITH RECURSIVE counts AS (
-    SELECT frequency::DOUBLE AS x, count(*) AS n FROM score_customers WHERE monetary > 0 GROUP BY ALL
+    SELECT frequency::DOUBLE AS x, count(*) AS n
+    FROM score_customers WHERE monetary > 0 GROUP BY ALL
 ), search(step, best) AS (
     SELECT 10000, 0::BIGINT
     UNION ALL

@@ -8,12 +8,13 @@ planner sees its real size when it chooses between a broadcast and a shuffle.
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shopstrata.errors import RunError
@@ -55,17 +56,22 @@ class Tally:
     """Aggregates taken from rows on their way into another result, at no extra pass."""
 
     def __init__(self, **metrics: Column) -> None:
-        self._metrics = metrics
+        self._metrics = [metric.alias(name) for name, metric in metrics.items()]
         self._observation = Observation()
+        self._rows: DataFrame | None = None
 
     def watch(self, rows: DataFrame) -> DataFrame:
         """The same rows; the first action over them also computes the metrics."""
-        metrics = (metric.alias(name) for name, metric in self._metrics.items())
-        return rows.observe(self._observation, *metrics)
+        self._rows = rows
+        return rows.observe(self._observation, *self._metrics)
 
     def values(self) -> dict[str, Any]:
         """The metrics by name, once an action has run over the watched rows."""
-        return self._observation.get
+        with suppress(Py4JJavaError):
+            if observed := self._observation.get:
+                return observed
+        # When Spark finds a branch of the plan to be empty, it drops that branch's metrics too.
+        return self._rows.agg(*self._metrics).first().asDict()
 
 
 def _session_folder(spark: SparkSession) -> str:
