@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstrata.functions.times import month_label, parse_time
 from shopstrata.sources.schemas import PURCHASED, SCHEMAS
+from shopstrata.sources.scratch import materialize
 from shopstrata.sources.storage import Folder
 
 _ORDER_COLUMNS = SCHEMAS["shop_orders"].names
@@ -34,7 +35,7 @@ class MonthlyOrderStore:
         month = F.coalesce(month_label(parse_time(PURCHASED)), F.lit("unknown"))
         offered = orders.select(*_ORDER_COLUMNS, month.alias("month_order"))
         stored = self.read().where(F.col("month_order").isin(_months(offered)))
-        changed = offered.subtract(stored.drop("load"))
+        changed = materialize(offered.subtract(stored.drop("load")))
         months = _months(changed)
         if months:
             kept = stored.where(F.col("month_order").isin(months)).join(changed, "order_id", "anti")

@@ -23,7 +23,7 @@ from shopstrata.model import (
 from shopstrata.operators import kmeans, rfm
 from shopstrata.operators.cleaning import clean_sales
 from shopstrata.operators.joins import wide_sales
-from shopstrata.operators.scaling import Z_COLUMNS
+from shopstrata.operators.scaling import Z_COLUMNS, can_be_scaled
 from shopstrata.plans.segmentation import Segmentation
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.csv_files import write_csv
@@ -36,7 +36,11 @@ log = logging.getLogger(__name__)
 
 
 def denormalize_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Join the eight tables into the wide sales table and store it."""
+    """Join the eight tables into the wide sales table and store it.
+
+    An order gets a row for every combination of its item, payment and review rows, repeats
+    included. Nothing is filtered by date or status, and times are still text.
+    """
     wide, tally = wide_sales(read_tables(spark, data_dir)), Tally(rows=F.count("*"))
     stored = materialize(tally.watch(wide), output)
     log.info("wide sales: %d rows, %d columns", tally.values()["rows"], len(stored.columns))
@@ -46,7 +50,11 @@ def denormalize_sales(spark: SparkSession, data_dir: str, output: str | None = N
 def prepare_sales(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Clean the wide sales table, add its delivery, review and volume features, and store it."""
+    """Clean the wide sales table, add its delivery, review and volume features, and store it.
+
+    Only complete rows inside the purchase window remain, after missing milestones have been filled
+    with median gaps. This table is what all scores and clusters describe.
+    """
     cleaned, _ = clean_sales(wide_sales(read_tables(spark, data_dir)), settings)
     return materialize(cleaned, output)
 
@@ -65,18 +73,28 @@ def score_customers(
 def scale_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Store each customer's standardized features, with the scaling in ``_scaling.json``."""
+    """Standardize each scored customer's measures, so that all three weigh alike in clustering.
+
+    The folder ``output`` receives ``features.parquet``, with the scaling in its ``_scaling.json``,
+    and ``set_aside.parquet`` with the customers whose spend has no logarithm.
+    """
     customers = Segmentation.read(spark, data_dir, settings)
-    output = output or scratch_path(spark, "features")
-    stored = materialize(customers.features.select(CUSTOMER, *Z_COLUMNS), output)
-    Folder(spark, output).create_json("_scaling.json", asdict(customers.scaling))
+    output = output or scratch_path(spark, "scaling")
+    materialize(customers.retained.where(~can_be_scaled()), f"{output}/set_aside.parquet")
+    features = Folder(spark, f"{output}/features.parquet")
+    stored = materialize(customers.features.select(CUSTOMER, *Z_COLUMNS), features.path)
+    features.create_json("_scaling.json", asdict(customers.scaling))
     return stored
 
 
 def fit_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save the K-Means model, and return its clusters as they are read back."""
+    """Fit and save the K-Means model, and return its clusters as they are read back.
+
+    Clusters are numbered in ascending order of their centroids, so the same data gives the same
+    numbers. ``cost`` sums the members' squared distances to their centroid.
+    """
     model = Segmentation.read(spark, data_dir, settings).fit()
     return _saved_and_loaded(spark, model, model_dir).cluster_table(spark)
 
@@ -84,7 +102,11 @@ def fit_segments(
 def warm_start_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
-    """Refit from the saved centroids, so that cluster numbers keep their meaning, and save that."""
+    """Refit from the saved centroids, so that cluster numbers keep their meaning, and save that.
+
+    ``moved`` is how far a centroid went, and ``rounds`` the iterations until all had settled. A
+    cluster that loses all its members stays where it was.
+    """
     if model_dir is None:
         model_dir = scratch_path(spark, "model")
         save_model(spark, model_dir, STARTER_MODEL)
@@ -102,7 +124,10 @@ def assign_segments(
     model_dir: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Label scored customers with a saved model's clusters, scaling on today's data; write CSV."""
+    """Label scored customers with a saved model's clusters, scaling on today's data; write CSV.
+
+    Each customer gets the nearest centroid. Those above the spend cap or without spend get no row.
+    """
     model = replace(_load(spark, model_dir, STARTER_MODEL), scaling=None)
     labelled = Segmentation.read(spark, data_dir, settings, model).labelled_customers
     write_csv(labelled, output or scratch_path(spark, "labelled-customers"))
@@ -127,7 +152,11 @@ def label_sales(
     model_dir: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Copy the clusters of ``assign_segments`` onto the cleaned sales rows; write CSV."""
+    """Copy the clusters of ``assign_segments`` onto the cleaned sales rows; write CSV.
+
+    This lets any sales figure be broken down by cluster. The sales of customers without a cluster
+    are left out.
+    """
     model = replace(_load(spark, model_dir, STARTER_MODEL), scaling=None)
     cleaned, _ = clean_sales(wide_sales(read_tables(spark, data_dir)), settings)
     labelled = Segmentation(rfm.measure(rfm.totals(cleaned)), settings, model).label(cleaned)

@@ -23,7 +23,11 @@ from shopstrata.sources.tables import read_tables, small_table
 def stage_row_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rows and orders left after each join and filter, all ten from a single pass."""
+    """Rows and orders left after each join and filter, all ten from a single pass.
+
+    Rising ``row_count`` shows where a join multiplies rows, and ``orders_lost`` where whole orders
+    disappear. An order without items survives as one row until the products are matched.
+    """
     windowed = in_window(settings) & (F.col("wide_rows") > 0)
     rows_of_order = {
         "orders": F.lit(1),
@@ -62,6 +66,8 @@ def missing_value_profile(
 ) -> DataFrame:
     """Per wide column, the window's rows that lack it, before and after the milestone fills.
 
+    ``sole_cause_rows`` are dropped for that column alone, so repairing it would save them.
+
     Each source row is reduced to its keys and one bit per missing column before the joins.
     """
     sources = {name: rows.drop(*COMMENTS) for name, rows in read_tables(spark, data_dir).items()}
@@ -106,7 +112,11 @@ def missing_value_profile(
 def dropped_order_reasons(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every order that does not reach the labelled sales, with the step that took its last row."""
+    """Every order that does not reach the labelled sales, with the step that took its last row.
+
+    The steps are tried in the order of the run: the seven matches, the purchase window, the
+    completeness filter, and last the customer's spend.
+    """
     inside = F.coalesce(in_window(settings), F.lit(False))
     reason = (
         F.when(F.isnull("item_rows"), "no_items")
@@ -122,7 +132,7 @@ def dropped_order_reasons(
     tally = Tally(fillable=facts.milestones_fillable(inside & (F.col("wide_rows") > 0)))
     orders = tally.watch(facts.order_facts(read_tables(spark, data_dir)))
     orders = materialize(orders.select("order_id", CUSTOMER, "sales_value", reason.alias("reason")))
-    if not tally.values().get("fillable"):
+    if not tally.values()["fillable"]:
         orders = orders.na.fill({"reason": "incomplete"})
 
     cleaned = orders.where("reason IS NULL").drop("reason")
@@ -140,7 +150,11 @@ def dropped_order_reasons(
 def join_fanout_inflation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Customers whose frequency and spend the joins inflate, and who is capped only by that."""
+    """Customers whose frequency and spend the joins inflate, and who is capped only by that.
+
+    ``frequency`` and ``monetary`` count sales rows, as scoring does. ``true_orders`` and
+    ``true_paid`` count each order and each payment behind those rows once.
+    """
     tables = read_tables(spark, data_dir)
     orders = facts.cleaned_orders(tables, settings).join(facts.cleaned_amounts(tables), "order_id")
     customers = orders.groupBy(CUSTOMER).agg(
@@ -158,7 +172,11 @@ def join_fanout_inflation(
 def milestone_median_gaps(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The three median gaps that cleaning fills with, and the wide rows that each one fills."""
+    """The three median gaps that cleaning fills with, and the wide rows that each one fills.
+
+    A gap is measured after the one before it has been filled, so ``measured_rows`` may include rows
+    whose start was itself a fill.
+    """
     orders = facts.windowed_orders(read_tables(spark, data_dir), settings)
     orders = materialize(orders.select(PURCHASED, *MILESTONES, "wide_rows"))
     medians = median_gaps(orders, "wide_rows")
@@ -182,7 +200,11 @@ def milestone_median_gaps(
 
 
 def impute_milestones_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each order's missing milestones with the median gaps of its customer's state."""
+    """Fill each order's missing milestones with the median gaps of its customer's state.
+
+    Delivery takes longer to some regions, which one overall median hides. Every order with a
+    purchase time counts once, and ``filled`` says how many of its three milestones were missing.
+    """
     tables = read_tables(spark, data_dir)
     known = F.expr(" + ".join(f"int({milestone} IS NOT NULL)" for milestone in MILESTONES))
     orders = (
@@ -200,7 +222,11 @@ def impute_milestones_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_effect(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Customers whose measures or level change if sales lacking a milestone are dropped instead."""
+    """Customers whose measures or level change if sales lacking a milestone are dropped instead.
+
+    Each of the two runs has its own snapshot, outliers and tertiles. A run's columns are null for a
+    customer whom it does not score.
+    """
     filling = replace(settings, fill_milestones=True)
     orders = facts.cleaned_orders(read_tables(spark, data_dir), filling, *MILESTONES)
     shown = {"frequency": "frequency", "monetary": "monetary", "rfm_level": "level"}

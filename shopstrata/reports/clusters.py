@@ -27,7 +27,10 @@ def cluster_profiles(
     settings: Settings = DEFAULTS,
     model: SegmentModel = STARTER_MODEL,
 ) -> DataFrame:
-    """Each cluster's size, spend, typical measures and mix of levels."""
+    """Each cluster's size, spend, typical measures and mix of levels.
+
+    Centroids are in scaled units; this gives days, counts and money, by which to name a cluster.
+    """
     customers = Segmentation.read(spark, data_dir, settings, model).labelled_customers
     means = [f"mean_{name}" for name in rfm.MEASURES]
     profiles = customers.groupBy("k_cluster").agg(
@@ -64,7 +67,11 @@ def cluster_monthly_revenue(
     settings: Settings = DEFAULTS,
     model: SegmentModel = STARTER_MODEL,
 ) -> DataFrame:
-    """Orders, customers and real revenue per cluster and month, with running total and share."""
+    """Orders, customers and real revenue per cluster and month, with running total and share.
+
+    Each payment counts once, however many sales rows repeat it. Every month of the purchase window
+    has a row, also without sales.
+    """
     tables = read_tables(spark, data_dir)
     orders = _labelled(facts.cleaned_orders(tables, settings), settings, model)
     cells = (
@@ -107,7 +114,11 @@ def cluster_top_categories(
     model: SegmentModel = STARTER_MODEL,
     categories: int = 5,
 ) -> DataFrame:
-    """Each cluster's best-selling categories; ``lift`` is how strongly the cluster favours one."""
+    """Each cluster's best-selling categories; ``lift`` is how strongly the cluster favours one.
+
+    Categories are ranked by the prices of their items, each item once. A lift of 2 means that the
+    category has twice the share of units here that it has overall.
+    """
     tables = read_tables(spark, data_dir)
     orders = _labelled(facts.cleaned_orders(tables, settings), settings, model)
     sales = materialize(
@@ -158,7 +169,11 @@ def cluster_service_quality(
     settings: Settings = DEFAULTS,
     model: SegmentModel = STARTER_MODEL,
 ) -> DataFrame:
-    """Delivery speed, lateness and review scores per cluster; every order weighs the same."""
+    """Delivery speed, lateness and review scores per cluster; every order weighs the same.
+
+    An order's reviews are averaged first. It is late if it arrived after the estimate, and filled
+    milestones count as they stand.
+    """
     tables = read_tables(spark, data_dir)
     reviews = (
         facts.cleaned_reviews(tables)

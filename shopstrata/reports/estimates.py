@@ -40,7 +40,10 @@ def approx_rfm_scores(
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail approval, hand-off and transit times per customer state."""
+    """Estimated median and tail approval, hand-off and transit times per customer state.
+
+    Only recorded times count. One pass in bounded memory gives each quantile within 0.01% in rank.
+    """
     tables, percents = read_tables(spark, data_dir), (50, 90, 99)
     orders = with_durations(parse_times(tables["shop_orders"]), GAPS)
     gaps = (

@@ -31,7 +31,11 @@ from shopstrata.sources.tables import read_tables
 def monthly_duration_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The six durations of the cleaned sales by purchase month, once per order or per review."""
+    """The six durations of the cleaned sales by purchase month, once per order or per review.
+
+    The exact median and 90th percentile show the slow tail that a mean hides. ``negatives`` counts
+    durations that run backwards; for ``order_accuracy_time`` those are the late deliveries.
+    """
     tables = read_tables(spark, data_dir)
     orders = facts.timed_orders(tables, settings).withColumn("month_order", month_label(PURCHASED))
     reviews = facts.cleaned_reviews(tables).drop("review_score").distinct().join(orders, "order_id")
@@ -53,7 +57,11 @@ def monthly_duration_stats(
 
 
 def route_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transit time and missed estimates per route from a seller's state to a customer's state."""
+    """Transit time and missed estimates per route from a seller's state to a customer's state.
+
+    An order counts once per state that it ships from, if its hand-off, delivery and estimate are
+    all recorded. Accuracy is the estimate minus the delivery, so negative means late.
+    """
     tables, route = read_tables(spark, data_dir), ["seller_state", "customer_state"]
     origins = (
         tables["order_items"]
@@ -85,7 +93,11 @@ def route_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's revenue, missed shipping deadlines and mean review score."""
+    """Every seller's revenue, missed shipping deadlines and mean review score.
+
+    A unit is late if it reached the carrier after its deadline; ``timed_units`` have both times. An
+    order's worst review counts once for each of its sellers. Sellers without sales get zeros.
+    """
     tables = read_tables(spark, data_dir)
     orders = parse_times(tables["shop_orders"]).select("order_id", HANDED_OFF)
     # Stored, so that the join with the items reads two fresh shuffles and can split a huge order.
@@ -115,7 +127,11 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_score_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How review scores fall as deliveries miss their estimate, in bands of a week."""
+    """How review scores fall as deliveries miss their estimate, in bands of a week.
+
+    An order's score is its worst review's, and ``low_share`` is the part that scored 2 or less.
+    Orders without a recorded delivery or estimate are in the band ``unknown``.
+    """
     tables = read_tables(spark, data_dir)
     delays = parse_times(tables["shop_orders"]).select(
         "order_id", (seconds_between(ESTIMATED, DELIVERED) / SECONDS_PER_DAY).alias("delay")
@@ -140,7 +156,11 @@ def review_score_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_product_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packed volume of each category's products, and the total volume ordered."""
+    """Packed volume of each category's products, and the total volume ordered.
+
+    Median and maximum count each product with all three dimensions once, sold or not.
+    ``ordered_volume`` counts it once per unit ordered.
+    """
     tables = read_tables(spark, data_dir)
     units = distinct_items(tables["order_items"], "product_id").groupBy("product_id").count()
     products = materialize(

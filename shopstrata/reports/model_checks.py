@@ -36,7 +36,11 @@ def segment_silhouette(
     settings: Settings = DEFAULTS,
     model: SegmentModel = STARTER_MODEL,
 ) -> DataFrame:
-    """How well separated a model's clusters are, as the mean silhouette of their customers."""
+    """How well separated a model's clusters are, as the mean silhouette of their customers.
+
+    Distances are squared Euclidean. Near 1 a cluster stands apart; customers below 0 are on average
+    closer to another cluster than to their own.
+    """
     customers = Segmentation.read(spark, data_dir, settings, model).clusters
     clusters = (
         assignment.with_silhouette(customers, Z_COLUMNS, "k_cluster")
@@ -58,7 +62,10 @@ def cluster_atypical_customers(
     model: SegmentModel = STARTER_MODEL,
     customers: int = 20,
 ) -> DataFrame:
-    """The customers of each cluster who lie farthest from its centroid."""
+    """The customers of each cluster who lie farthest from its centroid.
+
+    Their label describes them worst. If they resemble each other, a cluster may be missing.
+    """
     clusters = Segmentation.read(spark, data_dir, settings, model).clusters
     order = [F.desc("distance"), CUSTOMER]
     farthest = top_per_group(clusters, ["k_cluster"], order, customers, "distance_rank")
@@ -71,7 +78,11 @@ def choose_cluster_count(
     settings: Settings = DEFAULTS,
     counts: Sequence[int] = range(2, 9),
 ) -> DataFrame:
-    """Fit each number of clusters and choose by variance ratio (Calinski and Harabasz, 1974)."""
+    """Fit each number of clusters and choose by variance ratio (Calinski and Harabasz, 1974).
+
+    Cost always falls with more clusters. The ratio sets the spread between clusters against that
+    within them, each per degree of freedom, so it has a peak.
+    """
     points = Segmentation.read(spark, data_dir, settings).points
     fits = kmeans.fit_starts(points, settings.kmeans, counts)
     best = {k: kmeans.best(starts) for (_, k), starts in fits.items()}
@@ -98,7 +109,11 @@ def fit_segments_on_sample(
     one_in: int = 10,
     at_least: int = 1000,
 ) -> DataFrame:
-    """Fit on a uniform sample of the customers to save time, and judge the fit on all of them."""
+    """Fit on a uniform sample of the customers to save time, and judge the fit on all of them.
+
+    The sample has one customer in ``one_in``, but ``at_least`` so many. Scaling, member counts and
+    costs are those of all customers.
+    """
     customers = Segmentation.read(spark, data_dir, settings)
     sample = sample_exactly(
         customers.features,
@@ -141,7 +156,11 @@ def align_refit_clusters(
     settings: Settings = DEFAULTS,
     model: SegmentModel = STARTER_MODEL,
 ) -> DataFrame:
-    """Fit afresh, number the clusters like the closest of ``model``'s, and count who moves."""
+    """Fit afresh, number the clusters like the closest of ``model``'s, and count who moves.
+
+    A new fit numbers its clusters anew, which would make labels jump. Pairing the centroids one to
+    one at the least total squared distance leaves only the real changes.
+    """
     customers = Segmentation.read(spark, data_dir, settings, model)
     old, new = np.array(model.centroids), kmeans.fit(customers.points, settings.kmeans).centroids
     if len(old) != len(new):
@@ -161,7 +180,11 @@ def align_refit_clusters(
 def kmeans_start_stability(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The outcome of every random start, and the share of customers it groups as the best does."""
+    """The outcome of every random start, and the share of customers it groups as the best does.
+
+    ``agreement`` ignores how clusters are numbered. If it is near 1 for all starts, the segments do
+    not depend on luck.
+    """
     customers = Segmentation.read(spark, data_dir, settings)
     [starts] = kmeans.fit_starts(customers.points, settings.kmeans).values()
     best = kmeans.best(starts)

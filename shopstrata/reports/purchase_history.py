@@ -23,7 +23,11 @@ from shopstrata.sources.tables import read_tables
 
 
 def order_level_rfm(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """RFM scores in which frequency counts orders and monetary is what was really paid."""
+    """RFM scores in which frequency counts orders and monetary is what was really paid.
+
+    Orders of every date and status count, reviewed or not, so this also scores customers whom
+    cleaning loses. The spend cap still applies.
+    """
     return rfm.score(order_level_measures(read_tables(spark, data_dir), settings)).table
 
 
@@ -57,14 +61,22 @@ def rfm_level_summary(spark: SparkSession, data_dir: str, cap: int = 4_000_000)
 def rfm_quintiles_by_state(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score customers from 1 to 5 against the others in the state of their latest purchase."""
+    """Score customers from 1 to 5 against the others in the state of their latest purchase.
+
+    Overall bins are set by the largest state; these let a small one have its own best customers.
+    The measures are those of ``order_level_rfm``.
+    """
     state = F.coalesce(of_latest_order("customer_state"), F.lit("unknown"))
     measures = order_level_measures(read_tables(spark, data_dir), settings, customer_state=state)
     return rfm.score_within(measures, ["customer_state"], bins=5)
 
 
 def seller_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's buyers, with recency and spend scored within that seller's customer base."""
+    """Each seller's buyers, with recency and spend scored within that seller's customer base.
+
+    Frequency counts a buyer's orders with that seller, and monetary sums the items' prices. There
+    is no spend cap, and all sellers share one snapshot date.
+    """
     tables = read_tables(spark, data_dir)
     sold = tables["order_items"].where("seller_id IS NOT NULL")
     items = distinct_items(sold, "seller_id", "price")
@@ -77,14 +89,22 @@ def seller_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rfm_snapshots(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every customer's scores as they stood at the start of each month, without hindsight."""
+    """Every customer's scores as they stood at the start of each month, without hindsight.
+
+    A snapshot sees only the orders placed before it, and has its own outliers and tertiles. There
+    is one for the end of each month of the purchase window.
+    """
     scores = monthly_scores(paid_purchases(read_tables(spark, data_dir)), settings)
     snapshot = month_start("month").alias("snapshot_date")
     return scores.select(snapshot, CUSTOMER, *rfm.MEASURES, "r", "f", "m", "rfm_level")
 
 
 def level_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count customers' moves between levels, or in and out of scoring, from month to month."""
+    """Count customers' moves between levels, or in and out of scoring, from month to month.
+
+    ``absent`` stands for a customer who is new or above the spend cap. ``share`` is of all who
+    started that month at ``from_level``.
+    """
     scores = monthly_scores(paid_purchases(read_tables(spark, data_dir)), settings)
     in_order = f"OVER (PARTITION BY {CUSTOMER} ORDER BY month)"
     linked = scores.selectExpr(
@@ -153,7 +173,11 @@ def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the customers of each first-purchase month through the months after it."""
+    """Follow the customers of each first-purchase month through the months after it.
+
+    ``retention`` is the part of a cohort that bought ``months_since`` calendar months later. Months
+    in which nobody did have no row.
+    """
     active = (
         paid_purchases(read_tables(spark, data_dir))
         .groupBy(CUSTOMER, month_number(PURCHASED).alias("month"))
@@ -176,7 +200,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long returning customers take to buy again, and who is past their longest gap."""
+    """How long returning customers take to buy again, and who is past their longest gap.
+
+    Recency alone does not tell a lapsed customer from a slow one. A customer is ``overdue`` once
+    their silence, up to anyone's latest purchase, exceeds every gap between their own orders.
+    """
     tables = read_tables(spark, data_dir)
     gaps = purchase_gaps(purchases(tables["shop_orders"], tables["shop_customers"]))
     latest = gaps.agg(F.max("ended")).scalar()

@@ -34,7 +34,11 @@ def preview_scored_customers(
 def monetary_outliers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The customers above the spend cap, ranked by spend, with their share of everyone's spend."""
+    """The customers above the spend cap, ranked by spend, with their share of everyone's spend.
+
+    They get neither scores nor a cluster, so this is the only place where they show. Equal spends
+    share a rank.
+    """
     measures = Segmentation.read(spark, data_dir, settings).measures
     outliers = measures.where(F.col("monetary") > F.lit(settings.spend_cap))
     amounts = outliers.groupBy("monetary").count().withColumn("negated", -F.col("monetary"))
@@ -48,7 +52,11 @@ def monetary_outliers(
 
 
 def frequency_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Number the scored customers by frequency and key, and show the ``f`` that this gives."""
+    """Number the scored customers by frequency and key, and show the ``f`` that this gives.
+
+    Most customers buy once, so frequency alone cannot be cut into thirds. The numbering explains
+    why two customers with equal frequency can differ in ``f``.
+    """
     return rfm.rank_by_frequency(Segmentation.read(spark, data_dir, settings).retained)
 
 
@@ -84,7 +92,10 @@ def rfm_tertile_edges(
 def fit_boxcox_exponent(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The Box-Cox exponent of frequency, its likelihood, and how much skew it removes."""
+    """The Box-Cox exponent of frequency, its likelihood, and how much skew it removes.
+
+    It is fitted on the scored customers who have spent something, exactly as for clustering.
+    """
     fit = fit_scaling(Segmentation.read(spark, data_dir, settings).retained, settings.strict)
     exponent, counts = fit.scaling.boxcox_lambda, fit.frequencies
     skews = counts.skewness(), counts.skewness(exponent)
@@ -99,7 +110,11 @@ def fit_boxcox_exponent(
 def rfm_segment_grid(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Size all 27 RFM segments, empty ones included, by customers, spend and typical measures."""
+    """Size all 27 RFM segments, empty ones included, by customers, spend and typical measures.
+
+    A segment is the three digits ``r``, ``f`` and ``m``. An empty one has zero totals, and null for
+    its means, median and level.
+    """
     scores = Segmentation.read(spark, data_dir, settings).scores
     sizes = scores.groupBy("rfm_segment", "rfm_level").agg(
         F.count("*").alias("customers"),
@@ -206,7 +221,11 @@ def score_backtest(
 def win_back_customers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Lapsed high spenders, each with their favourite category and how their last order went."""
+    """Lapsed high spenders, each with their favourite category and how their last order went.
+
+    They are the least recent third and the best-spending third at once. The favourite is the
+    category on which they spent most, by item price. An order's score is its worst review's.
+    """
     tables = read_tables(spark, data_dir)
     orders = facts.timed_orders(tables, settings)
     scores = Segmentation(facts.measure_orders(orders), settings).scores

@@ -125,6 +125,8 @@ def malformed_timestamps(
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the exports, count null keys, orphans and unused parents.
 
+    An orphan row has a key that its parent table lacks, so the joins will silently drop it.
+
     Both sides of all links are counted per key in one aggregation, so no hot key meets a join.
     """
     tables = read_tables(spark, data_dir)
@@ -150,7 +152,11 @@ def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item, payment and review keys held by several rows, which are resent or conflicting."""
+    """Item, payment and review keys held by several rows, which are resent or conflicting.
+
+    Such rows inflate frequency and spend once they are joined. ``versions`` counts a key's
+    different rows: one means that the row was only sent again.
+    """
     tables = read_tables(spark, data_dir)
 
     def repeats(table: str, key: str) -> DataFrame:
@@ -171,7 +177,12 @@ def repeated_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories without a translation, the sales they lose, and a match by loose spelling."""
+    """Categories without a translation, the sales they lose, and a match by loose spelling.
+
+    The joins drop these products' sales, so the list shows which translations are worth adding.
+    Products without a category appear as ``(none)``. A name is suggested where a translated one
+    differs only in case or outer spaces.
+    """
     tables, local = read_tables(spark, data_dir), "product_category_name"
     translation = tables["category_translation"]
     products = tables["products"].join(translation, local, "left_anti").select("product_id", local)
@@ -194,7 +205,11 @@ def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orders by status and absent milestones, to see where a fill would invent a delivery."""
+    """Count orders by status and absent milestones, to see where a fill would invent a delivery.
+
+    An invalid time counts as absent. ``status_share`` is of all orders with that status, the
+    complete ones included.
+    """
     orders = parse_times(read_tables(spark, data_dir)["shop_orders"])
     flags = dict(zip(("no_approval", "no_carrier", "no_delivery"), MILESTONES, strict=True))
     patterns = orders.groupBy(
@@ -206,7 +221,11 @@ def missing_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the gaps of each order that end before they start."""
+    """List the gaps of each order that end before they start.
+
+    Such orders give negative duration features. Only recorded times are compared, on orders of any
+    date and status.
+    """
     orders = parse_times(read_tables(spark, data_dir)["shop_orders"])
     gaps = (*GAPS, Gap("process", PURCHASED, DELIVERED))
     cells = ", ".join(f"'{gap.name}', {gap.start}, {gap.end}" for gap in gaps)
@@ -218,7 +237,11 @@ def negative_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose payments differ from their prices plus freight by more than a cent."""
+    """Orders whose payments differ from their prices plus freight by more than a cent.
+
+    Payments are the source of the monetary measure, so a mismatch distorts a score. Resent rows
+    count once. Orders that have only items or only payments are listed too.
+    """
     tables = read_tables(spark, data_dir)
     billed = (
         distinct_items(tables["order_items"], "price", "freight_value")
@@ -247,7 +270,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_order_volume(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Orders per purchase month, empty months included, showing what the window cuts off."""
+    """Orders per purchase month, empty months included, showing what the window cuts off.
+
+    ``window_orders`` are those inside the purchase window. ``volume_ratio`` compares a month with
+    the mean month, which makes the thin ones at both ends stand out.
+    """
     orders = parse_times(read_tables(spark, data_dir)["shop_orders"])
     counts = (
         orders.groupBy(month_number(PURCHASED).alias("busy"))

@@ -1,5 +1,6 @@
 -- Customers, orders and revenue per cluster, state and city, with subtotals.
-SELECT CASE grouping(state, town) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS area_level,
+SELECT CASE grouping(state, town) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END
+           AS area_level,
        k_cluster, coalesce(state, '*') AS customer_state, coalesce(town, '*') AS city,
        count(DISTINCT customer_unique_id) AS customers, count(DISTINCT order_id) AS orders,
        sum(payment_value)::DECIMAL(18, 2) AS revenue

@@ -2,7 +2,8 @@
 SELECT *,
        (sum(revenue) OVER (PARTITION BY k_cluster ORDER BY month_order))::DECIMAL(18, 2)
            AS running_revenue,
-       revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY month_order), 0)::DOUBLE AS month_share
+       revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY month_order), 0)::DOUBLE
+           AS month_share
 FROM (
     SELECT k_cluster, month_order, count(DISTINCT order_id) AS orders,
            count(DISTINCT customer_unique_id) AS customers,

@@ -8,8 +8,8 @@ SELECT k_cluster,
 FROM (
     SELECT k_cluster, category, count(*) AS units, sum(price)::DECIMAL(18, 2) AS revenue
     FROM (
-        SELECT DISTINCT k_cluster, product_category_name_english AS category, order_id, order_item_id,
-                        price
+        SELECT DISTINCT k_cluster, product_category_name_english AS category,
+                        order_id, order_item_id, price
         FROM label_sales
     )
     GROUP BY ALL

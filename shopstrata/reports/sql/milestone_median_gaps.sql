@@ -1,7 +1,8 @@
 -- Each gap from its start after the fills to its end as recorded.
 SELECT gap, count(recorded - started) AS measured_rows,
        median(epoch(recorded - started)) AS median_seconds,
-       count(ended) - count(recorded) AS filled_rows, count(order_id) - count(ended) AS unfilled_rows
+       count(ended) - count(recorded) AS filled_rows,
+       count(order_id) - count(ended) AS unfilled_rows
 FROM (VALUES ('approval'), ('handoff'), ('transit')) AS gaps(gap)
 LEFT JOIN (
     SELECT order_id, unnest(['approval', 'handoff', 'transit']) AS gap,

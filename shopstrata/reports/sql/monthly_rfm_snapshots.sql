@@ -19,5 +19,6 @@ WITH measures AS (
     WINDOW s AS (PARTITION BY snapshot_date)
 )
 SELECT * EXCLUDE (span), ['Bronze', 'Silver', 'Gold'][greatest(1, ceil(
-    3 * (rank() OVER (PARTITION BY snapshot_date ORDER BY r + f + m) - 1) / span))::INT] AS rfm_level
+    3 * (rank() OVER (PARTITION BY snapshot_date ORDER BY r + f + m) - 1) / span
+))::INT] AS rfm_level
 FROM scores

@@ -1,7 +1,8 @@
 -- Tertile scores on purchases and their real amounts.
 WITH measures AS (
     SELECT customer_unique_id,
-           floor(epoch(max(max(purchased)) OVER () - max(purchased)) / 86400)::BIGINT + 1 AS recency,
+           floor(epoch(max(max(purchased)) OVER () - max(purchased))
+                 / 86400)::BIGINT + 1 AS recency,
            count(*) AS frequency, sum(amount)::DECIMAL(18, 2) AS monetary
     FROM paid_purchases
     GROUP BY customer_unique_id

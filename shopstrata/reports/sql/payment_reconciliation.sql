@@ -1,5 +1,6 @@
 -- Orders whose payments do not match their prices plus freight.
-SELECT order_id, coalesce(due, 0)::DECIMAL(18, 2) AS billed, coalesce(got, 0)::DECIMAL(18, 2) AS paid,
+SELECT order_id, coalesce(due, 0)::DECIMAL(18, 2) AS billed,
+       coalesce(got, 0)::DECIMAL(18, 2) AS paid,
        (paid - billed)::DECIMAL(18, 2) AS difference,
        CASE WHEN due IS NULL THEN 'no_items' WHEN got IS NULL THEN 'no_payment'
             WHEN difference > 0.01 THEN 'overpaid' WHEN difference < -0.01 THEN 'underpaid'

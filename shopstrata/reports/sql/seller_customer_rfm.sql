@@ -1,8 +1,10 @@
 -- Each seller's buyers, scored among themselves.
 WITH measures AS (
     SELECT seller_id, customer_unique_id,
-           floor(epoch(max(max(purchased)) OVER () - max(purchased)) / 86400)::BIGINT + 1 AS recency,
-           count(DISTINCT order_id) AS frequency, coalesce(sum(price), 0)::DECIMAL(18, 2) AS monetary,
+           floor(epoch(max(max(purchased)) OVER () - max(purchased))
+                 / 86400)::BIGINT + 1 AS recency,
+           count(DISTINCT order_id) AS frequency,
+           coalesce(sum(price), 0)::DECIMAL(18, 2) AS monetary,
            greatest(count(*) OVER (PARTITION BY seller_id) - 1, 1) AS span
     FROM paid_purchases JOIN distinct_items USING (order_id)
     WHERE seller_id IS NOT NULL

@@ -2,7 +2,8 @@
 WITH favourites AS (
     SELECT customer_unique_id, product_category_name_english AS favourite_category
     FROM (
-        SELECT DISTINCT customer_unique_id, order_id, order_item_id, product_category_name_english, price
+        SELECT DISTINCT customer_unique_id, order_id, order_item_id,
+                        product_category_name_english, price
         FROM prepare_sales
     )
     GROUP BY 1, 2
