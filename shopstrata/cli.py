@@ -18,6 +18,7 @@ from shopstrata.settings import DEFAULTS, KMeansSettings, Settings
 from shopstrata.sources.csv_files import write_csv
 from shopstrata.sources.database import Database
 from shopstrata.sources.schemas import SCHEMAS
+from shopstrata.sources.tables import read_exports, write_tables
 from shopstrata.streaming.launch import STREAMS, start_stream
 
 
@@ -51,6 +52,11 @@ def _score(options: Namespace) -> None:
     _print_summary(run)
 
 
+def _ingest(options: Namespace) -> None:
+    spark = build_session("shopstrata-ingest")
+    write_tables(spark, read_exports(spark, options.exports, dict(options.file)), options.tables)
+
+
 def _query(options: Namespace) -> None:
     settings = _settings(options)
     spark = build_session(f"shopstrata-{options.name}")
@@ -112,12 +118,13 @@ def _target(options: Namespace) -> Target | None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("shopstrata", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    rules, places = _rule_options(), _place_options()
+    exports, rules = _export_options(), _rule_options()
+    job = [exports, _run_options(), rules]
 
-    train = commands.add_parser("train", parents=[places, rules], help="fit and save the model")
+    train = commands.add_parser("train", parents=job, help="fit and save the model")
     train.set_defaults(command=_train)
 
-    score = commands.add_parser("score", parents=[places, rules], help="label and publish")
+    score = commands.add_parser("score", parents=job, help="label and publish")
     score.set_defaults(command=_score)
     add = score.add_argument
     add("--database", type=Path, help="JSON file with the JDBC url and connection properties")
@@ -125,6 +132,10 @@ def _parser() -> ArgumentParser:
     add("--customer-table", default=Target.customer_table, help="default: %(default)s")
     add("--refit-scaling", action="store_true", help="scale on today's customers, not as trained")
 
+    ingest = commands.add_parser("ingest", parents=[exports], help="store the exports as Parquet")
+    ingest.set_defaults(command=_ingest)
+    ingest.add_argument("--tables", required=True, help="folder whose tables are replaced")
+
     query = commands.add_parser("query", parents=[rules], help="run one step or report")
     query.set_defaults(command=_query)
     add = query.add_argument
@@ -147,12 +158,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _place_options() -> ArgumentParser:
+def _export_options() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
-    add = parser.add_argument_group("locations").add_argument
+    add = parser.add_argument_group("input").add_argument
     add("--exports", required=True, help="folder with the eight CSV exports")
-    add("--stages", required=True, help="folder that receives each run's tables")
-    add("--model", required=True, help="model folder")
     add(
         "--file",
         type=_file_name,
@@ -161,6 +170,14 @@ def _place_options() -> ArgumentParser:
         metavar="TABLE=NAME",
         help="name of an export that is not called <table>.csv; may be repeated",
     )
+    return parser
+
+
+def _run_options() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    add = parser.add_argument_group("run").add_argument
+    add("--stages", required=True, help="folder that receives each run's tables")
+    add("--model", required=True, help="model folder")
     add("--run-id", help="a repeated id resumes its run; default: this month or day")
     return parser
 

@@ -28,7 +28,7 @@ from shopstrata.plans.segmentation import Segmentation
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.csv_files import write_csv
 from shopstrata.sources.schemas import CUSTOMER
-from shopstrata.sources.scratch import Tally, materialize, scratch_path
+from shopstrata.sources.scratch import Tally, materialize, scratch_path, scratch_scope
 from shopstrata.sources.storage import Folder
 from shopstrata.sources.tables import read_tables
 
@@ -55,8 +55,10 @@ def prepare_sales(
     Only complete rows inside the purchase window remain, after missing milestones have been filled
     with median gaps. This table is what all scores and clusters describe.
     """
-    cleaned, _ = clean_sales(wide_sales(read_tables(spark, data_dir)), settings)
-    return materialize(cleaned, output)
+    output = output or scratch_path(spark, "cleaned-sales")
+    with scratch_scope(spark):
+        cleaned, _ = clean_sales(wide_sales(read_tables(spark, data_dir)), settings)
+        return materialize(cleaned, output)
 
 
 def score_customers(

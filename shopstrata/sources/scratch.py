@@ -46,9 +46,12 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
     A table at ``path`` is replaced. Without a path the table goes to scratch space.
     """
-    spark = rows.sparkSession
-    path = path or scratch_path(spark, "table")
-    rows.write.parquet(path, mode="overwrite")
+    spark, writer = rows.sparkSession, rows.write
+    if not path:
+        # Building dictionaries takes a third of the write time, too much for a short-lived table.
+        writer = writer.option("parquet.enable.dictionary", False)
+        path = scratch_path(spark, "table")
+    writer.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 

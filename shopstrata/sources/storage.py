@@ -4,6 +4,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import accumulate
 from typing import Any
 from uuid import uuid4
 
@@ -112,20 +113,33 @@ class Journal:
         return f"{number:010d}.json"
 
 
-def file_heads(spark: SparkSession, path: str, size: int) -> Iterator[tuple[str, bytes]]:
-    """Lazily yield each data file under ``path`` with its first ``size`` bytes, decompressed."""
-    conf = _hadoop_conf(spark)
-    codecs = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(conf)
-    pattern = java_class(spark, "org.apache.hadoop.fs.Path")(path)
-    files = pattern.getFileSystem(conf)
-    for match in files.globStatus(pattern) or ():
-        for status in files.listStatus(match.getPath()):
-            file = status.getPath()
-            if status.isFile() and not file.getName().startswith(("_", ".")):
-                raw, codec = files.open(file), codecs.getCodec(file)
-                with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
-                    head = bytes(stream.readNBytes(size))
-                yield file.toString(), head
+class DataFiles:
+    """The files that Spark would read for a file, a folder or a glob pattern."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        pattern = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+        self._files = pattern.getFileSystem(_hadoop_conf(spark))
+        self._matches = self._files.globStatus(pattern) or ()
+
+    def exceed(self, size: int) -> bool:
+        """Whether they hold more than ``size`` bytes together."""
+        sizes = (self._files.getContentSummary(one.getPath()).getLength() for one in self._matches)
+        return any(total > size for total in accumulate(sizes))
+
+    def heads(self, size: int) -> Iterator[tuple[str, bytes]]:
+        """Lazily yield each file's path with its first ``size`` bytes, decompressed."""
+        for match in self._matches:
+            for status in self._files.listStatus(match.getPath()):
+                file = status.getPath()
+                if status.isFile() and not file.getName().startswith(("_", ".")):
+                    yield file.toString(), self._head(file, size)
+
+    def _head(self, file: JavaObject, size: int) -> bytes:
+        codecs = java_class(self.spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        raw, codec = self._files.open(file), codecs(_hadoop_conf(self.spark)).getCodec(file)
+        with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+            return bytes(stream.readNBytes(size))
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shopstrata.session import SKEW_HANDLING, set_defaults
+from shopstrata.session import SKEW_HANDLING, map_concurrently, set_defaults
 from shopstrata.sources.csv_files import read_csv
 from shopstrata.sources.schemas import SCHEMAS
 
@@ -16,12 +16,23 @@ Tables = Mapping[str, DataFrame]
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables stored as ``<data_dir>/<table>.parquet``."""
+    """The declared columns of the tables stored as ``<data_dir>/<table>.parquet``."""
     return _LazyTables(
         spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     )
 
 
+def write_tables(spark: SparkSession, tables: Tables, data_dir: str) -> None:
+    """Store the tables for ``read_tables``, so that reports need not parse CSV again."""
+
+    def write(table: tuple[str, DataFrame]) -> None:
+        name, rows = table
+        rows.write.parquet(f"{data_dir}/{name}.parquet", mode="overwrite")
+
+    # All tables are opened first, so that an absent export fails before any table is replaced.
+    map_concurrently(spark, write, list(tables.items()))
+
+
 def read_exports(
     spark: SparkSession, export_dir: str, file_names: Mapping[str, str] | None = None
 ) -> Tables:

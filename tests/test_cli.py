@@ -23,7 +23,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(QUERIES)
 
 
-def test_a_trained_model_labels_publishes_and_reports(spark, odd_dir, tmp_path, capsys):
+def test_a_trained_model_labels_publishes_and_reports(spark, tmp_path, capsys):
     database, model_dir = embedded_database(spark), str(tmp_path / "model")
     (tmp_path / "database.json").write_text(json.dumps(asdict(database)))
     places = [f"--exports={odd_marketplace().export(tmp_path)}", f"--model={model_dir}"]
@@ -37,7 +37,8 @@ def test_a_trained_model_labels_publishes_and_reports(spark, odd_dir, tmp_path,
     assert main(["score", *places, f"--database={tmp_path}/database.json"]) == 0
     assert tuples(database.read(spark, "rfm", "recency").groupBy("k_cluster").count()) == trained
 
-    report = ["query", "cluster_profiles", f"--tables={odd_dir}", f"--model={model_dir}"]
+    assert main(["ingest", f"--exports={tmp_path}", f"--tables={tmp_path}/tables"]) == 0
+    report = ["query", "cluster_profiles", f"--tables={tmp_path}/tables", f"--model={model_dir}"]
     assert main([*report, f"--output={tmp_path}/profiles"]) == 0
     profiles = spark.read.parquet(f"{tmp_path}/profiles")
     assert tuples(profiles.select("k_cluster", "customers")) == trained
