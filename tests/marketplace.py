@@ -88,7 +88,7 @@ class Marketplace:
             with (Path(folder) / f"{name}.csv").open("w", encoding="utf-8", newline="") as file:
                 writer = csv.DictWriter(file, SCHEMAS[name].names[::-1])
                 writer.writeheader()
-                writer.writerows({k: v if v == v else "NaN" for k, v in r.items()} for r in rows)
+                writer.writerows(rows)
         return str(folder)
 
 

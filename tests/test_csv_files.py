@@ -34,7 +34,7 @@ def tiny_splits(spark):
 
 
 def test_free_text_survives_a_round_trip(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS, "007", "\t", "#note", '"', "lone\rcr", "NaN", "null", "long " * 20_000]
+    texts = [*AWKWARD_TEXTS, "007", "\t", "#note", '"', '"\0', "lone\rcr", "nan", "long " * 20_000]
     rows, path = list(enumerate([*texts, None])), str(tmp_path / "out")
     write_csv(small_table(spark, [(-1, "earlier output")], "id long, text string"), path)
     write_csv(small_table(spark, [*rows, (99, "")], "id long, text string"), path)
@@ -59,6 +59,12 @@ def test_columns_are_found_by_name_and_unknown_ones_pass_through(read_bytes):
     assert tuples(rows) == [(1, "a", None), (2, "b", "01")]
 
 
+def test_both_spellings_of_nan_are_missing(spark, tmp_path):
+    (tmp_path / "sizes.csv").write_text("size\nNaN\nnan\n1.5\n")
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("size double"))
+    assert tuples(rows) == [(1.5,), (None,), (None,)]
+
+
 def test_compressed_files_are_read(read_bytes):
     assert tuples(read_bytes(gzip.compress(b"text,id\na,1\n"), "rows.csv.gz")) == [(1, "a")]
 
