@@ -78,8 +78,7 @@ def _stream(options: Namespace) -> None:
 
 def _list(_: Namespace) -> None:
     width = max(map(len, catalog.QUERIES))
-    for name in catalog.QUERIES:
-        print(f"{name:{width}}  {catalog.purpose(name)}")
+    print("\n".join(f"{name:{width}}  {catalog.purpose(name)}" for name in catalog.QUERIES))
 
 
 def _print_summary(run: Run) -> None:

@@ -1,4 +1,4 @@
-"""Money and shares."""
+"""Money, shares and repeatable random draws."""
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def money_sum(amount: str | Column) -> Column:
     return money(F.sum(amount))
 
 
+def uniform_draw(*columns: str, seed: int = 0) -> Column:
+    """A number from 0 up to 1 that looks random, yet is the same however often a task reruns."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2**53
+
+
 def share_of_total(amount: str, *within: str) -> Column:
     """A row's share of the total over its ``within`` group; null when that total is 0.
 

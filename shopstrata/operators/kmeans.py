@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.errors import DataError
+from shopstrata.functions.numbers import uniform_draw
 from shopstrata.operators import lloyd
 from shopstrata.settings import KMeansSettings
 from shopstrata.sources.scratch import materialize
@@ -172,7 +173,7 @@ def _seeding_sample(points: Points, seed: int) -> DataFrame:
         raise DataError(f"more than {MAX_GROUPS} groups: fit them in several calls")
     totals = small_table(points.table.sparkSession, groups, "group string, points long, total long")
     chance = F.expr(f"least(1D, {_SEEDING_SAMPLE} * greatest(weight / total, 1 / points))")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *points.features), 11) / 2**53
+    draw = uniform_draw(*points.features, seed=seed)
     sample = points.table.join(F.broadcast(totals), "group").where(draw < chance)
     return sample.select("group", *points.features, (F.col("weight") / chance).alias("weight"))
 
@@ -215,8 +216,9 @@ def _one_pass(
             groups = batch["group"].dictionary_encode()
             codes = groups.indices.to_numpy()
             table = np.array([batch[name].to_numpy() for name in ("weight", *features)], float)
-            for code, group in enumerate(groups.dictionary.to_pylist()):
-                members = table.compress(codes == code, axis=1)
+            ends = np.bincount(codes).cumsum()
+            parts = np.hsplit(table.take(codes.argsort(kind="stable"), axis=1), ends[:-1])
+            for group, members in zip(groups.dictionary.to_pylist(), parts, strict=True):
                 for model, centroids in by_group[group].items():
                     sums[model] += lloyd.cluster_sums(members[1:], members[0], centroids)
         rows = [

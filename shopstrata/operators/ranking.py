@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopstrata.functions.numbers import uniform_draw
 from shopstrata.sources.scratch import materialize
 
 _BLOCKS_PER_E_FOLD = 256
@@ -34,16 +35,16 @@ class KeyRanges:
 
     @classmethod
     def sample(cls, rows: DataFrame, key: Column, ranges: int | None = None) -> "KeyRanges":
-        """Draw the pivots by hash; by default a few per shuffle partition.
+        """Draw about ``ranges`` pivots; by default a few per shuffle partition.
 
         Pivots affect only how evenly work is spread, never a rank.
         """
         if ranges is None:
             partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             ranges = min(max(4 * partitions, _MIN_KEY_RANGES), _MAX_KEY_RANGES)
-        drawn = rows.select(key.alias("key"), F.xxhash64(*rows.columns).alias("draw"))
-        pivots = drawn.orderBy("draw").limit(ranges).agg(F.collect_set("key")).first()[0]
-        return cls(tuple(sorted(pivots)))
+        drawn = rows.where(uniform_draw(*rows.columns) * rows.count() < ranges)
+        pivots = drawn.select(key).limit(2 * ranges).collect()
+        return cls(tuple(sorted({pivot for (pivot,) in pivots})))
 
     def block(self, count: Column, key: Column) -> Column:
         """Block of the pair (integer ``count``, ``key``), by binary search among the pivots."""

@@ -12,10 +12,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Guest accounts, best sellers and large sellers make hot join keys. Adaptive execution splits
-# their partitions, even where that costs a shuffle before the next step.
+# their partitions once they hold more than a task's worth, even where that costs a shuffle before
+# the next step.
 SKEW_HANDLING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
