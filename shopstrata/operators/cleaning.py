@@ -20,6 +20,7 @@ from shopstrata.sources.schemas import (
     DELIVERED,
     ESTIMATED,
     HANDED_OFF,
+    MILESTONES,
     PURCHASED,
     REVIEW_ANSWERED,
     REVIEW_SENT,
@@ -57,10 +58,14 @@ class CleaningReport:
     median_gaps: Mapping[str, float | None]
 
 
-def clean_sales(wide: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, CleaningReport]:
+def clean_sales(
+    wide: DataFrame, settings: Settings = DEFAULTS, *, is_stored: bool = False
+) -> tuple[DataFrame, CleaningReport]:
     """Parse times, keep the purchase window, fill milestones, drop incomplete rows, add features.
 
-    ``wide`` is evaluated once. Medians are taken over the window's rows before any is dropped.
+    The medians are taken over the window's rows before any is dropped, so the rows are needed
+    twice. If ``wide`` ``is_stored``, it is read again and only its milestones are copied to scratch
+    space; otherwise the whole rows are, so that its joins run once.
 
     Raises:
         DataError: In strict mode, if any time text is invalid.
@@ -71,7 +76,9 @@ def clean_sales(wide: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFra
         window_rows=F.count_if(in_window(settings)),
         **{name: F.expr(f"count_if(_had_{name} AND {name} IS NULL)") for name in TIME_COLUMNS},
     )
-    kept = materialize(tally.watch(parsed).where(in_window(settings)).drop(*was_given))
+    windowed = tally.watch(parsed).where(in_window(settings)).drop(*was_given)
+    copied = materialize(windowed.select(PURCHASED, *MILESTONES) if is_stored else windowed)
+    kept = parse_times(wide).where(in_window(settings)) if is_stored else copied
     kept = kept.withColumn("month_order", month_label(PURCHASED))
 
     counts = tally.values()
@@ -83,7 +90,7 @@ def clean_sales(wide: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFra
     shape = counts["window_rows"], len(kept.columns)
     log.info("in the purchase window: %d rows, %d columns", *shape)
 
-    medians = median_gaps(kept) if settings.fill_milestones else {}
+    medians = median_gaps(copied) if settings.fill_milestones else {}
     filled = fill_milestones(kept, medians) if medians else kept
     complete = filled.na.drop(subset=list(map(quoted, kept.columns)))
     return _with_features(complete), CleaningReport(invalid, *shape, medians)
