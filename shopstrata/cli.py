@@ -18,6 +18,7 @@ from shopstrata.settings import DEFAULTS, KMeansSettings, Settings
 from shopstrata.sources.csv_files import write_csv
 from shopstrata.sources.database import Database
 from shopstrata.sources.schemas import SCHEMAS
+from shopstrata.sources.scratch import scratch_scope
 from shopstrata.sources.tables import read_exports, write_tables
 from shopstrata.streaming.launch import STREAMS, start_stream
 
@@ -59,14 +60,17 @@ def _ingest(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     settings = _settings(options)
-    spark = build_session(f"shopstrata-{options.name}")
-    rows = catalog.run_query(spark, options.name, options.tables, settings, options.model)
-    if options.output is None:
-        rows.show(options.rows, truncate=False)
-    elif options.output.endswith(".csv"):
-        write_csv(rows, options.output)
-    else:
-        rows.write.parquet(options.output, mode="overwrite")
+    spark = build_session("shopstrata-queries")
+    with scratch_scope(spark):
+        for name in options.names:
+            rows = catalog.run_query(spark, name, options.tables, settings, options.model)
+            if options.output is None:
+                print(f"{name}: {catalog.purpose(name)}")
+                rows.show(options.rows, truncate=False)
+            elif options.csv:
+                write_csv(rows, f"{options.output}/{name}.csv")
+            else:
+                rows.write.parquet(f"{options.output}/{name}.parquet", mode="overwrite")
 
 
 def _stream(options: Namespace) -> None:
@@ -135,13 +139,14 @@ def _parser() -> ArgumentParser:
     ingest.set_defaults(command=_ingest)
     ingest.add_argument("--tables", required=True, help="folder whose tables are replaced")
 
-    query = commands.add_parser("query", parents=[rules], help="run one step or report")
+    query = commands.add_parser("query", parents=[rules], help="run steps or reports")
     query.set_defaults(command=_query)
     add = query.add_argument
-    add("name", choices=catalog.QUERIES, metavar="NAME", help="see the list command")
+    add("names", nargs="+", choices=catalog.QUERIES, metavar="NAME", help="see the list command")
     add("--tables", required=True, help="folder with one <table>.parquet per export")
     add("--model", help="model folder; without one, the starter model is used")
-    add("--output", help="replace this folder by the result: CSV if it ends in .csv, else Parquet")
+    add("--output", help="folder in which each result replaces <name>.parquet")
+    add("--csv", action="store_true", help="write <name>.csv instead")
     add("--rows", type=int, default=20, help="rows to show if there is no --output")
 
     stream = commands.add_parser("stream", help="run or resume a streaming job")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.times import month_number, month_start
-from shopstrata.operators.purchases import paid_purchases
 from shopstrata.operators.snapshots import monthly_scores, snapshot_months
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.schemas import CUSTOMER
@@ -59,7 +58,7 @@ def customer_level_history(
 
     If it is missing or further behind, it is first rebuilt up to the month before.
     """
-    levels = monthly_scores(paid_purchases(read_tables(spark, data_dir)), settings)
+    levels = monthly_scores(read_tables(spark, data_dir), settings)
     month = snapshot_months(settings)[-1]
     history = VersionedTable(spark, output or scratch_path(spark, "level-history"))
     start_history(history, levels, month - 1)

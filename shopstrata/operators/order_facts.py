@@ -26,7 +26,7 @@ from shopstrata.sources.schemas import (
     MILESTONES,
     PURCHASED,
 )
-from shopstrata.sources.scratch import Tally, materialize
+from shopstrata.sources.scratch import Tally, materialize, once_per_scope
 from shopstrata.sources.tables import Tables
 
 _BASICS = ("order_id", CUSTOMER, PURCHASED, "sales_rows", "sales_value")
@@ -85,6 +85,7 @@ def milestones_fillable(windowed: Column) -> Column:
     return reduce(and_, (F.count(F.when(windowed, F.col(name))) > 0 for name in MILESTONES))
 
 
+@once_per_scope
 def cleaned_measures(
     tables: Tables, settings: Settings, details: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -92,6 +93,7 @@ def cleaned_measures(
     return _store_cleaned(tables, settings, lambda orders: measure_orders(orders, details))
 
 
+@once_per_scope
 def cleaned_orders(tables: Tables, settings: Settings, *columns: str) -> DataFrame:
     """A stored table of the orders in the cleaned sales.
 
@@ -103,6 +105,7 @@ def cleaned_orders(tables: Tables, settings: Settings, *columns: str) -> DataFra
     )
 
 
+@once_per_scope
 def timed_orders(tables: Tables, settings: Settings) -> DataFrame:
     """As ``cleaned_orders``, with filled milestones and the four order durations."""
     orders = windowed_orders(tables, settings)

@@ -1,5 +1,7 @@
 """Orders as customers made them: of any date and status, and free of resent rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from shopstrata.operators import rfm
 from shopstrata.operators.cleaning import parse_times
 from shopstrata.settings import Settings
 from shopstrata.sources.schemas import CUSTOMER, PURCHASED
+from shopstrata.sources.scratch import once_per_scope
 from shopstrata.sources.tables import Tables
 
 
@@ -23,7 +26,10 @@ def paid_purchases(tables: Tables) -> DataFrame:
     return purchases(orders.withColumn("amount", money("amount")), tables["shop_customers"])
 
 
-def order_level_measures(tables: Tables, settings: Settings, **details: Column) -> DataFrame:
+@once_per_scope
+def order_level_measures(
+    tables: Tables, settings: Settings, details: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Stored RFM measures over ``paid_purchases``, for the customers within the spend cap."""
     totals = rfm.totals(paid_purchases(tables), amount="amount", details=details)
     return rfm.within_cap(rfm.measure(totals), settings.spend_cap)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shopstrata.functions.numbers import money
 from shopstrata.functions.times import month_number, month_start, whole_days_between
 from shopstrata.operators import rfm
+from shopstrata.operators.purchases import paid_purchases
 from shopstrata.settings import Settings
 from shopstrata.sources.schemas import CUSTOMER, PURCHASED
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import materialize, once_per_scope
+from shopstrata.sources.tables import Tables
 
 
 def snapshot_months(settings: Settings) -> range:
@@ -22,7 +24,8 @@ def snapshot_months(settings: Settings) -> range:
     return range(following(settings.window_start), following(settings.window_end) + 1)
 
 
-def monthly_measures(purchases: DataFrame, settings: Settings) -> DataFrame:
+@once_per_scope
+def monthly_measures(tables: Tables, settings: Settings) -> DataFrame:
     """Per snapshot ``month`` and customer within the cap, the measures of all earlier purchases.
 
     A customer's totals change only in months with a purchase. They are stored once per such month
@@ -31,7 +34,8 @@ def monthly_measures(purchases: DataFrame, settings: Settings) -> DataFrame:
     months = snapshot_months(settings)
     counts_from = F.greatest(month_number(PURCHASED) + 1, F.lit(months.start))
     changes = (
-        purchases.where(counts_from < months.stop)
+        paid_purchases(tables)
+        .where(counts_from < months.stop)
         .groupBy(CUSTOMER, counts_from.alias("since"))
         .agg(
             F.max(PURCHASED).alias("at"),
@@ -57,7 +61,8 @@ def monthly_measures(purchases: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def monthly_scores(purchases: DataFrame, settings: Settings) -> DataFrame:
+@once_per_scope
+def monthly_scores(tables: Tables, settings: Settings) -> DataFrame:
     """The ``monthly_measures`` with the scores and level that each earns within its snapshot."""
-    scored = rfm.score_within(monthly_measures(purchases, settings), ["month"])
+    scored = rfm.score_within(monthly_measures(tables, settings), ["month"])
     return rfm.level_within(scored, ["month"])

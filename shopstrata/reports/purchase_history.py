@@ -66,8 +66,8 @@ def rfm_quintiles_by_state(
     Overall bins are set by the largest state; these let a small one have its own best customers.
     The measures are those of ``order_level_rfm``.
     """
-    state = F.coalesce(of_latest_order("customer_state"), F.lit("unknown"))
-    measures = order_level_measures(read_tables(spark, data_dir), settings, customer_state=state)
+    state = {"customer_state": F.coalesce(of_latest_order("customer_state"), F.lit("unknown"))}
+    measures = order_level_measures(read_tables(spark, data_dir), settings, state)
     return rfm.score_within(measures, ["customer_state"], bins=5)
 
 
@@ -94,7 +94,7 @@ def monthly_rfm_snapshots(
     A snapshot sees only the orders placed before it, and has its own outliers and tertiles. There
     is one for the end of each month of the purchase window.
     """
-    scores = monthly_scores(paid_purchases(read_tables(spark, data_dir)), settings)
+    scores = monthly_scores(read_tables(spark, data_dir), settings)
     snapshot = month_start("month").alias("snapshot_date")
     return scores.select(snapshot, CUSTOMER, *rfm.MEASURES, "r", "f", "m", "rfm_level")
 
@@ -105,7 +105,7 @@ def level_migration(spark: SparkSession, data_dir: str, settings: Settings = DEF
     ``absent`` stands for a customer who is new or above the spend cap. ``share`` is of all who
     started that month at ``from_level``.
     """
-    scores = monthly_scores(paid_purchases(read_tables(spark, data_dir)), settings)
+    scores = monthly_scores(read_tables(spark, data_dir), settings)
     in_order = f"OVER (PARTITION BY {CUSTOMER} ORDER BY month)"
     linked = scores.selectExpr(
         "month",
@@ -134,7 +134,7 @@ def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     ``mean_shift`` is in standard deviations of the earlier snapshot. ``max_share_gap`` is the exact
     two-sample Kolmogorov-Smirnov statistic.
     """
-    measures = monthly_measures(paid_purchases(read_tables(spark, data_dir)), settings)
+    measures = monthly_measures(read_tables(spark, data_dir), settings)
     numbers = measures.select("month", *(F.col(name).cast("double") for name in rfm.MEASURES))
     values = numbers.unpivot("month", list(rfm.MEASURES), "measure", "value")
     pair = ["month", "measure"]

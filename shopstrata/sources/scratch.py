@@ -7,10 +7,11 @@ planner sees its real size when it chooses between a broadcast and a shuffle.
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, NamedTuple, ParamSpec, TypeVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -20,27 +21,56 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from shopstrata.errors import RunError
 from shopstrata.sources.storage import OwnedFolder
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
+
+class _Scope(NamedTuple):
+    path: str
+    results: dict[Hashable, Any]
+
+
 _session_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
-_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+_scope: ContextVar[_Scope | None] = ContextVar("scope", default=None)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that lives until the enclosing ``scratch_scope`` or the application ends."""
-    return f"{_scoped_folder.get() or _session_folder(spark)}/{name}-{uuid4().hex}"
+    scope = _scope.get()
+    return f"{scope.path if scope else _session_folder(spark)}/{name}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block. DataFrames over them must not outlive it."""
+    """A block whose queries share their costly steps, and whose scratch tables are then freed.
+
+    Source tables must not change during the block, and DataFrames must not outlive it.
+    """
     folder = OwnedFolder(spark, _session_folder(spark), "scope")
-    token = _scoped_folder.set(folder.path)
+    token = _scope.set(_Scope(folder.path, {}))
     try:
         yield
     finally:
-        _scoped_folder.reset(token)
+        _scope.reset(token)
         folder.remove()
 
 
+def once_per_scope(step: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Inside a ``scratch_scope``, reuse a step's result for equal, hashable arguments."""
+
+    @wraps(step)
+    def shared(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        scope, values = _scope.get(), (*args, *kwargs.values())
+        if scope is None or not all(isinstance(value, Hashable) for value in values):
+            return step(*args, **kwargs)
+        key = step, values, tuple(kwargs)
+        if key not in scope.results:
+            scope.results[key] = step(*args, **kwargs)
+        return scope.results[key]
+
+    return shared
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows as Parquet and return the stored table, which has no lineage.
 

@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 from shopstrata.session import SKEW_HANDLING, map_concurrently, set_defaults
 from shopstrata.sources.csv_files import read_csv
 from shopstrata.sources.schemas import SCHEMAS
+from shopstrata.sources.scratch import once_per_scope
 
 Tables = Mapping[str, DataFrame]
 
 
+@once_per_scope
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The declared columns of the tables stored as ``<data_dir>/<table>.parquet``."""
     return _LazyTables(
@@ -62,6 +64,9 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
 class _LazyTables(Mapping[str, DataFrame]):
     """Opens a table on first use, so a report needs only the tables that it reads."""
 
+    # Compared by identity, so that steps can be shared without opening every table.
+    __eq__, __hash__ = object.__eq__, object.__hash__
+
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> None:
         set_defaults(spark, SKEW_HANDLING)
         self._read = cache(read)

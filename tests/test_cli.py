@@ -12,7 +12,7 @@ from shopstrata.model import load_model
 from shopstrata.sources.schemas import CUSTOMER
 from shopstrata.streaming.launch import STREAMS
 from tests.marketplace import Marketplace, odd_marketplace
-from tests.support import embedded_database, tuples
+from tests.support import assert_same_rows, defined, embedded_database, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -39,11 +39,19 @@ def test_a_trained_model_labels_publishes_and_reports(spark, tmp_path, capsys):
 
     assert main(["ingest", f"--exports={tmp_path}", f"--tables={tmp_path}/tables"]) == 0
     report = ["query", "cluster_profiles", f"--tables={tmp_path}/tables", f"--model={model_dir}"]
-    assert main([*report, f"--output={tmp_path}/profiles"]) == 0
-    profiles = spark.read.parquet(f"{tmp_path}/profiles")
+    assert main([*report, f"--output={tmp_path}/reports"]) == 0
+    profiles = spark.read.parquet(f"{tmp_path}/reports/cluster_profiles.parquet")
     assert tuples(profiles.select("k_cluster", "customers")) == trained
 
 
+def test_reports_that_share_their_joins_give_their_own_results(odd_dir, tmp_path):
+    names = ["monetary_outliers", "prepare_sales", "frequency_rank"]
+    names += ["join_fanout_inflation", "cluster_geography", "cluster_payment_mix"]
+    assert main(["query", *names, f"--tables={odd_dir}", f"--output={tmp_path}"]) == 0
+    for name in names:
+        assert_same_rows(pq.read_table(tmp_path / f"{name}.parquet"), defined(odd_dir, name))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_works_through_what_has_arrived(spark, tmp_path, name):
     shop = Marketplace()

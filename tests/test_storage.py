@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from shopstrata import RunError
-from shopstrata.sources.scratch import materialize, scratch_path, scratch_scope
+from shopstrata import RunError, Settings
+from shopstrata.plans.segmentation import Segmentation
+from shopstrata.sources.scratch import materialize, once_per_scope, scratch_path, scratch_scope
 from shopstrata.sources.storage import Journal
 from shopstrata.sources.tables import small_table
 from shopstrata.sources.versioned import MergedTable, VersionedTable
@@ -58,6 +59,24 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark, tmp_path):
     assert (outer.count(), output.count()) == (3, 5)
 
 
+def test_a_step_is_shared_only_within_one_scope(spark):
+    step = once_per_scope(lambda argument: object())
+    assert step(1) is not step(1)
+    with scratch_scope(spark):
+        first = step(1)
+        assert step(1) is first is not step(2)
+        assert step({}) is not step({})
+        with scratch_scope(spark):
+            assert step(1) is not first
+
+
+def test_customers_are_measured_once_per_scope_and_settings(spark, odd_dir):
+    with scratch_scope(spark):
+        runs = Settings(), Settings(), Settings().until()
+        first, again, earlier = (Segmentation.read(spark, odd_dir, run).measures for run in runs)
+        assert again is first is not earlier
+
+
 def test_a_failed_or_repeated_batch_changes_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(RunError):
