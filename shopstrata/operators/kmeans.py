@@ -8,7 +8,9 @@ Points never leave their partition, so a hot group costs no more than any other
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.errors import DataError
-from shopstrata.functions.numbers import uniform_draw
 from shopstrata.operators import lloyd
+from shopstrata.operators.seeding import draw_points
 from shopstrata.settings import KMeansSettings
 from shopstrata.sources.scratch import materialize
-from shopstrata.sources.tables import small_table
 
 # The arithmetic travels with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(lloyd)
 
 Centroids = Sequence[Sequence[float]] | np.ndarray
 
-MAX_GROUPS = 10_000
 UNGROUPED = ""
 
-# Centroids that settle on this many points lie within about 0.01 of where all points put them.
-_SEEDING_SAMPLE = 32_768
+_DRAW_ROUNDS = 3
+_DRAWS_PER_CLUSTER = 4
+# Any step of less than twice the way to the members' mean still lowers the cost.
+_LONG_STEP = 1.9
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,6 +85,18 @@ class Points:
         label = F.col(group) if group else F.lit(UNGROUPED)
         distinct = rows.groupBy(label.alias("group"), *features).agg(F.count("*").alias("weight"))
         self.table = materialize(distinct)
+        self._is_grouped = bool(group)
+
+    def in_batches(self, size: int) -> Iterator[tuple[list[str], "Points"]]:
+        """The groups, ``size`` at a time, with their points."""
+        if not self._is_grouped:
+            yield [UNGROUPED], self
+            return
+        rows = self.table.select("group").distinct().orderBy("group").toLocalIterator()
+        while groups := [row.group for row in islice(rows, size)]:
+            batch = copy(self)
+            batch.table = self.table.where(F.col("group").between(groups[0], groups[-1]))
+            yield groups, batch
 
 
 def fit(points: Points, settings: KMeansSettings) -> Clustering:
@@ -100,26 +114,29 @@ def fit_starts(
 ) -> dict[tuple[str, int], list[Clustering]]:
     """The outcome of every start, for each group and cluster count.
 
-    Only the starting centroids come from a sample; every start then converges on all points.
+    Starts are seeded from all points by k-means||, and every iteration passes over all points.
     Clusters are numbered in ascending order of their centroids. A group with fewer distinct points
     than clusters gets one cluster per point.
 
     Raises:
-        DataError: If there are no points, or more than ``MAX_GROUPS`` groups.
+        DataError: If there are no points.
     """
-    starts = _choose_starts(points, settings, cluster_counts or [settings.clusters])
-    different = list(dict.fromkeys((group, at) for (group, _, _), at in starts.items()))
-    outcomes = _iterate(points, different, settings, renumber=True)
-    outcome_of = dict(zip(different, outcomes, strict=True))
     fitted = defaultdict(list)
-    for (group, clusters, _), centroids in starts.items():
-        fitted[group, clusters].append(outcome_of[group, centroids])
+    for groups, batch in points.in_batches(settings.groups_per_pass):
+        starts = _choose_starts(batch, groups, settings, cluster_counts or [settings.clusters])
+        different = list(dict.fromkeys((group, at) for (group, _, _), at in starts.items()))
+        outcomes = _iterate(batch, different, settings, is_fresh=True)
+        outcome_of = dict(zip(different, outcomes, strict=True))
+        for (group, clusters, _), centroids in sorted(starts.items()):
+            fitted[group, clusters].append(outcome_of[group, centroids])
+    if not fitted:
+        raise DataError("there are no points to cluster")
     return dict(fitted)
 
 
 def warm_start(points: Points, centroids: Centroids, settings: KMeansSettings) -> Clustering:
     """Iterate from given centroids over ungrouped points, keeping the clusters' numbers."""
-    [last] = _iterate(points, [(UNGROUPED, centroids)], settings, renumber=False)
+    [last] = _iterate(points, [(UNGROUPED, centroids)], settings, is_fresh=False)
     return replace(evaluate(points, last.means), iterations=last.iterations)
 
 
@@ -129,98 +146,86 @@ def evaluate(points: Points, centroids: Centroids) -> Clustering:
 
 
 def _choose_starts(
-    points: Points, settings: KMeansSettings, cluster_counts: Sequence[int]
+    points: Points, groups: Sequence[str], settings: KMeansSettings, cluster_counts: Sequence[int]
 ) -> dict[tuple[str, int, int], tuple[tuple[float, ...], ...]]:
-    """Starting centroids per group, cluster count and start number."""
-    features, seed, starts = points.features, settings.seed, settings.starts
-
-    def choose(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
-        group, clusters = (part.as_py() for part in key)
-        sample = sample.sort_by([(name, "ascending") for name in features])
-        values = np.array([sample[name].to_numpy() for name in features])
-        weights = sample["weight"].to_numpy()
-        rows = []
-        for start in range(starts):
-            random = np.random.default_rng([seed, clusters, start])
-            at = lloyd.choose_start(values, weights, clusters, random).tolist()
-            rows.append({"group": group, "clusters": clusters, "start": start, "centroids": at})
-        return pa.Table.from_pylist(rows)
-
-    sample = _seeding_sample(points, seed)
-    tasks = sample.withColumn("clusters", F.explode(F.lit(list(cluster_counts))))
-    parallelism = sample.sparkSession.sparkContext.defaultParallelism
-    chosen = (
-        tasks.repartition(parallelism, "group", "clusters")
-        .groupBy("group", "clusters")
-        .applyInArrow(
-            choose, "group string, clusters long, start long, centroids array<array<double>>"
-        )
-    )
-    return {row[:3]: tuple(map(tuple, row.centroids)) for row in sorted(chosen.collect())}
-
-
-def _seeding_sample(points: Points, seed: int) -> DataFrame:
-    """A bounded number of distinct points per group, reweighted to stand for all of the group's.
-
-    A point's chance follows its weight, but never falls below an even share, so that one very
-    common point cannot crowd out the others.
+    """Starting centroids per group, cluster count and start number.
+
+    Each start draws candidates in a few rounds, favouring points far from those that it has. One
+    more pass weighs them by their nearest points, and all cluster counts choose from them.
     """
-    sizes = points.table.groupBy("group").agg(F.count("*"), F.sum("weight"))
-    groups = sizes.orderBy("group").limit(MAX_GROUPS + 1).collect()
-    if not groups:
-        raise DataError("there are no points to cluster")
-    if len(groups) > MAX_GROUPS:
-        raise DataError(f"more than {MAX_GROUPS} groups: fit them in several calls")
-    totals = small_table(points.table.sparkSession, groups, "group string, points long, total long")
-    chance = F.expr(f"least(1D, {_SEEDING_SAMPLE} * greatest(weight / total, 1 / points))")
-    draw = uniform_draw(*points.features, seed=seed)
-    sample = points.table.join(F.broadcast(totals), "group").where(draw < chance)
-    return sample.select("group", *points.features, (F.col("weight") / chance).alias("weight"))
+    seeded = list(product(groups, range(settings.starts)))
+    none = np.empty((0, len(points.features)))
+    models = {model: (group, none) for model, (group, _) in enumerate(seeded)}
+    for draw in range(_DRAW_ROUNDS):
+        count, seed = _DRAWS_PER_CLUSTER * max(cluster_counts), (settings.seed, draw)
+        drawn = draw_points(points.table, points.features, models, count, seed)
+        models = {n: (group, np.vstack([at, drawn[n]])) for n, (group, at) in models.items()}
+
+    starts, weighed = {}, _one_pass(points, models, 0)
+    for (model, candidates), clusters in product(weighed.items(), cluster_counts):
+        group, start = seeded[model]
+        random = np.random.default_rng([settings.seed, clusters, start])
+        chosen = lloyd.choose_start(candidates.centroids.T, candidates.sizes, clusters, random)
+        starts[group, clusters, start] = tuple(map(tuple, chosen.tolist()))
+    return starts
 
 
 def _iterate(
     points: Points,
     starts: Sequence[tuple[str, Centroids]],
     settings: KMeansSettings,
-    renumber: bool,
+    is_fresh: bool,
 ) -> list[Clustering]:
-    """Run Lloyd's algorithm on all starts at once; each stops when its next move is small."""
+    """Run Lloyd's algorithm on all starts at once; each stops when its next move is small.
+
+    In a fresh fit the clusters are kept in ascending order, one that falls empty moves to a newly
+    drawn point, and drifting centroids take longer steps. Otherwise the steps are plain, and since
+    numbers have a meaning, clusters keep them and may stay empty.
+    """
     running = {i: (group, np.array(at, dtype=float)) for i, (group, at) in enumerate(starts)}
     latest: dict[int, Clustering] = {}
     for iteration in range(1, settings.max_iterations + 1):
+        earlier = dict(latest) if is_fresh else {}
         latest |= _one_pass(points, running, iteration)
-        for model, (group, centroids) in list(running.items()):
-            means = latest[model].means
-            if lloyd.squared_move(centroids, means) <= settings.tolerance:
-                del running[model]
-            else:
-                running[model] = group, means[lloyd.ascending(means)] if renumber else means
+        emptied = {model for model in running if is_fresh and not latest[model].sizes.all()}
+        running = {
+            model: (group, _next_centroids(latest[model], earlier.get(model)))
+            for model, (group, at) in running.items()
+            if model in emptied or lloyd.squared_move(at, latest[model].means) > settings.tolerance
+        }
+        if emptied:
+            needy, seed = {n: running[n] for n in sorted(emptied)}, (settings.seed, -iteration)
+            for model, drawn in draw_points(points.table, points.features, needy, 1, seed).items():
+                needy[model][1][np.flatnonzero(latest[model].sizes == 0)[: len(drawn)]] = drawn
+        if is_fresh:
+            running = {n: (group, at[lloyd.ascending(at)]) for n, (group, at) in running.items()}
         if not running:
             break
     return [latest[model] for model in range(len(starts))]
 
 
+def _next_centroids(now: Clustering, before: Clustering | None) -> np.ndarray:
+    """The members' means, or beyond them if the moves hardly shrink, which saves many passes."""
+    move = lloyd.squared_move(now.centroids, now.means)
+    if before and 4 * move > lloyd.squared_move(before.centroids, before.means):
+        return now.centroids + _LONG_STEP * (now.means - now.centroids)
+    return now.means.copy()
+
+
 def _one_pass(
     points: Points, models: Mapping[int, tuple[str, np.ndarray]], iteration: int
 ) -> dict[int, Clustering]:
     """Assign every point to its nearest centroid in each model of its group."""
     features = points.features
     amounts = ["size", "cost", *features]
-    by_group = defaultdict(dict)
-    for model, (group, centroids) in models.items():
-        by_group[group][model] = centroids
+    by_group = lloyd.models_by_group(models)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
-        for batch in batches:
-            groups = batch["group"].dictionary_encode()
-            codes = groups.indices.to_numpy()
-            table = np.array([batch[name].to_numpy() for name in ("weight", *features)], float)
-            ends = np.bincount(codes).cumsum()
-            parts = np.hsplit(table.take(codes.argsort(kind="stable"), axis=1), ends[:-1])
-            for group, members in zip(groups.dictionary.to_pylist(), parts, strict=True):
-                for model, centroids in by_group[group].items():
-                    sums[model] += lloyd.cluster_sums(members[1:], members[0], centroids)
+        for group, members in lloyd.group_rows(batches):
+            at, weights = lloyd.coordinates(members, features), members["weight"].to_numpy()
+            for model, centroids in by_group[group].items():
+                sums[model] += lloyd.cluster_sums(at, weights, centroids)
         rows = [
             {"model": model, "cluster": cluster, **dict(zip(amounts, values, strict=True))}
             for model, clusters in sums.items()

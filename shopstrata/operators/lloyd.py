@@ -3,10 +3,36 @@
 Points are arrays of shape (features, points); centroids have shape (clusters, features).
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
 import numpy as np
+import pyarrow as pa
+
+
+def group_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each batch's rows, divided by their ``group``."""
+    for batch in batches:
+        groups = batch["group"].dictionary_encode()
+        codes = groups.indices.to_numpy()
+        ordered, sizes = batch.take(codes.argsort(kind="stable")), np.bincount(codes)
+        for group, size, end in zip(groups.dictionary.to_pylist(), sizes, sizes.cumsum()):
+            yield group, ordered.slice(end - size, size)
+
+
+def models_by_group(
+    models: Mapping[int, tuple[str, np.ndarray]],
+) -> dict[str, dict[int, np.ndarray]]:
+    """The centroids of each group's models; none for any other group."""
+    by_group = defaultdict(dict)
+    for model, (group, centroids) in models.items():
+        by_group[group][model] = centroids
+    return by_group
 
-_MAX_SEEDING_ITERATIONS = 100
-_SEEDING_TOLERANCE = 1e-5
+
+def coordinates(rows: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+    """The rows as points."""
+    return np.array([rows[name].to_numpy() for name in features], float)
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -35,13 +61,25 @@ def squared_move(before: np.ndarray, after: np.ndarray) -> float:
     return float(((after - before) ** 2).sum())
 
 
+def least_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray | float:
+    """Each point's squared distance to its nearest centroid; 1 for all if there is none."""
+    return squared_distances(points, centroids).min(axis=0) if len(centroids) else 1.0
+
+
+def waiting_times(hashes: np.ndarray, stream: int) -> np.ndarray:
+    """A standard exponential number per 64-bit hash, independent between streams (SplitMix64)."""
+    mixed = hashes.view(np.uint64) + np.uint64(stream * 0x9E3779B97F4A7C15 % 2**64)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return -np.log1p(-((mixed >> 11) / 2**53))
+
+
 def choose_start(
     points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Starting centroids from a sample of distinct points, in ascending order.
+    """Starting centroids, in ascending order, from a few weighted candidates.
 
-    Greedy k-means++ (Arthur and Vassilvitskii, 2007) spreads them out. Letting them settle on the
-    sample (Bradley and Fayyad, 1998) then saves most of the passes over the whole table.
+    Greedy k-means++ (Arthur and Vassilvitskii, 2007) spreads them out.
     """
     chosen, least = [], np.full(len(weights), np.inf)
     for _ in range(min(clusters, len(weights))):
@@ -54,11 +92,6 @@ def choose_start(
         least = outcomes[best]
 
     centroids = points.T[chosen]
-    for _ in range(_MAX_SEEDING_ITERATIONS):
-        moved = member_means(cluster_sums(points, weights, centroids), centroids)
-        if squared_move(centroids, moved) <= _SEEDING_TOLERANCE:
-            break
-        centroids = moved
     return centroids[ascending(centroids)]
 
 

@@ -15,6 +15,7 @@ class KMeansSettings:
         max_iterations: Most passes over the points that one start may take.
         tolerance: A start has converged once its centroids' squared moves sum to at most this.
         seed: Makes the starts repeatable.
+        groups_per_pass: Groups whose models share a pass; further groups follow in more batches.
     """
 
     clusters: int = 4
@@ -22,10 +23,11 @@ class KMeansSettings:
     max_iterations: int = 300
     tolerance: float = 1e-4
     seed: int = 7
+    groups_per_pass: int = 1000
 
     def __post_init__(self) -> None:
-        if min(self.clusters, self.starts, self.max_iterations) < 1:
-            raise ValueError("clusters, starts and max_iterations must be at least 1")
+        if min(self.clusters, self.starts, self.max_iterations, self.groups_per_pass) < 1:
+            raise ValueError("clusters, starts, iterations and groups per pass must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,8 @@ class Settings:
         spend_cap: Customers who spent more than this are outliers and are not scored.
         strict: Fail on invalid time text and on customers without spend, instead of reporting
             them and going on.
+        refit_scaling: Scale features on the current customers even if the model has a scaling of
+            its own. They then drift away from the centroids as customers change.
         kmeans: How customers are clustered.
     """
 
@@ -48,6 +52,7 @@ class Settings:
     fill_milestones: bool = True
     spend_cap: Decimal = Decimal(1500)
     strict: bool = False
+    refit_scaling: bool = False
     kmeans: KMeansSettings = KMeansSettings()
 
     def __post_init__(self) -> None:
@@ -59,5 +64,9 @@ class Settings:
         month_start = datetime(self.window_end.year, self.window_end.month, 1)
         return replace(self, window_end=end or month_start)
 
+    def with_saved_scaling(self) -> "Settings":
+        """The settings for results that compare days, and so need one scaling for all of them."""
+        return replace(self, refit_scaling=False)
+
 
 DEFAULTS = Settings()

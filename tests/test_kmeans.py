@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstrata import DataError, KMeansSettings
 from shopstrata.operators import assignment, kmeans
+from shopstrata.operators.seeding import draw_points
 from tests.support import assert_settled, distances, plain_lloyd
 
 AXES = ("x", "y", "z")
@@ -36,7 +37,7 @@ def test_separate_groups_give_their_means_in_ascending_order(spark, seed):
     assert fit.spread == pytest.approx(groups.reshape(-1, 3).var(axis=0).sum() * 200)
 
 
-def test_a_table_larger_than_the_seeding_sample_is_fitted_as_well_as_by_mllib(spark):
+def test_a_large_table_with_a_hot_point_is_fitted_as_well_as_by_mllib(spark):
     scattered = blobs(30_000, 4.0).reshape(-1, 3)
     points = np.vstack([scattered, np.ones((60_000, 3))])
     rows = frame(spark, points)
@@ -49,11 +50,42 @@ def test_a_table_larger_than_the_seeding_sample_is_fitted_as_well_as_by_mllib(sp
     assert fit.cost <= 1.001 * KMeans(k=4, seed=1).fit(vectors).summary.trainingCost
 
 
-def test_each_group_gets_its_own_model_of_at_most_its_distinct_points(spark):
+def test_every_start_finds_a_tiny_distant_cluster_among_many_points(spark):
+    crowd = np.random.default_rng(0).normal(size=(200_000, 3))
+    points = kmeans.Points(frame(spark, [*crowd, [9000, 0, 0], [9001, 0, 0]]), AXES)
+    [starts] = kmeans.fit_starts(points, KMeansSettings(max_iterations=3)).values()
+    assert [start.sizes[-1] for start in starts] == [2] * 10
+
+
+def test_every_round_counts_against_the_limit(spark):
+    points = kmeans.Points(frame(spark, blobs(100, 2.0).reshape(-1, 3)), AXES)
+    hasty, settled = (kmeans.fit(points, KMeansSettings(max_iterations=n)) for n in (1, 300))
+    assert hasty.iterations == 1 < settled.iterations
+    assert hasty.cost > 1.05 * settled.cost
+
+
+def test_a_cluster_that_falls_empty_is_seeded_again(spark, monkeypatch):
+    astray = {(kmeans.UNGROUPED, 4, 0): (*map(tuple, CORNERS[:3]), (500, 500, 500))}
+    monkeypatch.setattr(kmeans, "_choose_starts", lambda *_: astray)
+    points = kmeans.Points(frame(spark, blobs(20, 0.1).reshape(-1, 3)), AXES)
+    assert kmeans.fit(points, KMeansSettings()).sizes.tolist() == [20] * 4
+
+
+def test_draws_follow_the_weights_whatever_the_partitioning(spark):
+    points = frame(spark, CORNERS, group=[""] * 4, weight=[1, 1, 1, 7])
+    models = dict.fromkeys(range(400), ("", np.empty((0, 3))))
+    one, many = (draw_points(points.repartition(n), AXES, models, 1, [0]) for n in (1, 3))
+    assert all(np.array_equal(one[model], many[model]) for model in models)
+    assert sum(drawn[0, 0] == 9 for drawn in one.values()) == pytest.approx(280, abs=35)
+
+
+@pytest.mark.parametrize("groups_per_pass", [2, 1000])
+def test_each_group_gets_its_own_model_of_at_most_its_distinct_points(spark, groups_per_pass):
     large = blobs(20, 0.3)
     points = [*large.reshape(-1, 3), [5, 5, 5], [1, 1, 1], [1, 1, 1], [2, 2, 2]]
     rows = frame(spark, points, state=["large"] * 80 + ["small"] * 3 + ["single"])
-    fits = kmeans.fit_starts(kmeans.Points(rows, AXES, "state"), KMeansSettings())
+    settings = KMeansSettings(groups_per_pass=groups_per_pass)
+    fits = kmeans.fit_starts(kmeans.Points(rows, AXES, "state"), settings)
     best = {group: kmeans.best(starts) for (group, _), starts in fits.items()}
 
     assert best["large"].centroids == pytest.approx(large.mean(axis=1))
