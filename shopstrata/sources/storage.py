@@ -1,10 +1,11 @@
 """Small control files on any file system that Spark can reach: local, HDFS or an object store."""
 
+import io
 import json
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing
-from itertools import accumulate
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
@@ -122,24 +123,32 @@ class DataFiles:
         self._files = pattern.getFileSystem(_hadoop_conf(spark))
         self._matches = self._files.globStatus(pattern) or ()
 
-    def exceed(self, size: int) -> bool:
-        """Whether they hold more than ``size`` bytes together."""
-        sizes = (self._files.getContentSummary(one.getPath()).getLength() for one in self._matches)
-        return any(total > size for total in accumulate(sizes))
+    def fingerprint(self) -> str:
+        """A digest of their paths, sizes and change times."""
+        stamps = ((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in self._statuses())
+        return sha256(json.dumps(sorted(stamps)).encode()).hexdigest()
 
-    def heads(self, size: int) -> Iterator[tuple[str, bytes]]:
-        """Lazily yield each file's path with its first ``size`` bytes, decompressed."""
+    def first_lines(self) -> Iterator[tuple[str, bytes]]:
+        """Lazily yield each file's path with its first line and that line's end, decompressed."""
+        for status in self._statuses():
+            yield str(status.getPath()), self._first_line(status.getPath())
+
+    def _statuses(self) -> Iterator[JavaObject]:
         for match in self._matches:
             for status in self._files.listStatus(match.getPath()):
-                file = status.getPath()
-                if status.isFile() and not file.getName().startswith(("_", ".")):
-                    yield file.toString(), self._head(file, size)
+                if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+                    yield status
 
-    def _head(self, file: JavaObject, size: int) -> bytes:
+    def _first_line(self, file: JavaObject) -> bytes:
         codecs = java_class(self.spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         raw, codec = self._files.open(file), codecs(_hadoop_conf(self.spark)).getCodec(file)
+        head = b""
         with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
-            return bytes(stream.readNBytes(size))
+            while chunk := stream.readNBytes(len(head) + io.DEFAULT_BUFFER_SIZE):
+                head += chunk
+                if len(lines := head.splitlines(keepends=True)) > 1:
+                    return lines[0]
+        return head
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:

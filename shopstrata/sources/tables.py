@@ -1,6 +1,7 @@
 """The marketplace's eight tables, from Parquet or from CSV exports."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import cache
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shopstrata.functions.missing import quoted
 from shopstrata.session import SKEW_HANDLING, map_concurrently, set_defaults
 from shopstrata.sources.csv_files import read_csv
 from shopstrata.sources.schemas import SCHEMAS
@@ -15,13 +17,19 @@ from shopstrata.sources.scratch import once_per_scope
 
 Tables = Mapping[str, DataFrame]
 
+_DECLARED = {name for schema in SCHEMAS.values() for name in schema.names}
+
 
 @once_per_scope
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The declared columns of the tables stored as ``<data_dir>/<table>.parquet``."""
-    return _LazyTables(
-        spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    )
+    """The tables stored as ``<data_dir>/<table>.parquet``, with further columns as in exports."""
+
+    def read(name: str) -> DataFrame:
+        rows, declared = spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name]
+        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in declared)
+        return rows.selectExpr(*typed, *map(quoted, _extra_columns(name, rows)))
+
+    return _LazyTables(spark, read)
 
 
 def write_tables(spark: SparkSession, tables: Tables, data_dir: str) -> None:
@@ -36,19 +44,36 @@ def write_tables(spark: SparkSession, tables: Tables, data_dir: str) -> None:
 
 
 def read_exports(
-    spark: SparkSession, export_dir: str, file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    export_dir: str,
+    file_names: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
 ) -> Tables:
     """The tables exported as ``<export_dir>/<table>.csv``, each a file or a folder of parts.
 
     Args:
         file_names: Names or glob patterns, by table, of the exports that are called otherwise.
+        single_line: The tables in which no value holds a line break, so that files can be split.
     """
+    paths = export_paths(export_dir, file_names)
+    return _LazyTables(
+        spark, lambda name: read_csv(spark, paths[name], SCHEMAS[name], name in single_line)
+    )
+
+
+def export_paths(export_dir: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Where each table's export lies."""
     files = {table: f"{table}.csv" for table in SCHEMAS} | dict(file_names or {})
     if len(files) > len(SCHEMAS):
         raise ValueError(f"unknown table(s): {', '.join(sorted(files.keys() - SCHEMAS.keys()))}")
-    return _LazyTables(
-        spark, lambda name: read_csv(spark, f"{export_dir}/{files[name]}", SCHEMAS[name])
-    )
+    return {table: f"{export_dir}/{file}" for table, file in files.items()}
+
+
+def with_distinct_extras(tables: Tables) -> Tables:
+    """The tables, where an undeclared column that several have is called ``<table>_<column>``."""
+    uses = Counter(name.lower() for rows in tables.values() for name in rows.columns)
+    shared = {name for name, count in uses.items() if count > 1}
+    return {table: _prefix_extras(table, rows, shared) for table, rows in tables.items()}
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
@@ -61,6 +86,15 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _extra_columns(table: str, rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.lower() not in SCHEMAS[table].names]
+
+
+def _prefix_extras(table: str, rows: DataFrame, taken: Collection[str]) -> DataFrame:
+    clashing = [name for name in _extra_columns(table, rows) if name.lower() in taken]
+    return rows.withColumnsRenamed({c: f"{table}_{c}" for c in clashing}) if clashing else rows
+
+
 class _LazyTables(Mapping[str, DataFrame]):
     """Opens a table on first use, so a report needs only the tables that it reads."""
 
@@ -69,7 +103,7 @@ class _LazyTables(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> None:
         set_defaults(spark, SKEW_HANDLING)
-        self._read = cache(read)
+        self._read = cache(lambda name: _prefix_extras(name, read(name), _DECLARED))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)

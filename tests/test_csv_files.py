@@ -35,6 +35,7 @@ def tiny_splits(spark):
 
 def test_free_text_survives_a_round_trip(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, "007", "\t", "#note", '"', '"\0', "lone\rcr", "nan", "long " * 20_000]
+    texts += ["\r\n", "\r\nouter\r\n", '"\r\n"']
     rows, path = list(enumerate([*texts, None])), str(tmp_path / "out")
     write_csv(small_table(spark, [(-1, "earlier output")], "id long, text string"), path)
     write_csv(small_table(spark, [*rows, (99, "")], "id long, text string"), path)
@@ -84,9 +85,9 @@ def test_a_value_of_the_wrong_type_fails_the_read(read_bytes):
         read_bytes(b"id,text\nseven,a\n").collect()
 
 
-def test_a_large_file_is_divided_among_tasks(read_bytes, tiny_splits):
+def test_a_file_declared_single_line_is_divided_among_tasks(read_bytes, tiny_splits):
     lines = "".join(f'{number},"say ""hi"", twice"\r\n' for number in range(200))
-    rows = read_bytes(f"id,text\r\n{lines}".encode("utf-8-sig"), split_above=1000)
+    rows = read_bytes(f"id,text\r\n{lines}".encode("utf-8-sig"), single_line=True)
     assert tuples(rows) == [(number, 'say "hi", twice') for number in range(200)]
     assert rows.select(F.spark_partition_id()).distinct().count() > 5
 
@@ -94,10 +95,32 @@ def test_a_large_file_is_divided_among_tasks(read_bytes, tiny_splits):
 def test_a_large_file_with_one_line_break_in_a_value_stays_intact(read_bytes, tiny_splits):
     texts = ["plain"] * 300 + ["looks like\n7,another row"]
     lines = "".join(f'{number},"{text}"\n' for number, text in enumerate(texts))
-    rows = read_bytes(f"id,text\n{lines}".encode(), split_above=1000)
+    rows = read_bytes(f"id,text\n{lines}".encode())
     assert tuples(rows) == list(enumerate(texts))
 
 
+@pytest.mark.parametrize("header_end", [b"\n", b"\r\n"])
+def test_mixed_line_ends_never_corrupt_a_value(read_bytes, header_end):
+    content = b"id,text" + header_end + b'1,a\r\n2,b\n3,"c"\r\n4,\r\n'
+    rows = read_bytes(content, single_line=True)
+    assert tuples(rows) == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
+    with pytest.raises(Exception, match=r"rows\.csv"):
+        read_bytes(content).collect()
+
+
+@pytest.mark.parametrize("rows", [1, 2000])
+def test_a_line_of_spaces_fails_the_read_at_any_size(read_bytes, tiny_splits, rows):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_bytes(b"id,text\n" + b"1,a\n" * rows + b"   \n2,b\n").collect()
+
+
+def test_a_very_long_header_is_read_to_its_end(read_bytes):
+    extras = [letter * 9000 for letter in "abcdefgh"]
+    rows = read_bytes(f"{','.join(extras)},text,id\n{',' * 8}a,1\n".encode())
+    assert rows.columns == ["id", "text", *extras]
+    assert tuples(rows.select("id", "text")) == [(1, "a")]
+
+
 def test_exports_may_have_other_names(spark, tmp_path):
     header = "product_category_name,product_category_name_english\n"
     (tmp_path / "names-1.csv").write_text(f"{header}livros,books\n")
