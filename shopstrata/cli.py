@@ -47,15 +47,13 @@ def _train(options: Namespace) -> None:
 def _score(options: Namespace) -> None:
     settings, target = _settings(options), _target(options)
     spark = build_session("shopstrata-scoring")
-    run = run_scoring(
-        spark, _locations(options), target, settings, options.run_id, options.refit_scaling
-    )
-    _print_summary(run)
+    _print_summary(run_scoring(spark, _locations(options), target, settings, options.run_id))
 
 
 def _ingest(options: Namespace) -> None:
     spark = build_session("shopstrata-ingest")
-    write_tables(spark, read_exports(spark, options.exports, dict(options.file)), options.tables)
+    tables = read_exports(spark, options.exports, dict(options.file), options.single_line)
+    write_tables(spark, tables, options.tables)
 
 
 def _query(options: Namespace) -> None:
@@ -91,7 +89,8 @@ def _print_summary(run: Run) -> None:
 
 
 def _locations(options: Namespace) -> Locations:
-    return Locations(options.exports, options.stages, options.model, dict(options.file))
+    folders = options.exports, options.stages, options.model
+    return Locations(*folders, dict(options.file), options.single_line)
 
 
 def _settings(options: Namespace) -> Settings:
@@ -102,6 +101,7 @@ def _settings(options: Namespace) -> Settings:
             fill_milestones=not options.no_fill,
             spend_cap=options.spend_cap,
             strict=options.strict,
+            refit_scaling=options.refit_scaling,
             kmeans=KMeansSettings(options.clusters, options.starts, seed=options.seed),
         )
     except ValueError as error:
@@ -133,7 +133,6 @@ def _parser() -> ArgumentParser:
     add("--database", type=Path, help="JSON file with the JDBC url and connection properties")
     add("--sales-table", default=Target.sales_table, help="default: %(default)s")
     add("--customer-table", default=Target.customer_table, help="default: %(default)s")
-    add("--refit-scaling", action="store_true", help="scale on today's customers, not as trained")
 
     ingest = commands.add_parser("ingest", parents=[exports], help="store the exports as Parquet")
     ingest.set_defaults(command=_ingest)
@@ -174,6 +173,14 @@ def _export_options() -> ArgumentParser:
         metavar="TABLE=NAME",
         help="name of an export that is not called <table>.csv; may be repeated",
     )
+    add(
+        "--single-line",
+        nargs="+",
+        choices=SCHEMAS,
+        default=[],
+        metavar="TABLE",
+        help="exports with no line break inside a value; their files are split among tasks",
+    )
     return parser
 
 
@@ -200,6 +207,9 @@ def _rule_options() -> ArgumentParser:
         rules.add_argument(flag, type=kind, default=default, help=f"{meaning}; default: {default}")
     rules.add_argument("--no-fill", action="store_true", help="drop sales that lack a milestone")
     rules.add_argument("--strict", action="store_true", help="fail on invalid times and zero spend")
+    rules.add_argument(
+        "--refit-scaling", action="store_true", help="scale on today's customers, not as trained"
+    )
     return parser
 
 

@@ -12,6 +12,7 @@ from shopstrata.errors import ModelError
 from shopstrata.operators.assignment import nearest, squared_distances
 from shopstrata.operators.kmeans import Clustering
 from shopstrata.operators.scaling import FEATURES, Z_COLUMNS, Scaling
+from shopstrata.settings import Settings
 from shopstrata.sources.storage import Journal
 from shopstrata.sources.tables import small_table
 
@@ -75,6 +76,10 @@ class SegmentModel:
         """The model and its feature order as plain values for JSON."""
         return {"features": FEATURES, **asdict(self)}
 
+    def scaling_under(self, settings: Settings) -> Scaling | None:
+        """The scaling that jobs, steps and reports all apply; None if it is to be fitted anew."""
+        return None if settings.refit_scaling else self.scaling
+
     def predict(self, features: DataFrame) -> DataFrame:
         """Add the nearest centroid as ``k_cluster``, and the Euclidean ``distance`` to it."""
         distances = squared_distances(Z_COLUMNS, self.centroids)
@@ -141,27 +146,27 @@ def load_model(spark: SparkSession, model_dir: str) -> SegmentModel:
     Raises:
         ModelError: If there is none, or it is incomplete or made for other features.
     """
-    return SegmentModel.from_dict(_current(spark, model_dir))
+    saved = model_versions(spark, model_dir).current()
+    if saved is None:
+        raise ModelError(f"no model has been saved in {model_dir}; run the training job first")
+    return SegmentModel.from_dict(saved)
 
 
 def save_group_models(
     spark: SparkSession, model_dir: str, models: Mapping[str, SegmentModel]
 ) -> None:
-    """Save one model per group, such as per state, as a single version."""
+    """Save one model per group, such as per state, as one version beside the main model."""
     groups = {group: model.to_dict() for group, model in models.items()}
-    model_versions(spark, model_dir).append({"groups": groups})
+    _group_versions(spark, model_dir).append(groups)
 
 
 def load_group_models(spark: SparkSession, model_dir: str) -> dict[str, SegmentModel]:
     """The inverse of ``save_group_models``."""
-    groups = _current(spark, model_dir).get("groups")
+    groups = _group_versions(spark, model_dir).current()
     if groups is None:
-        raise ModelError(f"the model in {model_dir} is not divided by group")
+        raise ModelError(f"no group models have been saved in {model_dir}")
     return {group: SegmentModel.from_dict(saved) for group, saved in groups.items()}
 
 
-def _current(spark: SparkSession, model_dir: str) -> dict[str, Any]:
-    saved = model_versions(spark, model_dir).current()
-    if saved is None:
-        raise ModelError(f"no model has been saved in {model_dir}; run the training job first")
-    return saved
+def _group_versions(spark: SparkSession, model_dir: str) -> Journal:
+    return Journal(spark, f"{model_dir}/group-versions")

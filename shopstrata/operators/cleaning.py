@@ -1,8 +1,8 @@
 """From the wide sales table to cleaned sales with delivery, review and volume features."""
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -46,54 +46,85 @@ class CleaningReport:
     """What cleaning saw.
 
     Attributes:
-        invalid_times: Wide rows whose text is not a valid time, per column that has any.
+        invalid_times: Rows whose text is not a valid time, per column that has any.
         window_rows: Rows left after the purchase date filter.
         window_columns: Their columns, the purchase month included.
         median_gaps: The seconds that filled each kind of gap.
+        dropped_for_missing: Per column that lacks values after the fills, the rows this removes.
+            None as long as the rows have not been computed.
     """
 
     invalid_times: Mapping[str, int]
     window_rows: int
     window_columns: int
     median_gaps: Mapping[str, float | None]
+    dropped_for_missing: Mapping[str, int] | None = None
+
+    def announce(self, settings: Settings) -> None:
+        """Log the findings. In strict mode, invalid times raise ``DataError`` instead."""
+        if self.invalid_times and settings.strict:
+            raise DataError(f"invalid time text, in rows per column: {self.invalid_times}")
+        if self.invalid_times:
+            log.warning("invalid times taken as missing, rows per column: %s", self.invalid_times)
+        log.info("in the window: %d rows, %d columns", self.window_rows, self.window_columns)
 
 
 def clean_sales(
-    wide: DataFrame, settings: Settings = DEFAULTS, *, is_stored: bool = False
+    wide: DataFrame,
+    settings: Settings = DEFAULTS,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> tuple[DataFrame, CleaningReport]:
     """Parse times, keep the purchase window, fill milestones, drop incomplete rows, add features.
 
-    The medians are taken over the window's rows before any is dropped, so the rows are needed
-    twice. If ``wide`` ``is_stored``, it is read again and only its milestones are copied to scratch
-    space; otherwise the whole rows are, so that its joins run once.
+    The medians are taken over the window's rows before any is dropped, so ``wide`` is read twice,
+    the first time only for its times. It should be a stored table; to start from the source tables,
+    use ``cleaned_sales``. The result is what ``store`` returns after writing the rows.
 
     Raises:
         DataError: In strict mode, if any time text is invalid.
     """
     was_given = {f"_had_{name}": F.isnotnull(name) for name in TIME_COLUMNS}
-    parsed = parse_times(wide.withColumns(was_given))
+    times = parse_times(wide.select(*TIME_COLUMNS).withColumns(was_given))
     tally = Tally(
         window_rows=F.count_if(in_window(settings)),
         **{name: F.expr(f"count_if(_had_{name} AND {name} IS NULL)") for name in TIME_COLUMNS},
     )
-    windowed = tally.watch(parsed).where(in_window(settings)).drop(*was_given)
-    copied = materialize(windowed.select(PURCHASED, *MILESTONES) if is_stored else windowed)
-    kept = parse_times(wide).where(in_window(settings)) if is_stored else copied
-    kept = kept.withColumn("month_order", month_label(PURCHASED))
-
-    counts = tally.values()
+    times = tally.watch(times).where(in_window(settings))
+    times = materialize(times.select(PURCHASED, *MILESTONES))
+    counts, windowed = tally.values(), windowed_sales(wide, settings)
     invalid = {name: counts[name] for name in TIME_COLUMNS if counts[name]}
-    if invalid and settings.strict:
-        raise DataError(f"invalid time text, in rows per column: {invalid}")
-    if invalid:
-        log.warning("invalid time text treated as missing, in rows per column: %s", invalid)
-    shape = counts["window_rows"], len(kept.columns)
-    log.info("in the purchase window: %d rows, %d columns", *shape)
+    medians = median_gaps(times) if settings.fill_milestones else {}
+    report = CleaningReport(invalid, counts["window_rows"], len(windowed.columns), medians)
+    report.announce(settings)
+
+    present = Tally(values=F.array(*(F.count(quoted(name)) for name in wide.columns)))
+    stored = store(complete_sales(present.watch(filled_sales(windowed, medians))))
+    counted = zip(wide.columns, present.values()["values"], strict=True)
+    missing = {name: report.window_rows - n for name, n in counted if n < report.window_rows}
+    if missing:
+        log.warning("sales dropped for a missing value, in rows per column: %s", missing)
+    return stored, replace(report, dropped_for_missing=missing)
+
+
+def windowed_sales(wide: DataFrame, settings: Settings) -> DataFrame:
+    """The wide rows of the purchase window, with parsed times and their month."""
+    kept = parse_times(wide).where(in_window(settings))
+    return kept.withColumn("month_order", month_label(PURCHASED))
+
+
+def filled_sales(windowed: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
+    """The rows with their milestones filled, or unchanged if no medians were taken."""
+    return fill_milestones(windowed, medians) if medians else windowed
+
 
-    medians = median_gaps(copied) if settings.fill_milestones else {}
-    filled = fill_milestones(kept, medians) if medians else kept
-    complete = filled.na.drop(subset=list(map(quoted, kept.columns)))
-    return _with_features(complete), CleaningReport(invalid, *shape, medians)
+def complete_sales(filled: DataFrame) -> DataFrame:
+    """The rows that lack no value, with whole counts, durations and volume."""
+    # One test per column: each can move below a join. A single test over all of them, as in
+    # na.drop, makes the optimizer derive a constraint for every subset of the columns.
+    complete = filled.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in filled.columns))
+    truncated = complete.withColumns({name: F.col(name).cast("bigint") for name in WHOLE_NUMBERS})
+    timed = with_durations(truncated, ORDER_DURATIONS + REVIEW_DURATIONS)
+    return timed.withColumn("product_volume", product_volume())
 
 
 def parse_times(rows: DataFrame) -> DataFrame:
@@ -127,11 +158,5 @@ def product_volume() -> Column:
     return F.expr("nanvl(product_length_cm * product_height_cm * product_width_cm, NULL)")
 
 
-def _with_features(complete: DataFrame) -> DataFrame:
-    truncated = complete.withColumns({name: F.col(name).cast("bigint") for name in WHOLE_NUMBERS})
-    timed = with_durations(truncated, ORDER_DURATIONS + REVIEW_DURATIONS)
-    return timed.withColumn("product_volume", product_volume())
-
-
 def _is_time_text(field: StructField) -> bool:
     return field.name in TIME_COLUMNS and isinstance(field.dataType, StringType)

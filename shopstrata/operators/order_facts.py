@@ -9,13 +9,20 @@ keys and counts instead of 38 columns, and an order with many rows shrinks befor
 from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators import rfm
-from shopstrata.operators.cleaning import ORDER_DURATIONS, is_complete, parse_times, with_durations
-from shopstrata.operators.milestones import fill_milestones, median_gaps
+from shopstrata.operators.cleaning import (
+    ORDER_DURATIONS,
+    filled_sales,
+    is_complete,
+    parse_times,
+    with_durations,
+)
+from shopstrata.operators.milestones import median_gaps
 from shopstrata.operators.purchases import distinct_items, order_amounts
 from shopstrata.settings import Settings
 from shopstrata.sources.schemas import (
@@ -25,6 +32,7 @@ from shopstrata.sources.schemas import (
     ESTIMATED,
     MILESTONES,
     PURCHASED,
+    SCHEMAS,
 )
 from shopstrata.sources.scratch import Tally, materialize, once_per_scope
 from shopstrata.sources.tables import Tables
@@ -32,6 +40,14 @@ from shopstrata.sources.tables import Tables
 _BASICS = ("order_id", CUSTOMER, PURCHASED, "sales_rows", "sales_value")
 
 
+class FilledOrders(NamedTuple):
+    """The cleaned orders, the median gaps that filled them, and the window's count of wide rows."""
+
+    rows: DataFrame
+    medians: Mapping[str, float | None]
+    wide_rows: int
+
+
 def order_facts(tables: Tables) -> DataFrame:
     """One row per order, with parsed times, its customer's columns and what its rows match.
 
@@ -61,12 +77,16 @@ def order_facts(tables: Tables) -> DataFrame:
     )
 
 
-def windowed_orders(tables: Tables, settings: Settings) -> DataFrame:
-    """The ``order_facts`` of orders that have wide rows inside the purchase window."""
+def within(tables: Tables, settings: Settings) -> Tables:
+    """The tables without the orders that were certainly bought outside the purchase window."""
     # Valid times sort as their text does, and a filter on the text reaches the file scan.
     bounds = (bound.isoformat(" ") for bound in (settings.window_start, settings.window_end))
-    orders = tables["shop_orders"].where(F.col(PURCHASED).between(*bounds))
-    facts = order_facts({**tables, "shop_orders": orders})
+    return {**tables, "shop_orders": tables["shop_orders"].where(F.col(PURCHASED).between(*bounds))}
+
+
+def windowed_orders(tables: Tables, settings: Settings) -> DataFrame:
+    """The ``order_facts`` of orders that have wide rows inside the purchase window."""
+    facts = order_facts(within(tables, settings))
     return facts.where(f"{PURCHASED} IS NOT NULL AND wide_rows > 0")
 
 
@@ -106,14 +126,19 @@ def cleaned_orders(tables: Tables, settings: Settings, *columns: str) -> DataFra
 
 
 @once_per_scope
+def filled_orders(tables: Tables, settings: Settings) -> FilledOrders:
+    """Take the median gaps from orders weighted by their wide rows, and fill the milestones."""
+    tally = Tally(wide_rows=F.zeroifnull(F.sum("wide_rows")))
+    orders = windowed_orders(tables, settings).select(*_BASICS, *MILESTONES, ESTIMATED, "wide_rows")
+    orders = materialize(tally.watch(orders))
+    medians = median_gaps(orders, "wide_rows") if settings.fill_milestones else {}
+    complete = filled_sales(orders, medians).where("sales_rows > 0").na.drop(subset=MILESTONES)
+    return FilledOrders(complete, medians, **tally.values())
+
+
 def timed_orders(tables: Tables, settings: Settings) -> DataFrame:
     """As ``cleaned_orders``, with filled milestones and the four order durations."""
-    orders = windowed_orders(tables, settings)
-    orders = materialize(orders.select(*_BASICS, *MILESTONES, ESTIMATED, "wide_rows"))
-    if settings.fill_milestones:
-        orders = fill_milestones(orders, median_gaps(orders, "wide_rows"))
-    complete = orders.where("sales_rows > 0").na.drop(subset=MILESTONES)
-    return with_durations(complete, ORDER_DURATIONS)
+    return with_durations(filled_orders(tables, settings).rows, ORDER_DURATIONS)
 
 
 def measure_orders(orders: DataFrame, details: Mapping[str, Column] | None = None) -> DataFrame:
@@ -135,7 +160,8 @@ def cleaned_items(tables: Tables) -> DataFrame:
 
 def cleaned_payments(tables: Tables) -> DataFrame:
     """Each complete payment once."""
-    return _complete_rows(tables["order_payments"]).distinct()
+    complete = _complete_rows(tables["order_payments"])
+    return complete.select(*SCHEMAS["order_payments"].names).distinct()
 
 
 def cleaned_amounts(tables: Tables) -> DataFrame:
@@ -145,7 +171,8 @@ def cleaned_amounts(tables: Tables) -> DataFrame:
 
 def cleaned_reviews(tables: Tables) -> DataFrame:
     """The complete review rows, repeats included, with parsed times and without comments."""
-    return parse_times(_complete_rows(tables["order_reviews"].drop(*COMMENTS)))
+    declared = (name for name in SCHEMAS["order_reviews"].names if name not in COMMENTS)
+    return parse_times(_complete_rows(tables["order_reviews"].drop(*COMMENTS)).select(*declared))
 
 
 def _store_cleaned(

@@ -55,8 +55,9 @@ class Segmentation:
 
     @cached_property
     def scaling(self) -> Scaling:
-        """The model's scaling or, without one, a scaling fitted on the retained customers."""
-        return self.model.scaling or fit_scaling(self.retained, self.settings.strict).scaling
+        """The model's scaling if it applies, or else one fitted on the retained customers."""
+        saved = self.model.scaling_under(self.settings)
+        return saved or fit_scaling(self.retained, self.settings.strict).scaling
 
     @cached_property
     def features(self) -> DataFrame:

@@ -20,9 +20,9 @@ from shopstrata.model import (
     load_model,
     save_model,
 )
-from shopstrata.operators import kmeans, rfm
-from shopstrata.operators.cleaning import clean_sales
+from shopstrata.operators import kmeans
 from shopstrata.operators.joins import wide_sales
+from shopstrata.operators.sales import cleaned_sales
 from shopstrata.operators.scaling import Z_COLUMNS, can_be_scaled
 from shopstrata.plans.segmentation import Segmentation
 from shopstrata.settings import DEFAULTS, Settings
@@ -57,8 +57,7 @@ def prepare_sales(
     """
     output = output or scratch_path(spark, "cleaned-sales")
     with scratch_scope(spark):
-        cleaned, _ = clean_sales(wide_sales(read_tables(spark, data_dir)), settings)
-        return materialize(cleaned, output)
+        return materialize(cleaned_sales(read_tables(spark, data_dir), settings).rows, output)
 
 
 def score_customers(
@@ -126,11 +125,12 @@ def assign_segments(
     model_dir: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Label scored customers with a saved model's clusters, scaling on today's data; write CSV.
+    """Label scored customers with a saved model's clusters, as the daily job does; write CSV.
 
     Each customer gets the nearest centroid. Those above the spend cap or without spend get no row.
+    Features are scaled on today's data if the model has no scaling, or with ``refit_scaling``.
     """
-    model = replace(_load(spark, model_dir, STARTER_MODEL), scaling=None)
+    model = _load(spark, model_dir, STARTER_MODEL)
     labelled = Segmentation.read(spark, data_dir, settings, model).labelled_customers
     write_csv(labelled, output or scratch_path(spark, "labelled-customers"))
     return labelled
@@ -143,7 +143,7 @@ def assign_with_saved_scaling(
     model = _load(spark, model_dir, replace(STARTER_MODEL, scaling=STARTER_SCALING))
     if model.scaling is None:
         raise ModelError(f"the model in {model_dir} was saved without its scaling")
-    clusters = Segmentation.read(spark, data_dir, settings, model).clusters
+    clusters = Segmentation.read(spark, data_dir, settings.with_saved_scaling(), model).clusters
     return clusters.select(CUSTOMER, *Z_COLUMNS, "k_cluster", "distance")
 
 
@@ -159,9 +159,9 @@ def label_sales(
     This lets any sales figure be broken down by cluster. The sales of customers without a cluster
     are left out.
     """
-    model = replace(_load(spark, model_dir, STARTER_MODEL), scaling=None)
-    cleaned, _ = clean_sales(wide_sales(read_tables(spark, data_dir)), settings)
-    labelled = Segmentation(rfm.measure(rfm.totals(cleaned)), settings, model).label(cleaned)
+    model = _load(spark, model_dir, STARTER_MODEL)
+    sales = cleaned_sales(read_tables(spark, data_dir), settings)
+    labelled = materialize(Segmentation(sales.measures(), settings, model).label(sales.rows))
     write_csv(labelled, output or scratch_path(spark, "labelled-sales"))
     return labelled
 
@@ -180,7 +180,7 @@ def train_then_score(
     """
     training = Segmentation.read(spark, data_dir, settings.until(trained_at))
     model = _saved_and_loaded(spark, training.fit(), model_dir)
-    labelled = Segmentation.read(spark, data_dir, settings, model).clusters
+    labelled = Segmentation.read(spark, data_dir, settings.with_saved_scaling(), model).clusters
 
     seen = training.features.select(CUSTOMER, F.lit(True).alias("seen"))
     return (

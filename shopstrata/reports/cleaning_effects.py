@@ -6,6 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.errors import DataError
 from shopstrata.functions.numbers import money, money_sum
 from shopstrata.operators import order_facts as facts
 from shopstrata.operators.cleaning import in_window, is_present, parse_times
@@ -17,7 +18,7 @@ from shopstrata.session import map_concurrently
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.schemas import COMMENTS, CUSTOMER, MILESTONES, PURCHASED
 from shopstrata.sources.scratch import Tally, materialize
-from shopstrata.sources.tables import read_tables, small_table
+from shopstrata.sources.tables import read_tables, small_table, with_distinct_extras
 
 
 def stage_row_counts(
@@ -70,9 +71,12 @@ def missing_value_profile(
 
     Each source row is reduced to its keys and one bit per missing column before the joins.
     """
-    sources = {name: rows.drop(*COMMENTS) for name, rows in read_tables(spark, data_dir).items()}
+    tables = with_distinct_extras(facts.within(read_tables(spark, data_dir), settings))
+    sources = {name: rows.drop(*COMMENTS) for name, rows in tables.items()}
     sources["shop_orders"] = parse_times(sources["shop_orders"]).where(in_window(settings))
     columns = dict.fromkeys(column for rows in sources.values() for column in rows.columns)
+    if len(columns) > 63:
+        raise DataError(f"{len(columns)} columns do not fit the profile's 63-bit masks")
     bit = {column: 1 << place for place, column in enumerate(columns)}
     keys = {"order_id", "customer_id", "product_id", "seller_id", "product_category_name"}
 

@@ -249,7 +249,7 @@ def cluster_migration(
     now = Segmentation(facts.measure_orders(orders), settings, model)
     earlier = orders.where(F.col(PURCHASED) <= time_literal(settings.until(since).window_end))
     same_model = replace(model, scaling=now.scaling)
-    before = Segmentation(facts.measure_orders(earlier), settings, same_model)
+    before = Segmentation(facts.measure_orders(earlier), settings.with_saved_scaling(), same_model)
     moves = (
         before.clusters.selectExpr(CUSTOMER, "k_cluster AS from_cluster")
         .join(now.clusters.selectExpr(CUSTOMER, "k_cluster AS to_cluster"), CUSTOMER, "full")

@@ -3,11 +3,20 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shopstrata.session import build_session
 from tests.marketplace import odd_marketplace
+from tests.support import recording_plans
 
-pytest.register_assert_rewrite("tests.support")
+
+@pytest.fixture(scope="session", autouse=True)
+def recorded_writes():
+    """Let tests see the plans behind stored tables."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "jdbc"):
+            patch.setattr(DataFrameWriter, name, recording_plans(getattr(DataFrameWriter, name)))
+        yield
 
 
 @pytest.fixture(scope="session")

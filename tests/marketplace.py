@@ -86,7 +86,7 @@ class Marketplace:
     def export(self, folder):
         for name, rows in self.rows.items():
             with (Path(folder) / f"{name}.csv").open("w", encoding="utf-8", newline="") as file:
-                writer = csv.DictWriter(file, SCHEMAS[name].names[::-1])
+                writer = csv.DictWriter(file, list(rows[0] if rows else SCHEMAS[name].names)[::-1])
                 writer.writeheader()
                 writer.writerows(rows)
         return str(folder)

@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,12 +14,42 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from shopstrata.definitions import sql_definition
 from shopstrata.model import CENTROID_COLUMNS
 from shopstrata.sources.database import Database
 from shopstrata.sources.storage import java_class
 
+_written_plans: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    utilities = java_class(rows.sparkSession, "PythonSQLUtils")
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def recording_plans(write: Callable) -> Callable:
+    """Wrap a method of ``DataFrameWriter`` so that ``written_plans`` sees what it writes."""
+
+    def recorded(writer: DataFrameWriter, *args, **kwargs):
+        if (plans := _written_plans.get()) is not None:
+            plans.append(plan_of(writer._df))
+        return write(writer, *args, **kwargs)
+
+    return recorded
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all tables that the block writes, intermediate ones included."""
+    token = _written_plans.set(plans := [])
+    try:
+        yield plans
+    finally:
+        _written_plans.reset(token)
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a folder's Parquet tables."""

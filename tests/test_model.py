@@ -1,12 +1,14 @@
 """Saving and loading models."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
-from shopstrata import ModelError
+from shopstrata import ModelError, Settings
 from shopstrata.model import (
     STARTER_MODEL,
+    STARTER_SCALING,
     SegmentModel,
     load_group_models,
     load_model,
@@ -16,6 +18,10 @@ from shopstrata.model import (
 )
 from shopstrata.operators.scaling import Scaling
 from shopstrata.plans import steps
+from shopstrata.reports.clusters import cluster_profiles
+from shopstrata.sources.schemas import CUSTOMER
+from shopstrata.sources.scratch import scratch_scope
+from tests.support import defined, tuples
 
 FITTED = SegmentModel(
     centroids=((0.1 + 0.2, -1e-300, 1 / 3), (1.0, 2.0, 3.0)),
@@ -46,6 +52,27 @@ def test_group_models_are_saved_as_one(spark, tmp_path):
         load_model(spark, str(tmp_path))
 
 
+def test_group_models_leave_the_main_model_in_use(spark, tmp_path):
+    save_model(spark, str(tmp_path), FITTED)
+    save_group_models(spark, str(tmp_path), {"AA": STARTER_MODEL})
+    assert load_model(spark, str(tmp_path)) == FITTED
+
+
+@pytest.mark.parametrize(
+    ("refit", "definition"), [(False, "assign_with_saved_scaling"), (True, "assign_segments")]
+)
+def test_steps_and_reports_scale_alike(spark, odd_dir, tmp_path, refit, definition):
+    model, folder = replace(STARTER_MODEL, scaling=STARTER_SCALING), str(tmp_path)
+    save_model(spark, folder, model)
+    given = spark, odd_dir, Settings(refit_scaling=refit)
+    sizes = sorted(Counter(defined(odd_dir, definition)["k_cluster"].to_pylist()).items())
+    with scratch_scope(spark):
+        assert tuples(cluster_profiles(*given, model).select("k_cluster", "customers")) == sizes
+        for step in (steps.assign_segments, steps.label_sales):
+            labels = step(*given, folder).select(CUSTOMER, "k_cluster").distinct()
+            assert tuples(labels.groupBy("k_cluster").count()) == sizes
+
+
 @pytest.mark.parametrize(
     "damage",
     [

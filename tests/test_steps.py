@@ -7,8 +7,8 @@ import pytest
 from shopstrata import DataError, Settings
 from shopstrata.plans import steps
 from shopstrata.sources.csv_files import read_csv
-from shopstrata.sources.schemas import CUSTOMER
-from tests.support import assert_same_rows, defined, tuples
+from shopstrata.sources.schemas import CUSTOMER, PURCHASED
+from tests.support import assert_same_rows, defined, plan_of, tuples, written_plans
 
 
 @pytest.mark.parametrize("step", [steps.assign_segments, steps.label_sales])
@@ -19,6 +19,22 @@ def test_labels_replace_the_last_csv_output(spark, odd_dir, tmp_path, step):
     assert_same_rows(written, defined(odd_dir, step.__name__))
 
 
+@pytest.mark.parametrize("step", [steps.prepare_sales, steps.label_sales])
+def test_only_the_window_is_joined_and_wide_rows_are_joined_once(spark, odd_dir, step):
+    with written_plans() as plans:
+        plans.append(plan_of(step(spark, odd_dir)))
+    joins = [plan for plan in plans if "Join" in plan]
+    assert sum("seller_city" in plan and "product_volume" in plan for plan in joins) == 1
+    for plan in joins:
+        assert f"GreaterThanOrEqual({PURCHASED},2017-01-01 00:00:00)" in plan
+        assert f"LessThanOrEqual({PURCHASED},2018-08-31 00:00:00)" in plan
+
+
+def test_strict_cleaning_sees_invalid_purchase_times_that_the_window_skips(spark, odd_dir):
+    with pytest.raises(DataError, match=PURCHASED):
+        steps.prepare_sales(spark, odd_dir, Settings(strict=True))
+
+
 def test_scaling_lists_who_was_set_aside_and_keeps_its_parameters(spark, odd_dir, tmp_path):
     with pytest.raises(DataError, match="cannot be scaled"):
         steps.scale_features(spark, odd_dir, Settings(strict=True), str(tmp_path))
