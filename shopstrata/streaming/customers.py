@@ -13,7 +13,7 @@ from shopstrata.operators.purchases import purchases
 from shopstrata.plans.segmentation import Segmentation
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.schemas import CUSTOMER, PURCHASED
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import materialize, scratch_scope
 from shopstrata.streaming.job import StreamJob, first_arrivals
 
 
@@ -47,9 +47,10 @@ class CentroidUpdates(StreamJob):
     """Lets a monthly model's centroids follow the customers as new sales change their features.
 
     New sales move their own customers and age everyone else, so centroids cannot be updated from
-    the batch alone. Each batch is merged into the customers' totals, and the centroids then take a
-    few K-Means iterations over all customers. Scaling and cluster numbers stay fixed. Every update
-    is saved in ``model_dir``, which the daily job can use as its model.
+    the batch alone. A batch is therefore only merged into the customers' totals. At a stated
+    interval, and when the job has caught up, the centroids take a few K-Means iterations over all
+    customers. Scaling and cluster numbers stay fixed. Every update is saved in ``model_dir``, which
+    the daily job can use as its model.
     """
 
     @property
@@ -64,6 +65,7 @@ class CentroidUpdates(StreamJob):
         model: SegmentModel,
         settings: Settings = DEFAULTS,
         iterations: int = 1,
+        batches_per_update: int = 24,
     ) -> Self:
         """Start adapting. ``history`` and ``model`` are used on the first start only.
 
@@ -71,7 +73,8 @@ class CentroidUpdates(StreamJob):
             sales: The stream of new cleaned sales.
             history: The cleaned sales that came before it.
             model: The model fitted on that history, with its scaling.
-            iterations: The most K-Means iterations per batch.
+            iterations: The most K-Means iterations per update.
+            batches_per_update: How many batches are merged between two updates.
         """
         if model.scaling is None:
             raise ModelError("centroids can only be adapted under the scaling of their fit")
@@ -81,18 +84,20 @@ class CentroidUpdates(StreamJob):
         if not versions.length():
             versions.append(model.to_dict() | {"batch": -1})
         steps = replace(settings.kmeans, max_iterations=iterations)
+        self._settings = replace(settings.with_saved_scaling(), kmeans=steps)
 
-        def adapt(rows: DataFrame, batch: int) -> None:
-            saved = versions.current()
-            if batch > saved["batch"]:
-                table.merge(batch, rfm.totals(rows))
-                current = SegmentModel.from_dict(saved)
-                points = Segmentation(_with_recency(table.read()), settings, current).points
-                moved = kmeans.warm_start(points, current.centroids, steps)
-                adapted = SegmentModel.fitted(moved, current.scaling)
-                versions.append(adapted.to_dict() | {"batch": batch})
-
-        self._each_batch("customers", sales, adapt)
+        def merge(rows: DataFrame, batch: int) -> None:
+            table.merge(batch, rfm.totals(rows))
+            self._update(after_batches=batches_per_update)
+
+        self._each_batch("customers", sales, merge)
+        return self
+
+    def wait(self) -> Self:
+        """Block until the job ends, then bring the centroids up to date."""
+        super().wait()
+        with scratch_scope(self.spark):
+            self._update(after_batches=1)
         return self
 
     def result(self) -> DataFrame:
@@ -102,6 +107,18 @@ class CentroidUpdates(StreamJob):
         clusters = load_model(self.spark, self.model_dir).moves_table(self.spark, monthly)
         return clusters.withColumn("updates", F.lit(versions.length() - 1))
 
+    def _update(self, after_batches: int) -> None:
+        """Move the centroids if at least so many batches have been merged since they last moved."""
+        versions = model_versions(self.spark, self.model_dir)
+        table = self._merged_table("customers", _combine_totals)
+        saved, batch = versions.current(), table.position()
+        if batch - saved["batch"] >= after_batches:
+            current = SegmentModel.from_dict(saved)
+            points = Segmentation(_with_recency(table.read()), self._settings, current).points
+            moved = kmeans.warm_start(points, current.centroids, self._settings.kmeans)
+            adapted = SegmentModel.fitted(moved, current.scaling)
+            versions.append(adapted.to_dict() | {"batch": batch})
+
 
 def _combine_totals(totals: DataFrame) -> DataFrame:
     return rfm.totals(totals, time="last_purchase", amount="monetary", weight="frequency")

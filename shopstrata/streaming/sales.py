@@ -1,5 +1,6 @@
 """Sales rows assembled from the order, item and payment streams."""
 
+from bisect import bisect_left
 from functools import partial, reduce
 from typing import Self
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.times import parse_time
 from shopstrata.sources.schemas import CATEGORY, PURCHASED
 from shopstrata.sources.scratch import materialize
+from shopstrata.sources.storage import Folder
 from shopstrata.streaming.job import StreamJob
 
 _PARTS = {
@@ -35,7 +37,7 @@ class SalesRows(StreamJob):
     A partner may come at any time, so no part can ever be forgotten. A stream-stream join would
     hold them all in the state store, where one large order cannot be split. The parts are kept as
     narrow Parquet files instead, and the state holds only when each order was first seen. A batch
-    therefore reads back no further than its own orders reach.
+    therefore opens no earlier batch than the first that one of its own orders came in.
     """
 
     def start(
@@ -59,7 +61,7 @@ class SalesRows(StreamJob):
         touched = parts.groupBy("order_id").agg(F.min("seen").alias("first_seen"))
 
         def append(arrived: DataFrame, batch: int) -> None:
-            completed = self._completed(arrived.select(*touched.columns).na.drop(), batch)
+            completed = self._completed(arrived, batch)
             sales = completed.join(catalogue, "product_id").select(*_SALES_COLUMNS)
             sales.write.parquet(self._batch_path("sales", batch), mode="overwrite")
 
@@ -70,11 +72,26 @@ class SalesRows(StreamJob):
         """One row per order, item and payment seen so far."""
         return self._appended("sales").drop("batch")
 
-    def _completed(self, touched: DataFrame, batch: int) -> DataFrame:
+    def _first_needed(self, arrived: DataFrame, batch: int) -> int:
+        """Record this batch's time, and find the first batch that holds one of its orders."""
+        now, since = arrived.agg(F.max("seen"), F.min("first_seen")).first()
+        times = Folder(self.spark, f"{self.folder}/batch-times")
+
+        def time_of(number: int) -> int:
+            return times.read_json(f"{number}.json") if number >= 0 else 0
+
+        if not times.exists(f"{batch}.json"):
+            # Recorded times never fall, even if the clock does, so they can be bisected.
+            times.create_json(f"{batch}.json", max(now or 0, time_of(batch - 1)))
+        return batch if since is None else bisect_left(range(batch), since, key=time_of)
+
+    def _completed(self, arrived: DataFrame, batch: int) -> DataFrame:
         """The touched orders' combinations whose last part first came in this batch."""
-        since = touched.agg(F.min("first_seen")).first()[0]
-        recent = self._appended("parts").where(F.col("seen") >= F.lit(since))
-        related = recent.join(touched, "order_id", "left_semi")
+        needed = range(self._first_needed(arrived, batch), batch + 1)
+        reader = self.spark.read.schema(arrived.schema).option("basePath", f"{self.folder}/parts")
+        recent = reader.parquet(*(self._batch_path("parts", number) for number in needed))
+        touched = arrived.where(F.isnotnull("first_seen")).select("order_id")
+        related = recent.where(F.isnotnull("seen")).join(touched, "order_id", "left_semi")
         distinct = related.groupBy(*recent.drop("seen", "first_seen", "batch").columns)
         parts = materialize(distinct.agg(F.min("batch").alias("first")))
         orders, items, payments = (

@@ -138,6 +138,20 @@ def test_a_sale_appears_once_when_its_last_part_arrives(spark, feed):
     assert seen == [[], [(1, 2)], [(1, 1), (1, 2), (2, 1), (2, 2)]]
 
 
+def test_a_batch_of_new_orders_opens_no_older_batch(spark, feed):
+    feed.shop.order("old", "buyer", NOON)
+    feed.shop.order("new", "buyer", NOON)
+    static = feed.static("products"), feed.static("category_translation")
+    for place in (0, 1):
+        # Deliberately corrupted files, made up for the test: opening one would fail the batch.
+        for file in feed.job.glob("parts/batch=*/*.parquet"):
+            file.write_bytes(b"not parquet")
+        tables = "shop_orders", "order_items", "order_payments"
+        streams = (feed.deliver(table, place) for table in tables)
+        job = SalesRows(spark, str(feed.job)).start(*streams, *static).wait()
+    assert tuples(job.result().select("order_id")) == [("new",), ("old",)]
+
+
 def test_resent_answers_are_dropped_and_unusable_ones_quarantined(spark, feed):
     feed.shop.order("order", "buyer", NOON)
     reviews = feed.shop.rows["order_reviews"]
@@ -169,15 +183,16 @@ def test_a_timely_answer_withdraws_a_reminder_however_late_it_arrives(spark, fee
     assert job.result(as_of=datetime(2018, 1, 15)).isEmpty()
 
 
-def test_centroids_follow_the_customers_after_new_sales(spark, feed, odd_dir, tmp_path):
+def test_centroids_move_once_for_several_batches_of_sales(spark, feed, odd_dir, tmp_path):
     sales = defined(odd_dir, "prepare_sales").select([CUSTOMER, PURCHASED, "payment_value"])
     columns = f"{CUSTOMER} string, {PURCHASED} timestamp_ntz, payment_value decimal(18,2)"
     sales = spark.createDataFrame(sales, columns)
     is_new = f"{PURCHASED} > TIMESTAMP_NTZ '2018-06-01'"
     history = sales.where(f"NOT {is_new}")
     model = Segmentation(rfm.measure(rfm.totals(history))).fit()
-    sales.where(is_new).write.parquet(str(tmp_path / "sales"))
-    arriving = spark.readStream.schema(sales.schema).parquet(str(tmp_path / "sales"))
+    sales.where(is_new).repartition(3).write.parquet(str(tmp_path / "sales"))
+    reader = spark.readStream.schema(sales.schema).option("maxFilesPerTrigger", 1)
+    arriving = reader.parquet(str(tmp_path / "sales"))
     for _ in range(2):
         feed.lose_last_commit()
         job = CentroidUpdates(spark, str(feed.job)).start(arriving, history, model).wait()
