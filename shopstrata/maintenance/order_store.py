@@ -1,5 +1,7 @@
 """Orders stored by purchase month, so that a late load rewrites only the months it changes."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shopstrata.functions.times import month_label, parse_time
 from shopstrata.sources.schemas import PURCHASED, SCHEMAS
 from shopstrata.sources.scratch import materialize
-from shopstrata.sources.storage import Folder
+from shopstrata.sources.storage import Folder, Journal, OwnedFolder
 
 _ORDER_COLUMNS = SCHEMAS["shop_orders"].names
 _ADDED_FIELDS = (StructField("load", StringType()), StructField("month_order", StringType()))
@@ -19,19 +21,28 @@ class MonthlyOrderStore:
 
     Orders without a valid purchase time go under ``unknown``. An order's purchase time is taken
     never to change, so an order is looked for in its own month only.
+
+    Replacing partitions is not atomic. So the new months are first staged and recorded; if the
+    replacement then stops halfway, ``read`` takes them from there and the next load finishes it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._folder = spark, Folder(spark, path)
+        self._rewrites = Journal(spark, self._folder.child("_rewrites"))
 
     def read(self) -> DataFrame:
         """The stored orders, each with the ``load`` that last changed it."""
         if not self._folder.exists("."):
             return self._spark.createDataFrame([], _SCHEMA).limit(0)
-        return self._spark.read.schema(_SCHEMA).parquet(self._folder.path)
+        stored = self._spark.read.schema(_SCHEMA).parquet(self._folder.path)
+        if unfinished := self._rewrites.current():
+            untouched = stored.where(~F.col("month_order").isin(unfinished["months"]))
+            return untouched.unionByName(self._staged(unfinished))
+        return stored
 
     def apply(self, load: str, orders: DataFrame) -> list[str]:
         """Insert new orders and replace changed ones. Returns the months that were rewritten."""
+        self._finish_rewrite()
         month = F.coalesce(month_label(parse_time(PURCHASED)), F.lit("unknown"))
         offered = orders.select(*_ORDER_COLUMNS, month.alias("month_order"))
         stored = self.read().where(F.col("month_order").isin(_months(offered)))
@@ -40,12 +51,29 @@ class MonthlyOrderStore:
         if months:
             kept = stored.where(F.col("month_order").isin(months)).join(changed, "order_id", "anti")
             rows = kept.unionByName(changed.withColumn("load", F.lit(load)))
-            # Rebalancing gathers each month into few files, yet splits a month that is too large.
-            writer = rows.hint("rebalance", "month_order").write.partitionBy("month_order")
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._folder.path, mode="overwrite")
+            staged = OwnedFolder(self._spark, self._folder.child("_staged"), "months")
+            rows.write.parquet(staged.path, mode="append")
+            self._rewrites.append({"folder": staged.name, "months": months})
+            self._finish_rewrite()
+            staged.remove()
         return months
 
+    def _staged(self, rewrite: dict[str, Any]) -> DataFrame:
+        path = self._folder.child(f"_staged/{rewrite['folder']}")
+        return self._spark.read.schema(_SCHEMA).parquet(path)
+
+    def _finish_rewrite(self) -> None:
+        """Put the staged months in place, if there are any. An empty record marks that as done."""
+        if unfinished := self._rewrites.current():
+            self._replace_months(self._staged(unfinished))
+            self._rewrites.append({})
+
+    def _replace_months(self, rows: DataFrame) -> None:
+        # Rebalancing gathers each month into few files, yet splits a month that is too large.
+        writer = rows.hint("rebalance", "month_order").write.partitionBy("month_order")
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path, mode="overwrite")
+
 
 def _months(orders: DataFrame) -> list[str]:
     return sorted(row.month_order for row in orders.select("month_order").distinct().collect())

@@ -40,6 +40,27 @@ def test_a_late_load_rewrites_only_the_months_it_changes(spark, tmp_path):
     ]
 
 
+def test_a_stop_during_a_month_rewrite_loses_no_order(spark, tmp_path, monkeypatch):
+    first, late, path = Marketplace(), Marketplace(), str(tmp_path / "orders")
+    first.order("early", "buyer", "2018-02-01 00:00:00")
+    late.order("late", "buyer", "2018-02-02 00:00:00")
+    MonthlyOrderStore(spark, path).apply("first", first.frames(spark)["shop_orders"])
+
+    def stop_after_clearing_the_month(*_):
+        for file in tmp_path.glob("orders/month_order=2018-02/*"):
+            file.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MonthlyOrderStore, "_replace_months", stop_after_clearing_the_month)
+        MonthlyOrderStore(spark, path).apply("second", late.frames(spark)["shop_orders"])
+
+    store, both = MonthlyOrderStore(spark, path), [("early", "first"), ("late", "second")]
+    assert tuples(store.read().select("order_id", "load")) == both
+    store.apply("second", late.frames(spark)["shop_orders"])
+    assert tuples(spark.read.parquet(path).select("order_id", "load")) == both
+
+
 def test_totals_take_older_purchases_after_newer_ones(spark, tmp_path):
     def purchases(*rows):
         columns = f"{CUSTOMER} string, {PURCHASED} timestamp_ntz, amount decimal(18,2)"
