@@ -97,7 +97,8 @@ def drop_near_duplicates(
 
     other_columns = F.struct(*(column(name) for name in docs.columns if name != text))
     whole = docs.select(
-        key.alias("key"),
+        # With exactly the stored key's type, the join reuses the window's shuffle of the texts.
+        key.cast(keepers.schema["key"].dataType).alias("key"),
         F.xxhash64(F.to_json(other_columns)).alias("tie"),
         F.struct("*").alias("row"),
     )

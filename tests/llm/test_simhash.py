@@ -20,7 +20,7 @@ from shopstrata.llm.simhash import (
 )
 from shopstrata.sources.tables import small_table
 from tests.llm.corpus import odd_documents
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 def plain_fingerprint(text):
@@ -73,7 +73,13 @@ def test_groups_match_all_pairs_comparison(spark, corpus_dir, expected):
 
 def test_exactly_one_row_of_each_group_stays(spark, corpus_dir, expected):
     docs = read_table(spark, corpus_dir, "documents")
-    kept = drop_near_duplicates(docs).toArrow()
+    rows = drop_near_duplicates(docs)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan, kept = plan_of(rows), rows.toArrow()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"\) Exchange\nInput.*\brow#", plan)) == 1
     assert kept.column_names == docs.columns
     leaders = {(doc_id, value) for doc_id, value, least in expected if doc_id == least}
     assert sorted(kept["doc_id"].to_pylist(), key=str) == sorted((n for n, _ in leaders), key=str)
