@@ -78,7 +78,8 @@ def search(
 
 def choose_probes(index: VectorIndex, k: int, settings: SearchSettings = SearchSettings()) -> int:
     """The fewest probes whose lists hold the target share of sampled rows' true neighbours."""
-    sample = index.members.sample(settings.sample_queries)
+    # The default seed would pick the rows that the centroids started from, which need fewer probes.
+    sample = index.members.sample(settings.sample_queries, seed=1)
     geometry = sample.rows.sparkSession.sparkContext.broadcast(index.geometry)
 
     def depths(batches: Batches) -> Iterator[Sequence]:

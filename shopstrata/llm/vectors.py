@@ -44,9 +44,9 @@ class Vectors:
         rows = self.rows.where(condition)
         return Vectors(rows, rows.count(), self.dimension)
 
-    def sample(self, size: int) -> "Vectors":
+    def sample(self, size: int, seed: int = 0) -> "Vectors":
         """About ``size`` vectors and never more, chosen by a hash of their ids."""
-        draw = uniform_draw("vec_id")
+        draw = uniform_draw("vec_id", seed=seed)
         rows = self.rows.where(draw * self.count < 1.1 * size).orderBy(draw, "vec_id").limit(size)
         return Vectors(rows, min(size, self.count), self.dimension)
 
