@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shopstrata.functions.times import month_label, parse_time
-from shopstrata.sources.schemas import PURCHASED, SCHEMAS
+from shopstrata.operators.purchases import purchase_month
+from shopstrata.sources.schemas import SCHEMAS
 from shopstrata.sources.scratch import materialize
 from shopstrata.sources.storage import Folder, Journal, OwnedFolder
 
@@ -43,8 +43,7 @@ class MonthlyOrderStore:
     def apply(self, load: str, orders: DataFrame) -> list[str]:
         """Insert new orders and replace changed ones. Returns the months that were rewritten."""
         self._finish_rewrite()
-        month = F.coalesce(month_label(parse_time(PURCHASED)), F.lit("unknown"))
-        offered = orders.select(*_ORDER_COLUMNS, month.alias("month_order"))
+        offered = orders.select(*_ORDER_COLUMNS, purchase_month())
         stored = self.read().where(F.col("month_order").isin(_months(offered)))
         changed = materialize(offered.subtract(stored.drop("load")))
         months = _months(changed)

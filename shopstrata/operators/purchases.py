@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import money, money_sum
+from shopstrata.functions.times import month_label, parse_time
 from shopstrata.operators import rfm
 from shopstrata.operators.cleaning import parse_times
 from shopstrata.settings import Settings
@@ -35,6 +36,11 @@ def order_level_measures(
     return rfm.within_cap(rfm.measure(totals), settings.spend_cap)
 
 
+def purchase_month() -> Column:
+    """An exported order's ``month_order``, which is ``unknown`` without a valid purchase time."""
+    return F.coalesce(month_label(parse_time(PURCHASED)), F.lit("unknown")).alias("month_order")
+
+
 def order_amounts(payments: DataFrame) -> DataFrame:
     """The ``amount`` paid per order, counting a resent payment once."""
     once = payments.select("order_id", "payment_sequential", "payment_value").distinct()
