@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstrata.functions.missing import quoted
 from shopstrata.model import STARTER_MODEL, SegmentModel
 from shopstrata.operators import kmeans, rfm
-from shopstrata.operators.order_facts import cleaned_measures
+from shopstrata.operators.order_facts import cleaned_measures, measure_orders
 from shopstrata.operators.scaling import Z_COLUMNS, Scaling, fit_scaling
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.schemas import CUSTOMER
@@ -93,6 +93,11 @@ def label_customers(scores: DataFrame, scaling: Scaling, model: SegmentModel) ->
     return model.predict(scaling.apply(scores)).select(*scores.columns, "k_cluster")
 
 
+def label_orders(orders: DataFrame, settings: Settings, model: SegmentModel) -> DataFrame:
+    """Measure the customers of stored, cleaned orders, and copy their clusters onto the orders."""
+    return Segmentation(measure_orders(orders), settings, model).label(orders)
+
+
 def label_rows(rows: DataFrame, labelled_customers: DataFrame) -> DataFrame:
     """Add ``k_cluster`` as the last column. Rows of customers without a label are left out."""
     labels = labelled_customers.select(CUSTOMER, "k_cluster")

@@ -14,11 +14,14 @@ from shopstrata.operators import order_facts as facts
 from shopstrata.operators import rfm
 from shopstrata.operators.cleaning import ANSWER_TIME
 from shopstrata.operators.ranking import quantiles, top_per_group
-from shopstrata.plans.segmentation import Segmentation
+from shopstrata.operators.rules import grow_rules
+from shopstrata.plans.segmentation import Segmentation, label_orders
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.schemas import CATEGORY, CUSTOMER, PURCHASED
 from shopstrata.sources.scratch import materialize
-from shopstrata.sources.tables import read_tables
+from shopstrata.sources.tables import read_tables, small_table
+
+_MEASURE_UNITS = {"recency": 1, "frequency": 1, "monetary": 0.01}
 
 
 def cluster_profiles(
@@ -73,7 +76,7 @@ def cluster_monthly_revenue(
     has a row, also without sales.
     """
     tables = read_tables(spark, data_dir)
-    orders = _labelled(facts.cleaned_orders(tables, settings), settings, model)
+    orders = label_orders(facts.cleaned_orders(tables, settings), settings, model)
     cells = (
         orders.join(facts.cleaned_amounts(tables), "order_id")
         .groupBy("k_cluster", month_number(PURCHASED).alias("month"))
@@ -120,7 +123,7 @@ def cluster_top_categories(
     category has twice the share of units here that it has overall.
     """
     tables = read_tables(spark, data_dir)
-    orders = _labelled(facts.cleaned_orders(tables, settings), settings, model)
+    orders = label_orders(facts.cleaned_orders(tables, settings), settings, model)
     sales = materialize(
         facts.cleaned_items(tables)
         .join(orders, "order_id")
@@ -149,7 +152,7 @@ def cluster_geography(
     orders = facts.cleaned_orders(tables, settings, "customer_state", "customer_city")
     area = ["k_cluster", "customer_state", "city"]
     totals = (
-        _labelled(orders, settings, model)
+        label_orders(orders, settings, model)
         .join(facts.cleaned_amounts(tables), "order_id")
         .withColumn("city", plain_name("customer_city"))
         .groupingSets([area, area[:2], area[:1]], *area)
@@ -182,7 +185,7 @@ def cluster_service_quality(
         .agg(F.avg("review_score").alias("score"), F.avg(ANSWER_TIME.seconds).alias("answer"))
     )
     orders = materialize(
-        _labelled(facts.timed_orders(tables, settings), settings, model)
+        label_orders(facts.timed_orders(tables, settings), settings, model)
         .join(reviews, "order_id")
         .select("k_cluster", "order_accuracy_time", "order_process_time", "score", "answer")
     )
@@ -218,7 +221,7 @@ def cluster_payment_mix(
     Each payment counts once. ``revenue_share`` is the type's part of the cluster's revenue.
     """
     tables = read_tables(spark, data_dir)
-    orders = _labelled(facts.cleaned_orders(tables, settings), settings, model)
+    orders = label_orders(facts.cleaned_orders(tables, settings), settings, model)
     mix = (
         facts.cleaned_payments(tables)
         .join(orders, "order_id")
@@ -259,5 +262,32 @@ def cluster_migration(
     return moves.withColumn("share", share_of_total("customers", "from_cluster"))
 
 
-def _labelled(orders: DataFrame, settings: Settings, model: SegmentModel) -> DataFrame:
-    return Segmentation(facts.measure_orders(orders), settings, model).label(orders)
+def cluster_rules(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    model: SegmentModel = STARTER_MODEL,
+    depth: int = 3,
+) -> DataFrame:
+    """The clusters as a few thresholds on recency, frequency and spend, to apply without the model.
+
+    Any three measures satisfy exactly one of at most ``2 ** depth`` rules: each lies strictly above
+    its ``_above`` bound and at most at its ``_upto`` bound, where null is no limit. A rule names
+    the commonest cluster of its ``customers``, and ``agreeing`` counts those who are in it.
+    """
+    customers = Segmentation.read(spark, data_dir, settings, model).clusters
+    rules = grow_rules(customers, _MEASURE_UNITS, "k_cluster", depth)
+    rows = [
+        (
+            number,
+            *(side.get(name) for name in rfm.MEASURES for side in (rule.above, rule.upto)),
+            rule.label,
+            sum(rule.counts),
+            max(rule.counts),
+        )
+        for number, rule in enumerate(rules, start=1)
+    ]
+    bounds = ", ".join(f"{name}_above double, {name}_upto double" for name in rfm.MEASURES)
+    return small_table(
+        spark, rows, f"rule_id int, {bounds}, k_cluster int, customers bigint, agreeing bigint"
+    )
