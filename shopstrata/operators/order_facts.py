@@ -147,15 +147,18 @@ def measure_orders(orders: DataFrame, details: Mapping[str, Column] | None = Non
     return rfm.measure(totals)
 
 
-def cleaned_items(tables: Tables) -> DataFrame:
-    """Each item once, with price and English category, if it and all it refers to are complete."""
+def cleaned_items(tables: Tables, *columns: str) -> DataFrame:
+    """Each item once, if it and all it refers to are complete.
+
+    It has its key, price, English category and any further ``columns``.
+    """
     items, products, translation, sellers = (
         _complete_rows(tables[name])
         for name in ("order_items", "products", "category_translation", "sellers")
     )
     catalogue = products.join(translation, "product_category_name")
     matched = items.join(sellers, "seller_id", "left_semi").join(catalogue, "product_id")
-    return distinct_items(matched, CATEGORY, "price")
+    return distinct_items(matched, CATEGORY, "price", *columns)
 
 
 def cleaned_payments(tables: Tables) -> DataFrame:
