@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.maintenance import current_scores, level_history
 from shopstrata.model import load_model
-from shopstrata.plans import steps
+from shopstrata.plans import campaigns, mart, steps
 from shopstrata.reports import (
     cleaning_effects,
     clusters,
@@ -22,6 +22,8 @@ from shopstrata.settings import DEFAULTS, Settings
 
 _MODULES = (
     steps,
+    mart,
+    campaigns,
     source_quality,
     cleaning_effects,
     score_details,
@@ -56,10 +58,11 @@ def run_query(
     data_dir: str,
     settings: Settings = DEFAULTS,
     model_dir: str | None = None,
+    mart_dir: str | None = None,
 ) -> DataFrame:
-    """Run a query, giving it the settings and the model where it has a use for them."""
+    """Run a query, giving it the settings, the model and the folders where it has a use for them."""
     accepted = inspect.signature(QUERIES[name]).parameters
-    offered = {"settings": settings, "model_dir": model_dir}
+    offered = {"settings": settings, "model_dir": model_dir, "mart_dir": mart_dir}
     if model_dir and "model" in accepted:
         offered["model"] = load_model(spark, model_dir)
     return QUERIES[name](spark, data_dir, **{k: v for k, v in offered.items() if k in accepted})

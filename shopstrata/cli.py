@@ -61,7 +61,9 @@ def _query(options: Namespace) -> None:
     spark = build_session("shopstrata-queries")
     with scratch_scope(spark):
         for name in options.names:
-            rows = catalog.run_query(spark, name, options.tables, settings, options.model)
+            rows = catalog.run_query(
+                spark, name, options.tables, settings, options.model, options.mart
+            )
             if options.output is None:
                 print(f"{name}: {catalog.purpose(name)}")
                 rows.show(options.rows, truncate=False)
@@ -145,6 +147,7 @@ def _parser() -> ArgumentParser:
     add("--tables", required=True, help="folder with one <table>.parquet per export")
     add("--model", help="model folder; without one, the starter model is used")
     add("--output", help="folder in which each result replaces <name>.parquet")
+    add("--mart", help="folder in which build_sales_mart replaces its five tables")
     add("--csv", action="store_true", help="write <name>.csv instead")
     add("--rows", type=int, default=20, help="rows to show if there is no --output")
 
