@@ -109,9 +109,16 @@ class PieceModel:
             return self._processor.decode([piece]).encode()
         return name.replace(_SPACE_MARK, " ").encode()
 
+    def _is_unigram(self) -> bool:
+        """SentencePiece does not name a model's type, but offers N-best for unigram models only."""
+        try:
+            return bool(self._processor.nbest_encode_as_ids("a", 1))
+        except RuntimeError:
+            return False
+
     def _scores(self, spelled: list[int]) -> np.ndarray:
         given = np.array([self._processor.get_score(piece) for piece in spelled])
-        if (given == given.round()).all():
+        if not self._is_unigram():
             weights = 1 / np.arange(1, len(given) + 1)
             given = np.log(weights / weights.sum())
         scores = np.full(len(self._surfaces), given.min() - _UNKNOWN_PENALTY)

@@ -1,8 +1,8 @@
 """SentencePiece encoding with the N best segmentations, and decoding. Nothing is shuffled.
 
-With a unigram model the best path is what SentencePiece itself gives. With a BPE model it is the
-most probable path under ranks turned into probabilities, which may differ from greedy merging;
-every path is a valid encoding of the same text.
+With a unigram model the paths are those that SentencePiece itself gives, except that each unknown
+character stays a piece of its own. With a BPE model they are the most probable paths under ranks
+turned into probabilities, which may differ from greedy merging; each is a valid encoding.
 """
 
 from collections.abc import Iterator, Sequence
