@@ -69,5 +69,6 @@ def test_a_rebuilt_mart_joins_cleanly_and_accounts_for_every_payment(
         assert set(items[key]) - {None} <= set(keys)
     assert set(table("products")["known"]) == {True, False}
     assert set(unallocated["reason"]) == {"unknown_order", "no_items"}
-    paid = run_sql(odd_dir, "SELECT sum(payment_value) FROM (FROM order_payments SELECT DISTINCT *)")
-    assert sum(filter(None, items["paid"] + unallocated["payment_value"])) == paid[0][0].as_py()
+    payments = run_sql(odd_dir, "SELECT DISTINCT * FROM order_payments").to_pydict()
+    accounted = items["paid"] + unallocated["payment_value"]
+    assert sum(filter(None, accounted)) == sum(filter(None, payments["payment_value"]))
