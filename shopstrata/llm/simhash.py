@@ -92,18 +92,24 @@ def drop_near_duplicates(
         F.xxhash64(column(text)).alias("text_hash"),
     )
     rows = docs.select(key.alias("key"), column(text).alias("text"))
-    groups = _least_of_groups(_fingerprints(rows, "key", settings), "key", settings)
-    keepers = groups.where("fingerprint = root").select(F.col("least").alias("key"))
+    prints = _fingerprints(rows, "key", settings)
+    groups = _least_of_groups(prints, "key", settings)
+    keepers = groups.where("fingerprint = root").selectExpr("least AS key", "true AS stays")
+    # Keys that lose a row are the minority. While Spark finds them small, no text is shuffled.
+    uses = prints.groupBy("key").agg(F.count("*").alias("copies")).join(keepers, "key", "left")
+    losers = materialize(uses.where("stays IS NULL OR copies > 1"))
 
     other_columns = F.struct(*(column(name) for name in docs.columns if name != text))
     whole = docs.select(
         # With exactly the stored key's type, the join reuses the window's shuffle of the texts.
-        key.cast(keepers.schema["key"].dataType).alias("key"),
+        key.cast(losers.schema["key"].dataType).alias("key"),
         F.xxhash64(F.to_json(other_columns)).alias("tie"),
         F.struct("*").alias("row"),
     )
-    once = top_per_group(whole, ["key"], ["tie"], 1, "copy")
-    return once.join(keepers, "key", "left_semi").select("row.*")
+    # Only rows equal in id and text must be sorted to choose one of them.
+    if not losers.where("copies > 1").isEmpty():
+        whole = top_per_group(whole, ["key"], ["tie"], 1, "copy")
+    return whole.join(losers.where("stays IS NULL"), "key", "anti").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int, seed: int) -> int:

@@ -71,6 +71,13 @@ def test_groups_match_all_pairs_comparison(spark, corpus_dir, expected):
     assert [component[n] for n in (101, 102, 107, 109, 31)] == [100, 100, 106, 30, 31]
 
 
+def test_texts_are_not_sorted_unless_rows_repeat(spark):
+    rows = [(3, "a b"), (None, "a b"), (2, "A  b"), (2, "other words"), (4, None), (5, "")]
+    kept = drop_near_duplicates(small_table(spark, rows, "doc_id long, text string"))
+    assert "Window" not in plan_of(kept)
+    assert tuples(kept) == [(2, "A  b"), (2, "other words"), (4, None)]
+
+
 def test_exactly_one_row_of_each_group_stays(spark, corpus_dir, expected):
     docs = read_table(spark, corpus_dir, "documents")
     rows = drop_near_duplicates(docs)
