@@ -42,6 +42,9 @@ def map_batches(
     def typed(batches: Batches) -> Batches:
         for columns in work(batch.rename_columns(names) for batch in batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker outlives its task, and would keep its freed buffers through all later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # mapInArrow cannot take a column whose name holds a dot.
     return Shielded(rows).rows.mapInArrow(typed, schema)
