@@ -6,7 +6,6 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.errors import DataError
 from shopstrata.functions.numbers import money, money_sum
 from shopstrata.operators import order_facts as facts
 from shopstrata.operators.cleaning import in_window, is_present, parse_times
@@ -69,48 +68,45 @@ def missing_value_profile(
 
     ``sole_cause_rows`` are dropped for that column alone, so repairing it would save them.
 
-    Each source row is reduced to its keys and one bit per missing column before the joins.
+    Each source row is reduced to its keys and the names of its missing columns before the joins.
     """
     tables = with_distinct_extras(facts.within(read_tables(spark, data_dir), settings))
     sources = {name: rows.drop(*COMMENTS) for name, rows in tables.items()}
     sources["shop_orders"] = parse_times(sources["shop_orders"]).where(in_window(settings))
     columns = dict.fromkeys(column for rows in sources.values() for column in rows.columns)
-    if len(columns) > 63:
-        raise DataError(f"{len(columns)} columns do not fit the profile's 63-bit masks")
-    bit = {column: 1 << place for place, column in enumerate(columns)}
     keys = {"order_id", "customer_id", "product_id", "seller_id", "product_category_name"}
 
-    def masked(name: str, rows: DataFrame) -> DataFrame:
-        mask = sum((~is_present(field)).cast("long") * bit[field.name] for field in rows.schema)
-        return rows.select(*(column for column in rows.columns if column in keys), mask.alias(name))
+    def reduced(name: str, rows: DataFrame) -> DataFrame:
+        absent = F.array(*(F.when(~is_present(field), field.name) for field in rows.schema))
+        own_keys = (column for column in rows.columns if column in keys)
+        return rows.select(*own_keys, F.array_compact(absent).alias(name))
 
-    joined = join_tables({name: masked(name, rows) for name, rows in sources.items()})
-    patterns = joined.groupBy(F.expr(" | ".join(sources)).alias("before")).count()
-    milestone_bits = sum(bit[milestone] for milestone in MILESTONES)
-    tally = Tally(seen=F.collect_set(F.col("before").bitwiseAND(milestone_bits)))
+    joined = join_tables({name: reduced(name, rows) for name, rows in sources.items()})
+    patterns = joined.groupBy(F.array_distinct(F.concat(*sources)).alias("before")).count()
+    tally = Tally(seen=F.collect_set(F.array_intersect(F.lit(list(MILESTONES)), "before")))
     patterns = materialize(tally.watch(patterns)).withColumn("after", F.col("before"))
 
-    seen = set(tally.values()["seen"])
+    seen = [set(lacked) for lacked in tally.values()["seen"]]
     for gap in GAPS:
-        start, end = bit[gap.start], bit[gap.end]
-        has_median = any(not mask & (start | end) for mask in seen)
+        has_median = any(lacked.isdisjoint((gap.start, gap.end)) for lacked in seen)
         if has_median and settings.fill_milestones:
-            seen = {mask if mask & start else mask & ~end for mask in seen}
-            filled = F.expr(f"IF((after & {start}) = 0, after & ~{end}, after)")
+            seen = [lacked if gap.start in lacked else lacked - {gap.end} for lacked in seen]
+            can_fill = ~F.array_contains("after", gap.start)
+            filled = F.when(can_fill, F.array_remove("after", gap.end)).otherwise(F.col("after"))
             patterns = patterns.withColumn("after", filled)
 
-    bits = F.expr(f"transform(sequence(0, {len(bit) - 1}), place -> shiftleft(1L, place))")
+    still_missing = F.array_contains("after", F.col("column_name"))
     counts = (
-        patterns.withColumn("bit", F.explode(bits))
-        .groupBy("bit")
+        patterns.withColumn("column_name", F.explode("before"))
+        .groupBy("column_name")
         .agg(
-            F.expr("sum(count) FILTER (WHERE (before & bit) > 0) AS missing_before_fill"),
-            F.expr("sum(count) FILTER (WHERE (after & bit) > 0) AS missing_after_fill"),
-            F.expr("sum(count) FILTER (WHERE after = bit) AS sole_cause_rows"),
+            F.sum("count").alias("missing_before_fill"),
+            F.sum(F.when(still_missing, F.col("count"))).alias("missing_after_fill"),
+            F.expr("sum(count) FILTER (WHERE after = array(column_name)) AS sole_cause_rows"),
         )
     )
-    names = small_table(spark, bit.items(), "column_name string, bit long")
-    return names.join(counts, "bit", "left").drop("bit").na.fill(0)
+    names = small_table(spark, zip(columns), "column_name string")
+    return names.join(counts, "column_name", "left").na.fill(0)
 
 
 def dropped_order_reasons(
