@@ -32,8 +32,12 @@ class Folder:
 
     def read_json(self, name: str) -> Any:
         """The content of a JSON document."""
+        return json.loads(self.read(name))
+
+    def read(self, name: str) -> bytes:
+        """The content of a file."""
         with closing(self._files.open(self._entry(name))) as stream:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes()
 
     def create_json(self, name: str, content: Any) -> None:
         """Add a JSON document as ``create`` adds a file."""
