@@ -12,12 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.errors import DataError
 from shopstrata.llm.columns import Shielded, column
 from shopstrata.llm.ragged import Lockstep, lists, offsets_of, owners, records, to_bytes
+from shopstrata.llm.saved import SavedFolder
 from shopstrata.llm.scripts import NO_LETTER, SCRIPTS, script_table
 from shopstrata.llm.tasks import SLICE_BYTES, Batches, annotate, map_batches, slices
 from shopstrata.llm.words import Words
@@ -26,6 +27,7 @@ from shopstrata.sources.scratch import materialize
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
 
+_KIND = "language_model"
 _ORDERS = 4
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
@@ -54,6 +56,16 @@ class LanguageModel:
     weights: np.ndarray
     written_in: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder that holds none yet."""
+        SavedFolder(spark, path, _KIND).write(vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        arrays = SavedFolder(spark, path, _KIND).arrays()
+        return cls(tuple(arrays["languages"].tolist()), arrays["weights"], arrays["written_in"])
+
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Count the n-grams and scripts of all labelled texts.

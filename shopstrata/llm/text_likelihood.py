@@ -16,16 +16,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.columns import column
 from shopstrata.llm.hmm import HiddenMarkovModel
 from shopstrata.llm.ragged import from_bytes, lists, offsets_of, owners, to_bytes
+from shopstrata.llm.saved import SavedFolder
 from shopstrata.llm.tasks import Batches, annotate, map_batches, slices
 from shopstrata.llm.words import Words
 from shopstrata.sources.scratch import materialize
 
+_KIND = "text_model"
+
 # Symbols are the classes of rare words, then the end token, then the frequent words.
 _CLASS_BITS = 10
 _END = 1 << _CLASS_BITS
@@ -76,6 +79,54 @@ class Vocabulary:
     types: np.ndarray
 
 
+@dataclass(frozen=True)
+class TextModel:
+    """What was learned from the training texts: their counts, and the states that emit them."""
+
+    vocabulary: Vocabulary
+    hmm: HiddenMarkovModel
+
+    def save(self, path: str) -> None:
+        """Copy the model from scratch space to a folder that holds none yet."""
+        words = self.vocabulary
+        data, offsets = to_bytes(words.frequent)
+        arrays = {"words": data, "offsets": offsets, "tokens": words.tokens, "types": words.types}
+        saved = SavedFolder(words.table.sparkSession, path, _KIND)
+        saved.write(vars(self.hmm) | arrays, vocabulary=words.table)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TextModel":
+        """The model that ``save`` wrote. Its word counts stay in their table."""
+        saved = SavedFolder(spark, path, _KIND)
+        arrays = saved.arrays()
+        frequent = from_bytes(arrays["words"], arrays["offsets"])
+        return cls(
+            Vocabulary(saved.table("vocabulary"), frequent, arrays["tokens"], arrays["types"]),
+            HiddenMarkovModel(arrays["initial"], arrays["transitions"], arrays["emissions"]),
+        )
+
+
+def fit_text_model(
+    docs: DataFrame, settings: HmmSettings = HmmSettings(), text: str = "text"
+) -> TextModel:
+    """Learn from every row, such as those of a trusted corpus against which others are scored.
+
+    A null or empty text is the end token alone, and repeated rows count each time. A model of an
+    empty table knows no token. Other columns are not read.
+    """
+    rows = docs.select(column(text).alias("text"))
+    vocabulary = count_vocabulary(rows, settings)
+    return TextModel(vocabulary, baum_welch(encode_symbols(rows, vocabulary), vocabulary, settings))
+
+
+def score_with_model(
+    docs: DataFrame, model: TextModel, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows of ``score_texts``, without ``trained_on``, under a model fitted earlier."""
+    rows = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
+    return _score(encode_symbols(rows, model.vocabulary), model, ["doc_id"])
+
+
 def score_texts(
     docs: DataFrame,
     train: Column,
@@ -99,8 +150,8 @@ def score_texts(
     )
     vocabulary = count_vocabulary(rows.where("trained_on"), settings)
     encoded = encode_symbols(rows, vocabulary)
-    model = baum_welch(encoded.where("trained_on"), vocabulary, settings)
-    return _score(encoded, vocabulary, model)
+    hmm = baum_welch(encoded.where("trained_on"), vocabulary, settings)
+    return _score(encoded, TextModel(vocabulary, hmm), ["doc_id", "trained_on"])
 
 
 def count_vocabulary(rows: DataFrame, settings: HmmSettings) -> Vocabulary:
@@ -193,9 +244,9 @@ def _expected_counts(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray
     return counts
 
 
-def _score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
-    context = encoded.sparkSession.sparkContext
-    shared = context.broadcast((model, vocabulary.tokens, vocabulary.types))
+def _score(encoded: DataFrame, model: TextModel, keep: Sequence[str]) -> DataFrame:
+    context, vocabulary = encoded.sparkSession.sparkContext, model.vocabulary
+    shared = context.broadcast((model.hmm, vocabulary.tokens, vocabulary.types))
     total, types = int(vocabulary.tokens.sum()), int(vocabulary.types.sum())
 
     def score_as_unseen(blobs: pa.Array) -> Sequence:
@@ -215,10 +266,10 @@ def _score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel)
     scored = annotate(
         encoded,
         "symbols",
-        ["row", "doc_id", "trained_on"],
+        ["row", *keep],
         score_as_unseen,
         "n_tokens long, n_known long, base_score double, score double",
-        _SYMBOL_SLICE_BYTES // len(model.initial),
+        _SYMBOL_SLICE_BYTES // len(model.hmm.initial),
     )
     # In both models, n sightings make a rare word (n + 0.5) / 0.5 times as likely as an unseen one.
     sightings = (
@@ -229,8 +280,7 @@ def _score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel)
     )
     gain = F.zeroifnull("gain")
     return scored.join(sightings, "row", "left").select(
-        "doc_id",
-        "trained_on",
+        *keep,
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("seen")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

@@ -6,16 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.dimension_scan import Cell
 from shopstrata.llm.ragged import offsets_of
+from shopstrata.llm.saved import SavedFolder
 from shopstrata.llm.tasks import Batches, map_batches
 from shopstrata.llm.vectors import Vectors, matrix, squared_distances
 from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import small_table
 
+_KIND = "vector_index"
 _FIT_ROUNDS = 10
 _MIN_FIT_ROWS_PER_LIST = 8
 _DISTANCE_CELLS = 1 << 21
@@ -84,6 +86,24 @@ class VectorIndex:
     list_sizes: np.ndarray
     cell_offsets: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Copy the index from scratch space to a folder that holds none yet."""
+        layout = {"list_sizes": self.list_sizes, "cell_offsets": self.cell_offsets}
+        saved = SavedFolder(self.cells.sparkSession, path, _KIND)
+        saved.write(vars(self.geometry) | layout, members=self.members.rows, cells=self.cells)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """The index that ``save`` wrote. Its vectors stay in their tables."""
+        saved = SavedFolder(spark, path, _KIND)
+        arrays = saved.arrays()
+        geometry = Geometry(
+            arrays["centroids"], arrays["centre"], arrays["rotation"], int(arrays["block_columns"])
+        )
+        sizes = arrays["list_sizes"]
+        members = Vectors(saved.table("members"), int(sizes.sum()), len(geometry.centre))
+        return cls(geometry, members, saved.table("cells"), sizes, arrays["cell_offsets"])
+
 
 def build_index(vectors: Vectors, settings: IndexSettings = IndexSettings()) -> VectorIndex:
     """Fit centroids on a bounded sample, and store all vectors by list. No vectors, no cells."""
