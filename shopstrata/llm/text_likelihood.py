@@ -10,6 +10,7 @@ The second factor is the same in every state. It therefore leaves the forward re
 with the vocabulary adds it exactly. Each class reserves half a count for an unseen word.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -38,6 +39,7 @@ _FREQUENT_WORD_BYTES = 64
 _HALF = 0.5
 _COUNTING_SLICE_BYTES = 8 << 20
 _SYMBOL_SLICE_BYTES = 24 << 20
+_TASK_TOKENS = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -210,8 +212,13 @@ def baum_welch(
     frequencies = (vocabulary.tokens + _HALF) / (vocabulary.tokens + _HALF).sum()
     prior = settings.smoothing * len(frequencies) * frequencies
     model = HiddenMarkovModel.start(frequencies, settings.states, settings.seed)
+    # A task ships counts for nearly every symbol however little it has read, so small partitions
+    # are combined into as few full waves of tasks as their size allows.
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(vocabulary.tokens.sum() / (cores * _TASK_TOKENS)))
+    sequences = encoded.select("symbols").coalesce(waves * cores)
     for _ in range(settings.iterations):
-        model = HiddenMarkovModel.from_counts(_expected_counts(encoded, model), prior)
+        model = HiddenMarkovModel.from_counts(_expected_counts(sequences, model), prior)
     return model
 
 
@@ -224,8 +231,8 @@ def word_classes(words: pa.Array) -> np.ndarray:
     return ((hashes * np.uint32(0x9E3779B1)) >> (32 - _CLASS_BITS)).astype(np.int32)
 
 
-def _expected_counts(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
+    shared = sequences.sparkSession.sparkContext.broadcast(model)
     states = [f"state_{state}" for state in range(len(model.initial))]
 
     def expect(batches: Batches) -> Iterator[Sequence]:
@@ -236,7 +243,7 @@ def _expected_counts(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray
         yield seen, *counts[seen].T.astype(np.float32)
 
     columns = ", ".join(["line int", *(f"{state} float" for state in states)])
-    partial = map_batches(encoded.select("symbols"), expect, columns)
+    partial = map_batches(sequences, expect, columns)
     lines, *sums = partial.groupBy("line").sum(*states).toArrow().columns
     shared.destroy()
     counts = model.zero_counts()
