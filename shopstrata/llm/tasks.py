@@ -20,11 +20,14 @@ Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 16
+# A batch is held outside the heap by both the JVM and the worker. Its buffers grow by doubling and
+# it closes only once past the limit, so the limit lies well below a power of two.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20)}
 
 
 def prepare(spark: SparkSession) -> None:
-    """Turn on skew handling, and let workers that see this checkout import the package from it."""
-    set_defaults(spark, SKEW_HANDLING)
+    """Default to skew handling and small batches, and let workers import from this checkout."""
+    set_defaults(spark, SKEW_HANDLING | _SMALL_BATCHES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:

@@ -37,8 +37,7 @@ _END_WORD = b""
 _CLASS_PREFIX_BYTES = 3
 _FREQUENT_WORD_BYTES = 64
 _HALF = 0.5
-_COUNTING_SLICE_BYTES = 8 << 20
-_SYMBOL_SLICE_BYTES = 24 << 20
+_SYMBOL_SLICE_BYTES = 10 << 20
 _TASK_TOKENS = 1 << 25
 
 
@@ -160,7 +159,7 @@ def count_vocabulary(rows: DataFrame, settings: HmmSettings) -> Vocabulary:
     """Count the tokens of column ``text``."""
 
     def count(batches: Batches) -> Iterator[Sequence]:
-        for part in slices(batches, "text", _COUNTING_SLICE_BYTES):
+        for part in slices(batches, "text"):
             words = Words.split(pc.ascii_lower(part["text"]))
             yield words.distinct, word_classes(words.distinct), words.counts
             yield [_END_WORD], [_END], [len(part)]
