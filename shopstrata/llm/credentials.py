@@ -34,6 +34,7 @@ class Rule:
         strong: Whether it is reported without a complementary part.
         min_length: Shorter candidates are dropped, though their matches still use up text.
         hints: Every match holds one of these strings, so texts with none skip the expression.
+        whole_match: Whether its span also covers what the pattern matches before the candidate.
     """
 
     kind: str
@@ -42,6 +43,7 @@ class Rule:
     strong: bool = False
     min_length: int = 1
     hints: tuple[str, ...] = ()
+    whole_match: bool = False
 
     def may_match(self, text: Column) -> Column:
         """Whether the pattern occurs in the text."""
@@ -129,6 +131,7 @@ def scan_secrets(
     suspects = materialize(rows.where(suspect).withColumn("row", F.monotonically_increasing_id()))
     parts = materialize(_candidates(suspects, rules))
     reported = parts.where("strong").unionByName(_linked(parts, reach))
+    reported = reported.withColumn("start", F.col("start") - F.col("lead"))
     ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "end", "kind")))
     spans = F.transform(ordered, lambda part: F.struct(part.kind, part.start, part.end))
     found = reported.groupBy("row").agg(spans.cast(_SPANS).alias("spans"))
@@ -175,7 +178,10 @@ def _is_suspect(text: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _candidates(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per candidate, with its ``start``, ``end`` and paragraph number ``scope``."""
+    """One row per candidate, with its ``start``, ``end`` and paragraph number ``scope``.
+
+    Its span is reported from ``lead`` code points before that start.
+    """
     matched = [
         F.struct(
             F.lit(number).alias("rule"),
@@ -183,6 +189,7 @@ def _candidates(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.lit(rule.role == SECRET).alias("is_secret"),
             F.lit(rule.strong).alias("strong"),
             F.lit(rule.min_length).alias("min_length"),
+            F.lit(rule.whole_match).alias("whole_match"),
             F.when(rule.may_match(F.col("text")), _match_lengths(rule)).alias("matches"),
         )
         for number, rule in enumerate([*rules, _PARAGRAPH_BREAK])
@@ -198,9 +205,10 @@ def _candidates(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .repartition("row")
         .withColumn("end", F.sum(F.col("gap") + F.col("whole")).over(so_far))
         .withColumn("start", F.col("end") - F.col("size"))
+        .withColumn("lead", F.expr("IF(whole_match, whole - size, 0)"))
         .withColumn("scope", F.count_if(is_break).over(Window.partitionBy("row").orderBy("start")))
         .where(~is_break & (F.col("size") >= F.col("min_length")))
-        .select("row", "scope", "rule", "kind", "is_secret", "strong", "start", "end")
+        .select("row", "scope", "rule", "kind", "is_secret", "strong", "start", "end", "lead")
     )
 
 

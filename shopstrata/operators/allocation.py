@@ -39,8 +39,12 @@ def allocate(
         .withColumn("_cents", F.expr("(_dividend - _remainder) div _divisor"))
         .select(*parts.columns, "_cents", "_remainder", "_divisor")
     )
+    # Only a part with a remainder can get a leftover cent, so the others are not shuffled again.
+    is_exact = F.col("_remainder").eqNullSafe(0)
+    extras = _rounded_up(floored, group, number)
+    rounded = floored.where(~is_exact).join(extras, [group, number], "left")
     final = (F.col("_cents") + F.zeroifnull("_extra")).cast("decimal(18,0)")
-    return floored.join(_rounded_up(floored, group, number), [group, number], "left").select(
+    return rounded.unionByName(floored.where(is_exact), allowMissingColumns=True).select(
         *parts.columns, money(final / 100).alias(share)
     )
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.ids import pack_ids, unpack_ids
 from shopstrata.functions.numbers import money_sum
 from shopstrata.model import STARTER_MODEL, SegmentModel
 from shopstrata.operators.allocation import allocate
@@ -72,28 +73,27 @@ def item_facts(tables: Tables, labels: DataFrame) -> DataFrame:
 
     An order's payments are shared by price plus freight, where null and negative values count 0.
     """
-    accounts = tables["shop_customers"].select("customer_id", CUSTOMER).dropna()
-    accounts = accounts.join(labels.select(CUSTOMER, "k_cluster", "rfm_level"), CUSTOMER, "left")
-    orders = tables["shop_orders"].select("order_id", "customer_id", purchase_month())
-    items = (
-        distinct_items(tables["order_items"], "product_id", "seller_id", "price", "freight_value")
-        .join(orders, "order_id")
-        .join(accounts, "customer_id", "left")
-        .select(*_ITEM_COLUMNS)
+    labels = pack_ids(labels.select(CUSTOMER, "k_cluster", "rfm_level"))
+    accounts = pack_ids(tables["shop_customers"].select("customer_id", CUSTOMER).dropna())
+    orders = pack_ids(tables["shop_orders"].select("order_id", "customer_id", purchase_month()))
+    orders = orders.join(accounts.join(labels, CUSTOMER, "left"), "customer_id", "left")
+    items = distinct_items(
+        pack_ids(tables["order_items"]), "product_id", "seller_id", "price", "freight_value"
     )
+    items = materialize(items.join(orders, "order_id").select(*_ITEM_COLUMNS))
     weight = F.expr("greatest(price, 0) + greatest(freight_value, 0)")
-    amounts = order_amounts(tables["order_payments"])
-    return allocate(materialize(items), amounts, "order_id", "order_item_id", weight, "paid")
+    amounts = order_amounts(pack_ids(tables["order_payments"]))
+    return unpack_ids(allocate(items, amounts, "order_id", "order_item_id", weight, "paid"))
 
 
 def unallocated_payments(tables: Tables, items: DataFrame) -> DataFrame:
     """Each payment that reaches no item; its ``reason`` is ``unknown_order`` or ``no_items``."""
     orders = tables["shop_orders"].select("order_id", F.lit("no_items").alias("reason"))
-    return (
-        _declared(tables, "order_payments")
-        .join(items.select("order_id").distinct(), "order_id", "anti")
+    return unpack_ids(
+        pack_ids(_declared(tables, "order_payments"))
+        .join(pack_ids(items.select("order_id")).distinct(), "order_id", "anti")
         .distinct()
-        .join(orders, "order_id", "left")
+        .join(pack_ids(orders), "order_id", "left")
         .fillna({"reason": "unknown_order"})
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.errors import ModelError
+from shopstrata.functions.missing import quoted
 from shopstrata.model import (
     CENTROID_COLUMNS,
     STARTER_MODEL,
@@ -22,7 +23,7 @@ from shopstrata.model import (
 )
 from shopstrata.operators import kmeans
 from shopstrata.operators.joins import wide_sales
-from shopstrata.operators.sales import cleaned_sales
+from shopstrata.operators.sales import cleaned_sales, sales_of_accounts
 from shopstrata.operators.scaling import Z_COLUMNS, can_be_scaled
 from shopstrata.plans.segmentation import Segmentation
 from shopstrata.settings import DEFAULTS, Settings
@@ -160,8 +161,11 @@ def label_sales(
     are left out.
     """
     model = _load(spark, model_dir, STARTER_MODEL)
-    sales = cleaned_sales(read_tables(spark, data_dir), settings)
-    labelled = materialize(Segmentation(sales.measures(), settings, model).label(sales.rows))
+    tables = read_tables(spark, data_dir)
+    sales = cleaned_sales(tables, settings)
+    accounts = Segmentation(sales.measures(), settings, model).label(tables["shop_customers"])
+    rows = sales_of_accounts(accounts, tables, settings, sales.report.median_gaps)
+    labelled = materialize(rows.selectExpr(*map(quoted, sales.rows.columns), "k_cluster"))
     write_csv(labelled, output or scratch_path(spark, "labelled-sales"))
     return labelled
 

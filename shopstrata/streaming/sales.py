@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.functions.ids import pack_ids, unpack_ids
 from shopstrata.functions.times import parse_time
 from shopstrata.sources.schemas import CATEGORY, PURCHASED
 from shopstrata.sources.scratch import materialize
@@ -50,7 +51,7 @@ class SalesRows(StreamJob):
     ) -> Self:
         """Start assembling. Resent rows add nothing; products and translation are static."""
         catalogue = products.join(translation, "product_category_name")
-        catalogue = materialize(catalogue.select("product_id", CATEGORY))
+        catalogue = materialize(pack_ids(catalogue.select("product_id", CATEGORY)))
         streams = (orders.withColumn("purchased_at", parse_time(PURCHASED)), items, payments)
         tagged = (
             rows.select(F.lit(kind).alias("kind"), *columns)
@@ -62,7 +63,7 @@ class SalesRows(StreamJob):
 
         def append(arrived: DataFrame, batch: int) -> None:
             completed = self._completed(arrived, batch)
-            sales = completed.join(catalogue, "product_id").select(*_SALES_COLUMNS)
+            sales = unpack_ids(completed.join(catalogue, "product_id").select(*_SALES_COLUMNS))
             sales.write.parquet(self._batch_path("sales", batch), mode="overwrite")
 
         self._each_batch("parts", union(parts, touched), append, "update", keep=True)
@@ -86,12 +87,12 @@ class SalesRows(StreamJob):
         return batch if since is None else bisect_left(range(batch), since, key=time_of)
 
     def _completed(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The touched orders' combinations whose last part first came in this batch."""
+        """The touched orders' combinations whose last part first came in this batch, ids packed."""
         needed = range(self._first_needed(arrived, batch), batch + 1)
         reader = self.spark.read.schema(arrived.schema).option("basePath", f"{self.folder}/parts")
         recent = reader.parquet(*(self._batch_path("parts", number) for number in needed))
-        touched = arrived.where(F.isnotnull("first_seen")).select("order_id")
-        related = recent.where(F.isnotnull("seen")).join(touched, "order_id", "left_semi")
+        touched = pack_ids(arrived.where(F.isnotnull("first_seen")).select("order_id"))
+        related = pack_ids(recent.where(F.isnotnull("seen"))).join(touched, "order_id", "left_semi")
         distinct = related.groupBy(*recent.drop("seen", "first_seen", "batch").columns)
         parts = materialize(distinct.agg(F.min("batch").alias("first")))
         orders, items, payments = (

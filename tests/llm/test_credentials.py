@@ -30,7 +30,7 @@ def random_texts(count):
 
 def plain_digest(doc_id, text):
     spans = sorted(
-        (found.start(1), order, kind, found.end(1))
+        (found.start(), order, kind, found.end())
         for order, (kind, (pattern, least)) in enumerate(BASE.items())
         for found in re.finditer(pattern, text or "", re.ASCII)
         if len(found[1]) >= least
@@ -72,6 +72,13 @@ def test_strong_findings_match_plain_expressions(spark, tmp_path):
     assert sorted((row[:5] for row in found), key=str) == sorted(wanted, key=str)
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}" passwd=short user=tester', None, None, None)]
+    (found,) = document_secrets(spark, write_table(tmp_path, rows, DOCUMENT_COLUMNS)).collect()
+    assert found.spans == "assign:2:43,hex:11:43,account:63:69"
+    assert found[1:5] == (1, 0, 1, sha256(b"assign:2:43,hex:11:43").hexdigest())
+
+
 def test_the_interval_join_matches_all_pairs_comparison(spark):
     texts = random_texts(500)
     found = scanned(spark, texts, reach=20)
