@@ -79,6 +79,12 @@ def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
     assert found[1:5] == (1, 0, 1, sha256(b"assign:2:43,hex:11:43").hexdigest())
 
 
+def test_a_dropped_assignment_uses_up_its_text_and_shifts_no_later_span(spark, tmp_path):
+    rows = [(1, f"token=token: abcdefg\r\n😀 APIKEY:'{ACCESS}'", None, None, None)]
+    (found,) = document_secrets(spark, write_table(tmp_path, rows, DOCUMENT_COLUMNS)).collect()
+    assert found[1:5] == (1, 1, 0, sha256(b"assign:24:52,access:32:52").hexdigest())
+
+
 def test_the_interval_join_matches_all_pairs_comparison(spark):
     texts = random_texts(500)
     found = scanned(spark, texts, reach=20)
