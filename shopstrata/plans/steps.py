@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.errors import ModelError
+from shopstrata.functions.ids import pack_ids
 from shopstrata.functions.missing import quoted
 from shopstrata.model import (
     CENTROID_COLUMNS,
@@ -25,7 +26,7 @@ from shopstrata.operators import kmeans
 from shopstrata.operators.joins import wide_sales
 from shopstrata.operators.sales import cleaned_sales, sales_of_accounts
 from shopstrata.operators.scaling import Z_COLUMNS, can_be_scaled
-from shopstrata.plans.segmentation import Segmentation
+from shopstrata.plans.segmentation import Segmentation, label_rows
 from shopstrata.settings import DEFAULTS, Settings
 from shopstrata.sources.csv_files import write_csv
 from shopstrata.sources.schemas import CUSTOMER
@@ -154,19 +155,23 @@ def label_sales(
     settings: Settings = DEFAULTS,
     model_dir: str | None = None,
     output: str | None = None,
+    compression: str | None = "gzip",
 ) -> DataFrame:
     """Copy the clusters of ``assign_segments`` onto the cleaned sales rows; write CSV.
 
     This lets any sales figure be broken down by cluster. The sales of customers without a cluster
-    are left out.
+    are left out. As plain text these rows outweigh all source tables together, so the CSV parts are
+    compressed unless ``compression`` is None.
     """
     model = _load(spark, model_dir, STARTER_MODEL)
     tables = read_tables(spark, data_dir)
     sales = cleaned_sales(tables, settings)
-    accounts = Segmentation(sales.measures(), settings, model).label(tables["shop_customers"])
+    customers = Segmentation(sales.measures(), settings, model)
+    accounts = label_rows(pack_ids(tables["shop_customers"]), pack_ids(customers.clusters))
     rows = sales_of_accounts(accounts, tables, settings, sales.report.median_gaps)
-    labelled = materialize(rows.selectExpr(*map(quoted, sales.rows.columns), "k_cluster"))
-    write_csv(labelled, output or scratch_path(spark, "labelled-sales"))
+    rows = rows.selectExpr(*map(quoted, sales.rows.columns), "k_cluster")
+    labelled = materialize(rows, scratch_path(spark, "sales"))
+    write_csv(labelled, output or scratch_path(spark, "labelled-sales"), compression)
     return labelled
 
 

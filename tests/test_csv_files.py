@@ -129,3 +129,11 @@ def test_exports_may_have_other_names(spark, tmp_path):
     assert tuples(tables["category_translation"]) == [("livros", "books"), ("moda", "fashion")]
     with pytest.raises(ValueError, match="unknown table"):
         read_exports(spark, str(tmp_path), {"translations": "names-1.csv"})
+
+
+def test_compressed_parts_keep_their_header_and_every_text(spark, tmp_path):
+    rows = list(enumerate(AWKWARD_TEXTS))
+    write_csv(small_table(spark, rows, "id long, text string"), str(tmp_path), "gzip")
+    parts = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("part-*")]
+    assert {part.partition(b"\n")[0] for part in parts} == {b"id,text"}
+    assert tuples(read_csv(spark, str(tmp_path), SCHEMA)) == rows

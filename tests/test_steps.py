@@ -5,9 +5,12 @@ import json
 import pytest
 
 from shopstrata import DataError, Settings
+from shopstrata.operators.joins import wide_sales
+from shopstrata.operators.sales import sales_of_accounts
 from shopstrata.plans import steps
 from shopstrata.sources.csv_files import read_csv
-from shopstrata.sources.schemas import CUSTOMER, PURCHASED
+from shopstrata.sources.schemas import CUSTOMER, PURCHASED, TIME_COLUMNS
+from shopstrata.sources.tables import read_tables
 from tests.support import assert_same_rows, defined, plan_of, tuples, written_plans
 
 
@@ -30,6 +33,19 @@ def test_only_the_window_is_joined_and_wide_rows_are_joined_once(spark, odd_dir,
         assert f"LessThanOrEqual({PURCHASED},2018-08-31 00:00:00)" in plan
 
 
+def test_times_are_parsed_before_the_sales_are_joined(spark, odd_dir, monkeypatch):
+    joined = {}
+
+    def recording(tables):
+        joined.update(column for rows in tables.values() for column in rows.dtypes)
+        return wide_sales(tables)
+
+    monkeypatch.setattr("shopstrata.operators.sales.wide_sales", recording)
+    tables = read_tables(spark, odd_dir)
+    sales_of_accounts(tables["shop_customers"], tables, Settings(), {})
+    assert {joined[name] for name in TIME_COLUMNS} == {"timestamp_ntz"}
+
+
 def test_strict_cleaning_sees_invalid_purchase_times_that_the_window_skips(spark, odd_dir):
     with pytest.raises(DataError, match=PURCHASED):
         steps.prepare_sales(spark, odd_dir, Settings(strict=True))
