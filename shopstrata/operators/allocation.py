@@ -9,7 +9,13 @@ from shopstrata.sources.scratch import materialize
 
 
 def allocate(
-    parts: DataFrame, amounts: DataFrame, group: str, number: str, weight: Column, share: str
+    parts: DataFrame,
+    amounts: DataFrame,
+    group: str,
+    number: str,
+    weight: Column,
+    share: str,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Add each part's ``share`` of its group's ``amount``, by the method of largest remainders.
 
@@ -20,6 +26,8 @@ def allocate(
         parts: A stored table with one row per ``group`` and integer ``number``.
         amounts: At most one row per group. A group without one has nothing to share.
         weight: Money that is neither null nor negative. If a group weighs 0, its parts weigh alike.
+        details: One row for each group to keep, with columns to add to its parts. Joining them
+            here takes no further shuffle of the parts.
     """
     weighed = parts.withColumn("_weight", (weight * 100).cast("decimal(19,0)"))
     groups = (
@@ -28,7 +36,10 @@ def allocate(
         .join(amounts.select(group, F.col("amount").alias("_amount")), group, "left")
     )
     cents = (money("_amount") * 100).cast("decimal(18,0)")
-    fractions = weighed.join(materialize(groups), group).withColumns(
+    matched, columns = weighed.join(materialize(groups), group), parts.columns
+    if details is not None:
+        matched, columns = matched.join(details, group), columns + details.drop(group).columns
+    fractions = matched.withColumns(
         {
             "_dividend": cents * F.expr("IF(_all > 0, _weight, 1)"),
             "_divisor": F.expr("IF(_all > 0, _all, _parts)"),
@@ -37,7 +48,7 @@ def allocate(
     floored = materialize(
         fractions.withColumn("_remainder", F.pmod("_dividend", "_divisor"))
         .withColumn("_cents", F.expr("(_dividend - _remainder) div _divisor"))
-        .select(*parts.columns, "_cents", "_remainder", "_divisor")
+        .select(*columns, "_cents", "_remainder", "_divisor")
     )
     # Only a part with a remainder can get a leftover cent, so the others are not shuffled again.
     is_exact = F.col("_remainder").eqNullSafe(0)
@@ -45,7 +56,7 @@ def allocate(
     rounded = floored.where(~is_exact).join(extras, [group, number], "left")
     final = (F.col("_cents") + F.zeroifnull("_extra")).cast("decimal(18,0)")
     return rounded.unionByName(floored.where(is_exact), allowMissingColumns=True).select(
-        *parts.columns, money(final / 100).alias(share)
+        *columns, money(final / 100).alias(share)
     )
 
 

@@ -80,10 +80,11 @@ def item_facts(tables: Tables, labels: DataFrame) -> DataFrame:
     items = distinct_items(
         pack_ids(tables["order_items"]), "product_id", "seller_id", "price", "freight_value"
     )
-    items = materialize(items.join(orders, "order_id").select(*_ITEM_COLUMNS))
     weight = F.expr("greatest(price, 0) + greatest(freight_value, 0)")
     amounts = order_amounts(pack_ids(tables["order_payments"]))
-    return unpack_ids(allocate(items, amounts, "order_id", "order_item_id", weight, "paid"))
+    items = materialize(items)
+    paid = allocate(items, amounts, "order_id", "order_item_id", weight, "paid", orders)
+    return unpack_ids(paid.select(*_ITEM_COLUMNS, "paid"))
 
 
 def unallocated_payments(tables: Tables, items: DataFrame) -> DataFrame:
@@ -101,20 +102,22 @@ def unallocated_payments(tables: Tables, items: DataFrame) -> DataFrame:
 def _customers(accounts: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per customer, at the address of their account with the least id."""
     address = F.struct("customer_zip_code_prefix", "customer_city", "customer_state")
-    return (
-        accounts.where(F.isnotnull(CUSTOMER))
+    # The account id is compared by order, so it stays text.
+    accounts = accounts.select(CUSTOMER, address.alias("address"), F.col("customer_id").alias("id"))
+    return unpack_ids(
+        pack_ids(accounts.where(F.isnotnull(CUSTOMER)))
         .groupBy(CUSTOMER)
-        .agg(F.count("*").alias("accounts"), F.min_by(address, "customer_id").alias("address"))
+        .agg(F.count("*").alias("accounts"), F.min_by("address", "id").alias("address"))
         .select(CUSTOMER, "accounts", "address.*")
-        .join(labels, CUSTOMER, "left")
+        .join(pack_ids(labels), CUSTOMER, "left")
     )
 
 
 def _covering(dimension: DataFrame, items: DataFrame, key: str) -> DataFrame:
     """Add an empty row, not ``known``, for each id that only the items have."""
-    used = items.select(key).dropna().distinct()
-    flagged = dimension.withColumn("known", F.lit(True))
-    return flagged.join(used, key, "full").fillna({"known": False})
+    used = pack_ids(items.select(key).dropna()).distinct()
+    flagged = pack_ids(dimension).withColumn("known", F.lit(True))
+    return unpack_ids(flagged.join(used, key, "full").fillna({"known": False}))
 
 
 def _declared(tables: Tables, name: str) -> DataFrame:

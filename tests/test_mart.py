@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from shopstrata.catalog import run_query
 from shopstrata.operators.allocation import allocate
+from shopstrata.plans.mart import item_facts
 from shopstrata.sources.schemas import CUSTOMER
-from shopstrata.sources.tables import small_table
-from tests.support import run_sql, tuples
+from shopstrata.sources.tables import read_tables, small_table
+from tests.support import run_sql, tuples, written_plans
 
 LARGEST = "9999999999999999.99"
 
@@ -53,6 +54,14 @@ def test_a_large_bill_with_many_ties_matches_exact_fractions(spark):
     assert [Decimal(share) * 100 for share in found] == wanted
 
 
+def test_items_are_stored_with_their_labels_only_once_on_the_way(spark, odd_dir):
+    columns = f"{CUSTOMER} string, k_cluster int, rfm_level string"
+    labels = small_table(spark, [("buyer", 0, "Gold")], columns)
+    with written_plans() as plans:
+        item_facts(read_tables(spark, odd_dir), labels)
+    assert sum("rfm_level" in plan for plan in plans) == 1
+
+
 def test_a_rebuilt_mart_joins_cleanly_and_accounts_for_every_payment(
     spark, sample_dir, odd_dir, tmp_path
 ):
