@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from shopstrata.functions import times
+from shopstrata.functions.ids import pack_ids, unpack_ids
 from shopstrata.functions.missing import blanks_as_nulls
 from shopstrata.functions.numbers import share_of_total
 from shopstrata.functions.text import plain_name, sortable_text
@@ -79,3 +80,12 @@ def test_a_share_of_nothing_is_null(spark):
     rows = small_table(spark, [("a", 1), ("a", 3), ("b", 0)], "name string, amount int")
     found = rows.select("name", share_of_total("amount", "name"))
     assert tuples(found) == [("a", 0.25), ("a", 0.75), ("b", None)]
+
+
+def test_packed_ids_are_short_stay_distinct_and_come_back_unchanged(spark):
+    ids = ["61" * 16, "a" * 16, "AB" * 16, "61" * 16 + "\n", "é" * 8, " " * 15, " " * 16, "", None]
+    packed = pack_ids(small_table(spark, enumerate(ids), "place int, order_id string"))
+    values = [value for _, value in tuples(packed)]
+    assert len(values[0]) == 16
+    assert len(set(values)) == len(ids)
+    assert tuples(unpack_ids(packed)) == list(enumerate(ids))
