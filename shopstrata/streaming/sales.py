@@ -1,7 +1,9 @@
 """Sales rows assembled from the order, item and payment streams."""
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import partial, reduce
+from math import prod
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -30,6 +32,8 @@ _SALES_COLUMNS = (
     "price",
     "payment_value",
 )
+# The most combinations, those of resent rows included, that one task forms for one order.
+_SMALL_ORDER = 10_000
 
 
 class SalesRows(StreamJob):
@@ -37,8 +41,9 @@ class SalesRows(StreamJob):
 
     A partner may come at any time, so no part can ever be forgotten. A stream-stream join would
     hold them all in the state store, where one large order cannot be split. The parts are kept as
-    narrow Parquet files instead, and the state holds only when each order was first seen. A batch
-    therefore opens no earlier batch than the first that one of its own orders came in.
+    narrow Parquet files instead, and the state holds only when each order was first seen and how
+    many parts of each kind it has. A batch therefore joins just those of its orders that have all
+    three kinds, and opens no earlier batch than the first that one of them came in.
     """
 
     def start(
@@ -54,19 +59,23 @@ class SalesRows(StreamJob):
         catalogue = materialize(pack_ids(catalogue.select("product_id", CATEGORY)))
         streams = (orders.withColumn("purchased_at", parse_time(PURCHASED)), items, payments)
         tagged = (
-            rows.select(F.lit(kind).alias("kind"), *columns)
+            pack_ids(rows.select(F.lit(kind).alias("kind"), *columns))
             for rows, (kind, columns) in zip(streams, _PARTS.items(), strict=True)
         )
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
         parts = reduce(union, tagged).withColumn("seen", F.unix_millis(F.current_timestamp()))
-        touched = parts.groupBy("order_id").agg(F.min("seen").alias("first_seen"))
+        counts = (F.count_if(F.col("kind") == kind).cast("double") for kind in _PARTS)
+        touched = parts.groupBy("order_id").agg(
+            F.min("seen").alias("first_seen"), prod(counts).alias("combinations")
+        )
+        ready = touched.where(F.col("combinations") > 0)
 
         def append(arrived: DataFrame, batch: int) -> None:
             completed = self._completed(arrived, batch)
             sales = unpack_ids(completed.join(catalogue, "product_id").select(*_SALES_COLUMNS))
             sales.write.parquet(self._batch_path("sales", batch), mode="overwrite")
 
-        self._each_batch("parts", union(parts, touched), append, "update", keep=True)
+        self._each_batch("parts", union(parts, ready), append, "update", keep=True)
         return self
 
     def result(self) -> DataFrame:
@@ -74,7 +83,7 @@ class SalesRows(StreamJob):
         return self._appended("sales").drop("batch")
 
     def _first_needed(self, arrived: DataFrame, batch: int) -> int:
-        """Record this batch's time, and find the first batch that holds one of its orders."""
+        """Record this batch's time, and find the first batch that holds one of its ready orders."""
         now, since = arrived.agg(F.max("seen"), F.min("first_seen")).first()
         times = Folder(self.spark, f"{self.folder}/batch-times")
 
@@ -87,18 +96,29 @@ class SalesRows(StreamJob):
         return batch if since is None else bisect_left(range(batch), since, key=time_of)
 
     def _completed(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The touched orders' combinations whose last part first came in this batch, ids packed."""
+        """The ready orders' combinations whose last part first came in this batch, ids packed."""
         needed = range(self._first_needed(arrived, batch), batch + 1)
         reader = self.spark.read.schema(arrived.schema).option("basePath", f"{self.folder}/parts")
         recent = reader.parquet(*(self._batch_path("parts", number) for number in needed))
-        touched = pack_ids(arrived.where(F.isnotnull("first_seen")).select("order_id"))
-        related = pack_ids(recent.where(F.isnotnull("seen"))).join(touched, "order_id", "left_semi")
-        distinct = related.groupBy(*recent.drop("seen", "first_seen", "batch").columns)
-        parts = materialize(distinct.agg(F.min("batch").alias("first")))
-        orders, items, payments = (
-            parts.where(F.col("kind") == kind).select(*columns, F.col("first").alias(kind))
-            for kind, columns in _PARTS.items()
-        )
-        # An order can be huge in items or in payments. Joining those first lets Spark split it.
-        combined = items.join(payments, "order_id").join(orders, "order_id")
+        is_small = F.col("combinations") <= _SMALL_ORDER
+        small, large = arrived.where(is_small), arrived.where(~is_small)
+
+        # One shuffle by order serves to choose the parts, drop their copies and combine them.
+        combined = _combine(*_distinct_parts(recent, small))
+        if not large.isEmpty():
+            # Stored parts are shuffled afresh, which lets Spark split an order among tasks.
+            combined = combined.union(_combine(*map(materialize, _distinct_parts(recent, large))))
         return combined.where(F.greatest(*_PARTS) == batch)
+
+
+def _distinct_parts(parts: DataFrame, orders: DataFrame) -> Iterator[DataFrame]:
+    """Per kind, these orders' distinct parts, with their first batch in a column named after it."""
+    for kind, columns in _PARTS.items():
+        rows = parts.where(F.col("kind") == kind).select(*columns, "batch")
+        chosen = rows.join(orders.select("order_id"), "order_id", "left_semi")
+        yield chosen.groupBy(*columns).agg(F.min("batch").alias(kind))
+
+
+def _combine(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    # An order can be huge in items or in payments. Joining those first lets Spark split it.
+    return items.join(payments, "order_id").join(orders, "order_id")

@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from shopstrata.functions.ids import unpack_ids
 from shopstrata.model import load_model
 from shopstrata.operators import rfm
 from shopstrata.operators.scaling import Z_COLUMNS
 from shopstrata.plans.segmentation import Segmentation
 from shopstrata.sources.schemas import CUSTOMER, DELIVERED, PURCHASED
+from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import small_table
 from shopstrata.streaming.customers import CentroidUpdates, CustomerMeasures
 from shopstrata.streaming.job import read_stream
@@ -152,6 +154,34 @@ def test_a_batch_of_new_orders_opens_no_older_batch(spark, feed):
     assert tuples(job.result().select("order_id")) == [("new",), ("old",)]
 
 
+def test_only_a_large_order_is_stored_again_and_growing_doubles_no_sale(spark, feed, monkeypatch):
+    feed.shop.order("large", "buyer", NOON, [("product", "seller", 1)] * 101, payments=[1] * 100)
+    feed.shop.order("small", "buyer", NOON)
+    feed.shop.order("unpaid", "buyer", NOON, payments=[])
+    static, stored = (feed.static("products"), feed.static("category_translation")), set()
+
+    def recording(rows):
+        table = materialize(rows)
+        if "order_id" in table.columns:
+            stored.update(tuples(unpack_ids(table.select("order_id"))))
+        return table
+
+    monkeypatch.setattr("shopstrata.streaming.sales.materialize", recording)
+    for items, payments in ((2, 2), (103, 101)):
+        job = SalesRows(spark, str(feed.job)).start(
+            feed.deliver("shop_orders", 0, 1, 2),
+            feed.deliver("order_items", *range(items)),
+            feed.deliver("order_payments", *range(payments)),
+            *static,
+        )
+        job.wait()
+
+    large = [("large", item, payment) for item in range(1, 102) for payment in range(1, 101)]
+    found = tuples(job.result().select("order_id", "order_item_id", "payment_sequential"))
+    assert sorted(found) == [*large, ("small", 1, 1)]
+    assert stored == {("large",)}
+
+
 def test_resent_answers_are_dropped_and_unusable_ones_quarantined(spark, feed):
     feed.shop.order("order", "buyer", NOON)
     reviews = feed.shop.rows["order_reviews"]
