label_sales: count invalid item and review times on the way

Symptom: Items and reviews were each read three times: to count invalid times, for the per-order counts, and for the sales rows.
Evidence: The scan for invalid times read 1,531,059 of 9,411,680 rows at 0.11 GB, and parsed times that the per-order counts parse anyway.
Fix: filled_orders tallies invalid item and review times while it parses them. Only orders keep a scan of their own, since the joins read just the purchase window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1641 -> 1248 s, shuffle 5.05 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.30 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 7513 -> 5430 s, shuffle 30.30 -> 30.30 GB, spill 0.00 -> 0.00 GB, read 26.29 -> 25.90 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 1696 -> 1342 s, shuffle 5.03 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.22 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -33,7 +33,10 @@ from shopstrata.sources.schemas import (
     ESTIMATED,
     MILESTONES,
     PURCHASED,
+    REVIEW_ANSWERED,
+    REVIEW_SENT,
     SCHEMAS,
+    SHIP_BY,
 )
 from shopstrata.sources.scratch import Tally, materialize, once_per_scope
 from shopstrata.sources.tables import Tables
@@ -42,11 +45,15 @@ _BASICS = ("order_id", CUSTOMER, PURCHASED, "sales_rows", "sales_value")
 
 
 class FilledOrders(NamedTuple):
-    """The cleaned orders, the median gaps that filled them, and the window's count of wide rows."""
+    """The cleaned orders, the median gaps that filled them, and the window's count of wide rows.
+
+    ``invalid_times`` counts item and review rows with invalid text per time column, of any order.
+    """
 
     rows: DataFrame
     medians: Mapping[str, float | None]
     wide_rows: int
+    invalid_times: Mapping[str, int]
 
 
 def order_facts(tables: Tables) -> DataFrame:
@@ -130,12 +137,16 @@ def cleaned_orders(tables: Tables, settings: Settings, *columns: str) -> DataFra
 @once_per_scope
 def filled_orders(tables: Tables, settings: Settings) -> FilledOrders:
     """Take the median gaps from orders weighted by their wide rows, and fill the milestones."""
+    items, item_tally = _parse_and_tally(tables["order_items"], SHIP_BY)
+    reviews, review_tally = _parse_and_tally(tables["order_reviews"], REVIEW_SENT, REVIEW_ANSWERED)
+    parsed = {**tables, "order_items": items, "order_reviews": reviews}
     tally = Tally(wide_rows=F.zeroifnull(F.sum("wide_rows")))
-    orders = windowed_orders(tables, settings).select(*_BASICS, *MILESTONES, ESTIMATED, "wide_rows")
+    orders = windowed_orders(parsed, settings).select(*_BASICS, *MILESTONES, ESTIMATED, "wide_rows")
     orders = materialize(tally.watch(orders))
     medians = median_gaps(orders, "wide_rows") if settings.fill_milestones else {}
     complete = filled_sales(orders, medians).where("sales_rows > 0").na.drop(subset=MILESTONES)
-    return FilledOrders(complete, medians, **tally.values())
+    invalid = item_tally.values() | review_tally.values()
+    return FilledOrders(complete, medians, tally.values()["wide_rows"], invalid)
 
 
 def timed_orders(tables: Tables, settings: Settings) -> DataFrame:
@@ -193,6 +204,13 @@ def _store_cleaned(
     return stored if tally.values()["fillable"] else stored.limit(0)
 
 
+def _parse_and_tally(rows: DataFrame, *times: str) -> tuple[DataFrame, Tally]:
+    """The rows with parsed times, and a tally of the invalid texts in each of these ``times``."""
+    was_given = {f"_had_{name}": F.isnotnull(name) for name in times}
+    tally = Tally(**{name: F.expr(f"count_if(_had_{name} AND {name} IS NULL)") for name in times})
+    return tally.watch(parse_times(rows.withColumns(was_given))).drop(*was_given), tally
+
+
 def _complete_rows(rows: DataFrame) -> DataFrame:
     return rows.where(is_complete(rows))
 
