prepare_sales: test ids for blanks before they are packed

Symptom: Dropping incomplete sales cost more CPU than joining them, because every id was packed and unpacked several times per row.
Evidence: Spark moved each null test down to its scan together with the whole packing expression, and derived the month there too. At 0.11 GB the item and order scans took 11 and 9 of 89 CPU seconds.
Fix: Rows with a null or empty id are dropped at the source by a length test, and complete_sales is told that ids and the month need no second test.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1392 -> 1181 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.41 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 6251 -> 4470 s, shuffle 28.20 -> 28.20 GB, spill 0.00 -> 0.00 GB, read 21.02 -> 20.62 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 1354 -> 1114 s, shuffle 4.67 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.36 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -117,11 +117,17 @@ def filled_sales(windowed: DataFrame, medians: Mapping[str, float | None]) -> Da
     return fill_milestones(windowed, medians) if medians else windowed
 
 
-def complete_sales(filled: DataFrame) -> DataFrame:
-    """The rows that lack no value, with whole counts, durations and volume."""
+def complete_sales(filled: DataFrame, never_null: Collection[str] = ()) -> DataFrame:
+    """The rows that lack no value, with whole counts, durations and volume.
+
+    Args:
+        never_null: Columns that need no test. Spark moves each test down to its source table,
+            where a derived column is then computed all over again.
+    """
     # One test per column: each can move below a join. A single test over all of them, as in
     # na.drop, makes the optimizer derive a constraint for every subset of the columns.
-    complete = filled.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in filled.columns))
+    tested = (name for name in filled.columns if name not in never_null)
+    complete = filled.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in tested))
     truncated = complete.withColumns({name: F.col(name).cast("bigint") for name in WHOLE_NUMBERS})
     timed = with_durations(truncated, ORDER_DURATIONS + REVIEW_DURATIONS)
     return timed.withColumn("product_volume", product_volume())
