label_sales: compute each customer's cluster once

Symptom: Labelling 294,684 customers took 20 CPU seconds at 0.11 GB.
Evidence: The null test on k_cluster was moved down to the customers' scan with the whole scaling and nearest-centroid expression, although a cluster is never null.
Fix: sales_of_accounts takes the added columns that always have a value, and label_sales names k_cluster.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1641 -> 1248 s, shuffle 5.05 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.30 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 7513 -> 5430 s, shuffle 30.30 -> 30.30 GB, spill 0.00 -> 0.00 GB, read 26.29 -> 25.90 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 1696 -> 1342 s, shuffle 5.03 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.22 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -168,7 +168,7 @@ def label_sales(
     sales = cleaned_sales(tables, settings)
     customers = Segmentation(sales.measures(), settings, model)
     accounts = label_rows(pack_ids(tables["shop_customers"]), pack_ids(customers.clusters))
-    rows = sales_of_accounts(accounts, tables, settings, sales.report.median_gaps)
+    rows = sales_of_accounts(accounts, tables, settings, sales.report.median_gaps, ["k_cluster"])
     rows = rows.selectExpr(*map(quoted, sales.rows.columns), "k_cluster")
     labelled = materialize(rows, scratch_path(spark, "sales"))
     write_csv(labelled, output or scratch_path(spark, "labelled-sales"), compression)

@@ -33,6 +33,13 @@ def test_only_the_window_is_joined_and_wide_rows_are_joined_once(spark, odd_dir,
         assert f"LessThanOrEqual({PURCHASED},2018-08-31 00:00:00)" in plan
 
 
+def test_no_filter_computes_the_clusters_again(spark, odd_dir):
+    with written_plans() as plans:
+        steps.label_sales(spark, odd_dir)
+    nearest = [line for plan in plans for line in plan.splitlines() if "array_position" in line]
+    assert nearest and not any(line.startswith("Condition") for line in nearest)
+
+
 def test_times_are_parsed_before_the_sales_are_joined(spark, odd_dir, monkeypatch):
     joined = {}
 
